@@ -1,0 +1,162 @@
+"""Keep stored tables in step with the feed: upserts, running reports and erasure."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from callsheet.operators.aggregates import MEASURES_SCHEMA, distinct_dates, latest_per_key, merged_measures, score_stats
+from callsheet.operators.checks import check_agree, enforce
+from callsheet.operators.lookup import lookup_table
+from callsheet.plans.archive.snapshots import DAY, ENTRY_ORDER
+from callsheet.plans.feed.messages import UPDATE_ORDER, is_countable, is_delete, last_updates, received_on
+from callsheet.rules import DEPARTMENT, LABEL_COLUMNS, PERSON_COLUMNS, clean
+from callsheet.sources.daily import DailyTable
+from callsheet.sources.tables import SCHEMAS, read_table
+from callsheet.sources.versioned import VersionedTable
+from callsheet.workspace import checkpoint, work_folder
+
+
+class PeopleTable:
+    """Every person's latest state, loaded once from the archive and then kept up from the feed.
+
+    Deleted persons stay as markers, so that an older message cannot bring them back.
+    """
+
+    STATE = ("person_id", "change_type", *UPDATE_ORDER, *PERSON_COLUMNS)
+
+    def __init__(self, spark: SparkSession, root: str):
+        message = "person_id bigint, change_type string, changed_at timestamp_ntz, update_id bigint"
+        self._table = VersionedTable(spark, root, f"{message}, {SCHEMAS['people']}")
+
+    def load(self, daily: DataFrame) -> None:
+        """Start from each person's last archived entry.
+
+        It counts as a change at the midnight that starts its day. Having no update id, it gives
+        way to any message of the same instant.
+        """
+        as_message = {
+            "change_type": F.lit("upsert"),
+            "changed_at": F.col(DAY).cast("timestamp_ntz"),
+            "update_id": F.lit(None).cast("bigint"),
+        }
+        entries = latest_per_key(daily, ["person_id"], ENTRY_ORDER)
+        self._table.replace(entries.withColumns(as_message).select(*self.STATE))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply inserts, updates and deletes. Stale and repeated messages change nothing."""
+        self._table.replace(last_updates(self._table.read().unionByName(updates.select(*self.STATE))))
+
+    def cleaned(self) -> DataFrame:
+        """The cleaned, labelled persons, with the ``origin`` of each one's state."""
+        origin = F.when(F.col("update_id").isNull(), "snapshot").otherwise("update")
+        return clean(self._table.read().where(~is_delete())).select(
+            "person_id", *PERSON_COLUMNS, *LABEL_COLUMNS, origin.alias("origin")
+        )
+
+
+class RunningDepartmentReport:
+    """The department report after each day's received messages.
+
+    Beside the reports it stores each person's state, so a new day needs no earlier message.
+    Nothing is ever subtracted from a sum, so the figures do not drift as days go by.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        state = f"changed_at timestamp_ntz, update_id bigint, {DEPARTMENT} string, popularity double"
+        report = f"batch_date date, {DEPARTMENT} string, {MEASURES_SCHEMA}"
+        self._persons = VersionedTable(spark, f"{root}/persons", f"person_id bigint, {state}")
+        self.reports = DailyTable(spark, f"{root}/reports", "batch_date", report)
+
+    def apply(self, updates: DataFrame) -> None:
+        """Apply one or more whole days of messages; days up to the last applied are ignored."""
+        state = [*UPDATE_ORDER, DEPARTMENT, "popularity"]
+        messages = updates.withColumn(DEPARTMENT, F.when(is_countable(), F.col(DEPARTMENT))).select(
+            "person_id", *state, received_on().alias("batch_date")
+        )
+        if (applied := self._persons.version()) is not None:
+            messages = messages.where(F.col("batch_date") > datetime.date.fromordinal(applied))
+        days = distinct_dates(messages, "batch_date")
+        if not days:
+            return
+
+        known = self._persons.read().withColumn("batch_date", F.lit(days[0]))
+        per_day = latest_per_key(messages.unionByName(known), ["person_id", "batch_date"], UPDATE_ORDER)
+        by_day = Window.partitionBy("person_id").orderBy("batch_date")
+        spans = per_day.select(
+            "person_id",
+            F.max(F.struct(*state)).over(by_day).alias("state"),
+            F.col("batch_date").alias("since"),
+            F.lead("batch_date").over(by_day).alias("until"),
+        )
+        spans = checkpoint(spans.select("person_id", "state.*", "since", "until"))
+
+        self.reports.replace_days(_reports_on(days, spans), days)
+        current = spans.where(F.col("until").isNull()).drop("since", "until")
+        self._persons.replace(current, days[-1].toordinal())
+
+
+def purge(archive: DailyTable, updates: DataFrame) -> DataFrame:
+    """Erase from every day of the archive the persons whose last message is a delete.
+
+    Only days that hold such a person are rewritten. Returns the counts for every day.
+
+    Raises:
+        CheckFailed: if an erased person's row remains, or any other row is gone.
+    """
+    last = last_updates(updates.select("person_id", "change_type", *UPDATE_ORDER))
+    erased = lookup_table(last.where(is_delete()).select(F.col("person_id").alias("erased_id")))
+    is_erased = F.col("person_id") == F.col("erased_id")
+
+    def count_days(*names: str) -> DataFrame:
+        counts = F.count("*"), F.count("erased_id"), F.count_distinct("erased_id")
+        return archive.read().join(erased, is_erased, "left").groupBy(DAY).agg(*counts).toDF(DAY, *names)
+
+    before = checkpoint(count_days("rows_before", "rows_removed", "persons_removed"))
+    if affected := distinct_dates(before.where(F.col("rows_removed") > 0), DAY):
+        rows = archive.read().where(F.col(DAY).isin(affected))
+        archive.replace_days(rows.join(erased, is_erased, "left_anti"), affected)
+
+    after = count_days("rows_after", "rows_missed", "persons_missed")
+    days = checkpoint(before.join(after, DAY, "left").fillna(0))
+    expected = days.withColumns({"none": F.lit(0), "rows_kept": F.col("rows_before") - F.col("rows_removed")})
+    enforce(check_agree(expected, "rows_missed", "none"), "purge_incomplete")
+    enforce(check_agree(expected, "rows_after", "rows_kept"), "rows_lost")
+    return days.drop("rows_missed", "persons_missed")
+
+
+def people_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Bring the archived persons up to date from the feed instead of reloading the list."""
+    people = PeopleTable(spark, work_folder(spark, "people"))
+    people.load(read_table(spark, tables, "people_daily"))
+    people.merge(read_table(spark, tables, "person_updates"))
+    return people.cleaned()
+
+
+def incremental_department_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """The department report after each day of the feed: a backfill, then the last day on top."""
+    updates = read_table(spark, tables, "person_updates")
+    running = RunningDepartmentReport(spark, work_folder(spark, "running-report"))
+    for day in distinct_dates(updates, received_on())[-2:]:
+        running.apply(updates.where(received_on() <= day))
+    return running.reports.read()
+
+
+def purge_deleted_people(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the archive by day, erase the people whom the source deleted, and count each day."""
+    daily = read_table(spark, tables, "people_daily")
+    archive = DailyTable(spark, work_folder(spark, "archive"), DAY, daily.schema)
+    archive.replace_days(daily)
+    return purge(archive, read_table(spark, tables, "person_updates"))
+
+
+def _reports_on(days: list[datetime.date], spans: DataFrame) -> DataFrame:
+    """Summarise persons whose states held over the same days, and count them on each of those."""
+    cohorts = score_stats(spans.where(F.col(DEPARTMENT).isNotNull()), DEPARTMENT, "since", "until")
+    until = F.col("until")
+    covered = F.filter(F.lit(days), lambda day: (day >= F.col("since")) & (until.isNull() | (day < until)))
+    return (
+        cohorts.withColumn("batch_date", F.explode(covered))
+        .groupBy("batch_date", DEPARTMENT)
+        .agg(*merged_measures(mean_of_none=None))
+    )
