@@ -4,6 +4,8 @@ A message holds a person's whole new state, or deletes them. Messages may come t
 and out of order, and a single person may account for a large share of them.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from callsheet.operators.aggregates import latest_per_key
 from callsheet.rules import is_complete
 
 UPDATE_ORDER = ("changed_at", "update_id")
+LATE_AFTER = datetime.timedelta(hours=1)
 
 
 def is_delete() -> Column:
@@ -23,6 +26,11 @@ def is_countable() -> Column:
     return ~is_delete() & is_complete()
 
 
+def is_late() -> Column:
+    """True for messages that were received more than an hour after their change."""
+    return F.col("received_at") > F.col("changed_at") + F.lit(LATE_AFTER)
+
+
 def received_on() -> Column:
     """The day on which a message was received."""
     return F.col("received_at").cast("date")

@@ -26,9 +26,14 @@ class DailyTable:
         folders = (name.partition("=") for name in self._folder.names())
         return [datetime.date.fromisoformat(value) for key, _, value in folders if key == self.day]
 
-    def read(self) -> DataFrame:
-        """Read the table; a filter on the date opens only those folders."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+    def read(self, days: Collection[datetime.date] | None = None) -> DataFrame:
+        """Read the table, or only ``days``; the other dates' folders are then not even listed."""
+        if days is None:
+            folders = [self.path]
+        else:
+            folders = [self._day_folder(day) for day in self.days() if day in days]
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return stored.select(self.schema.names)
 
     def replace_days(self, rows: DataFrame, days: Collection[datetime.date] = ()) -> None:
         """Replace the dates that occur in ``rows``, which may be derived from :meth:`read`.
@@ -37,12 +42,19 @@ class DailyTable:
         date's earlier content.
         """
         written = Observation()
-        (
-            rows.hint("rebalance", self.day)
-            .observe(written, F.collect_set(self.day).alias("days"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=self.day)
-        )
+        arranged = rows.hint("rebalance", self.day)
+        self._overwrite(arranged.observe(written, F.collect_set(self.day).alias("days")))
         for emptied in set(days) - set(written.get["days"]):
-            folder = self._folder.child(f"{self.day}={emptied}")
-            rows.drop(self.day).where(F.lit(False)).write.parquet(folder, mode="overwrite")
+            nothing = rows.drop(self.day).where(F.lit(False))
+            nothing.write.parquet(self._day_folder(emptied), mode="overwrite")
+
+    def replace_parts(self, rows: DataFrame, part: str) -> None:
+        """Within their dates, replace the subfolders for the values of ``part`` that ``rows`` have."""
+        self._overwrite(rows.hint("rebalance", self.day), part)
+
+    def _overwrite(self, rows: DataFrame, *parts: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[self.day, *parts])
+
+    def _day_folder(self, day: datetime.date) -> str:
+        return self._folder.child(f"{self.day}={day}")

@@ -1,79 +1,94 @@
 """Streams that treat each feed message once, however late it or a copy of it comes."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callsheet.plans.feed.messages import is_countable, is_delete
-from callsheet.rules import DEPARTMENT, LABEL_COLUMNS, gender_label, is_complete, popularity_tier
-from callsheet.sources.files import Folder
+from callsheet.plans.feed.messages import is_countable, is_delete, is_late
+from callsheet.rules import DEPARTMENT, LABEL_COLUMNS, clean, is_complete
+from callsheet.session import run_together
+from callsheet.sources.daily import DailyTable
 from callsheet.sources.tables import SCHEMAS
-from callsheet.sources.versioned import VersionedTable
 from callsheet.streaming.job import StreamJob
+from callsheet.streaming.log import CHANGED_ON, MessageLog, touched_days
 from callsheet.streaming.replay import replay_feed
 
-LATE_AFTER = "INTERVAL 1 HOUR"
-
 
 class MessageRouter(StreamJob):
-    """Appends each message once to ``route=cleaned``, ``route=deleted`` or ``route=rejected``.
-
-    Only the ids are kept as state. Spark's file sink logs the files of each finished batch, so
-    readers of the whole folder never see a repeated batch twice.
-    """
+    """Appends each whole message once to the output ``cleaned``, ``deleted`` or ``rejected``."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._output = Folder(spark, f"{root}/messages")
-        self._output.make()
+        message = SCHEMAS["person_updates"]
+        labelled = f"{message}, gender_label string, popularity_tier string"
+        self.outputs = {
+            "cleaned": MessageLog(spark, f"{root}/cleaned", labelled),
+            "deleted": MessageLog(spark, f"{root}/deleted", message),
+            "rejected": MessageLog(spark, f"{root}/rejected", message),
+        }
 
     def read(self) -> DataFrame:
-        added = "gender_label string, popularity_tier string, route string"
-        return self.spark.read.schema(f"{SCHEMAS['person_updates']}, {added}").parquet(self._output.path)
+        routed = (output.read().withColumn("route", F.lit(route)) for route, output in self.outputs.items())
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), routed)
 
     def _writer(self, landing: str) -> DataStreamWriter:
-        routing = {
-            "gender_label": F.when(is_countable(), gender_label()),
-            "popularity_tier": F.when(is_countable(), popularity_tier()),
-            "route": F.when(is_delete(), "deleted").when(is_complete(), "cleaned").otherwise("rejected"),
+        return self._watch_table(landing, "person_updates").writeStream.foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Route one batch. A copy takes its original's route, so each output knows its own."""
+        upserts = batch.where(~is_delete())
+        routed = {
+            "cleaned": clean(upserts),
+            "deleted": batch.where(is_delete()),
+            "rejected": upserts.where(~is_complete()),
         }
-        messages = self._watch_table(landing, "person_updates").dropDuplicates(["update_id"])
-        writer = messages.withColumns(routing).writeStream.format("parquet")
-        return writer.partitionBy("route").option("path", self._output.path)
+        days = touched_days(batch)
+        writes = (partial(self.outputs[route].add, rows, batch_id, days) for route, rows in routed.items())
+        run_together(self.spark, writes)
 
 
 class HourlyActivity(StreamJob):
-    """Counts updates per department and hour of change; late ones are counted apart, not lost."""
+    """Counts updates per department and hour of change; late ones are counted apart, not lost.
+
+    No watermark ever closes an hour: a batch recounts the days that it touches and no others.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = (
-            f"hour_start timestamp_ntz, {DEPARTMENT} string, "
-            "on_time_count bigint, late_count bigint, avg_popularity double"
-        )
-        self._hours = VersionedTable(spark, f"{root}/hours", schema)
+        hour = f"hour_start timestamp_ntz, {DEPARTMENT} string"
+        counts = "on_time_count bigint, late_count bigint, avg_popularity double"
+        update = f"update_id bigint, changed_at timestamp_ntz, {DEPARTMENT} string, popularity double"
+        self._updates = MessageLog(spark, f"{root}/updates", f"{update}, is_late boolean")
+        self._hours = DailyTable(spark, f"{root}/hours", CHANGED_ON, f"{hour}, {counts}, {CHANGED_ON} date")
 
     def read(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().drop(CHANGED_ON)
 
     def _writer(self, landing: str) -> DataStreamWriter:
-        is_late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
-        late = F.col("is_late")
-        hours = (
+        return (
             self._watch_table(landing, "person_updates")
             .where(is_countable())
-            .select("update_id", "changed_at", DEPARTMENT, "popularity", is_late.alias("is_late"))
-            .dropDuplicates(["update_id"])
-            .groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"), DEPARTMENT)
+            .select("update_id", "changed_at", DEPARTMENT, "popularity", is_late().alias("is_late"))
+            .writeStream.foreachBatch(self.process)
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Log one batch and bring the hours of its days up to date."""
+        days = touched_days(batch)
+        self._updates.add(batch, batch_id, days)
+        late = F.col("is_late")
+        hours = (
+            self._updates.read(days)
+            .groupBy(CHANGED_ON, F.window("changed_at", "1 hour")["start"].alias("hour_start"), DEPARTMENT)
             .agg(
                 F.count_if(~late).alias("on_time_count"),
                 F.count_if(late).alias("late_count"),
                 F.avg(F.when(~late, F.col("popularity"))).alias("avg_popularity"),
             )
         )
-        return hours.writeStream.outputMode("complete").foreachBatch(
-            lambda table, _: self._hours.replace(table)
-        )
+        self._hours.replace_days(hours)
 
 
 def stream_update_dedup(spark: SparkSession, tables: str) -> DataFrame:

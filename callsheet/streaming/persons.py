@@ -3,21 +3,13 @@
 None of them gathers a person's messages in one task: a single person can flood the feed.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from callsheet.operators.ordered import with_previous
 from callsheet.operators.ranking import top_per_group
-from callsheet.plans.feed.messages import UPDATE_ORDER, is_countable, is_delete, last_updates
-from callsheet.rules import (
-    DEPARTMENT,
-    LEADERS_PER_DEPARTMENT,
-    PERSON_COLUMNS,
-    leader_order,
-    popularity_tier,
-)
-from callsheet.sources.daily import DailyTable
+from callsheet.plans.feed.messages import is_countable, is_delete, last_updates
+from callsheet.rules import DEPARTMENT, LEADERS_PER_DEPARTMENT, PERSON_COLUMNS, leader_order
 from callsheet.sources.tables import SCHEMAS
 from callsheet.sources.versioned import VersionedTable
 from callsheet.streaming.job import StreamJob
@@ -64,8 +56,11 @@ class CurrentPeople(StreamJob):
         return present.select("person_id", "update_id", "changed_at", *PERSON_COLUMNS)
 
     def _writer(self, landing: str) -> DataStreamWriter:
-        updates = self._watch_table(landing, "person_updates")
-        return updates.writeStream.foreachBatch(lambda batch, _: self._persons.merge(batch))
+        return self._watch_table(landing, "person_updates").writeStream.foreachBatch(self.process)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch of messages into the stored table."""
+        self._persons.merge(batch)
 
 
 class LiveLeaders(StreamJob):
@@ -96,9 +91,10 @@ class LiveLeaders(StreamJob):
 
     def _writer(self, landing: str) -> DataStreamWriter:
         changed = last_updates(self._watch_table(landing, "person_updates"))
-        return changed.writeStream.outputMode("update").foreachBatch(self._rank)
+        return changed.writeStream.outputMode("update").foreachBatch(self.process)
 
-    def _rank(self, batch: DataFrame, _: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace the board, given the current message of each person whom a batch touched."""
         changed = checkpoint(batch)
         self._persons.merge(changed)
         board = checkpoint(self._shortlist(self._still_listed(changed).unionByName(self._entries(changed))))
@@ -124,57 +120,6 @@ class LiveLeaders(StreamJob):
         return ranked.withColumn("end", end).where(place <= F.coalesce("end", place)).drop("end")
 
 
-class TierChanges(StreamJob):
-    """Records each update that takes a person into another tier.
-
-    A late update can add or cancel changes after it. So all scores are logged by day of change,
-    and a batch works out again the days from its earliest change on. The tier that each person
-    had until then is taken from the earlier changes, not from the log.
-    """
-
-    _SCORE = "update_id bigint, person_id bigint, changed_at timestamp_ntz, popularity double, day date"
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._log = DailyTable(spark, f"{root}/scores", "day", self._SCORE)
-        # Also holds each person's first score, with a null from_tier.
-        self._changes = DailyTable(
-            spark, f"{root}/changes", "day", f"{self._SCORE}, from_tier string, to_tier string"
-        )
-
-    def read(self) -> DataFrame:
-        changes = self._changes.read().where(F.col("from_tier").isNotNull())
-        return changes.select("update_id", "person_id", "changed_at", "from_tier", "to_tier", "popularity")
-
-    def _writer(self, landing: str) -> DataStreamWriter:
-        scores = (
-            self._watch_table(landing, "person_updates")
-            .where(~is_delete() & F.col("popularity").isNotNull())
-            .withColumn("day", F.col("changed_at").cast("date"))
-        )
-        return scores.select(self._log.schema.names).writeStream.foreachBatch(self._revise)
-
-    def _revise(self, batch: DataFrame, _: int) -> None:
-        logged = Observation()
-        batch.observe(logged, F.min("day").alias("since")).write.parquet(
-            self._log.path, mode="append", partitionBy="day"
-        )
-        if (since := logged.get["since"]) is None:
-            return
-        reopened = F.col("day") >= since
-        standing = last_updates(self._changes.read().where(~reopened).select(self._log.schema.names))
-        scores = self._log.read().where(reopened).distinct().unionByName(standing)
-        tiers = with_previous(
-            scores.withColumn("to_tier", popularity_tier()),
-            ["person_id"],
-            UPDATE_ORDER,
-            F.col("to_tier"),
-            "from_tier",
-        )
-        changes = tiers.where(reopened & ~F.col("to_tier").eqNullSafe(F.col("from_tier")))
-        self._changes.replace_days(changes, [day for day in self._changes.days() if day >= since])
-
-
 def stream_current_people(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the feed into an empty table, and return everyone's current state."""
     return replay_feed(spark, tables, CurrentPeople)
@@ -183,8 +128,3 @@ def stream_current_people(spark: SparkSession, tables: str) -> DataFrame:
 def stream_top_three_by_department(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the feed, and return each department's top three by current score."""
     return replay_feed(spark, tables, LiveLeaders)
-
-
-def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the feed, and return every moment at which a person changed tier."""
-    return replay_feed(spark, tables, TierChanges)
