@@ -79,6 +79,11 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file below ``folder`` with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for all tables, dense with nulls, ties, repeats, odd text and late messages."""
     chance = random.Random(seed)

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +22,12 @@ def run_sql(sql: str, tables: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def complete_rows(tables: str, name: str = "people") -> pd.DataFrame:
+    """The rows of a table that have a name and a department, read without Spark."""
+    rows = pd.read_parquet(Path(tables, f"{name}.parquet")).dropna(subset=["name", "known_for_department"])
+    return rows[rows.known_for_department != ""]
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
