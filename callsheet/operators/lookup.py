@@ -14,13 +14,14 @@ def lookup_table(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     """Store and measure ``rows``, and mark them for broadcast only if they proved small.
 
     A broadcast spares the large side its shuffle, so hot keys do not matter. Beyond the limit
-    the join shuffles; as this side is then a plain scan, adaptive execution is free to split a
-    hot key's partition, which it does not do when a side ends in an aggregation.
+    the join is told to shuffle, whatever Spark's estimate says. As this side is then a plain scan,
+    adaptive execution can split a hot key's partition, which it cannot after an aggregation.
     """
     measured = Observation()
     row_bytes = sum(map(_stored_bytes, rows.schema), F.lit(0).cast("bigint"))
     stored = checkpoint(rows.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (measured.get["bytes"] or 0) <= max_broadcast_bytes else stored
+    is_small = (measured.get["bytes"] or 0) <= max_broadcast_bytes
+    return stored.hint("broadcast" if is_small else "merge")
 
 
 def _stored_bytes(field: StructField) -> Column | int:

@@ -2,7 +2,8 @@
 
 A window sorts each group in a single task. These operators cut the sorted rows into slices of
 equal size instead, so that a dominant group spans many. Each slice is worked on its own, and
-one summary row per slice carries over what a group had reached in the slices before it.
+what a group had reached in the slices before is carried over. Only a slice's first and last
+group can go on in another, so the carries are at most two rows per slice and safe to broadcast.
 
 Rows equal in keys and order cannot be told apart by a sort: aggregate them first.
 """
@@ -34,52 +35,46 @@ def with_running_totals(
         totals[f"running_{amount}"] = local + F.coalesce(f"_earlier_{amount}", F.lit(0))
         totals[f"total_{amount}"] = F.coalesce(f"_total_{amount}", F.sum(amount).over(_whole(inside)))
 
-    summaries = sliced.groupBy(SLICE, *keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    return _with_carries(sliced, summaries, keys, carries).withColumns(totals).drop(SLICE, *carries)
+    spanning = (
+        sliced.groupBy(SLICE, *keys)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .withColumns({**carries, "_slices": F.count("*").over(_whole(across))})
+        .where(F.col("_slices") > 1)
+        .select(F.struct(SLICE, *keys).alias("_owner"), *carries)
+    )
+    owned = (F.col(column).eqNullSafe(F.col("_owner")[column]) for column in (SLICE, *keys))
+    return (
+        sliced.join(F.broadcast(spanning), reduce(operator.and_, owned), "left")
+        .withColumns(totals)
+        .select(*rows.columns, *totals)
+    )
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the group's earlier rows."""
-    placed = rows.withColumn("_place", F.struct(*order))
-    sliced = _slice(placed, keys, ["_place"])
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    inside = Window.partitionBy(SLICE, *keys).orderBy("_place")
+    sliced = _slice(rows, keys, order)
+    group = F.struct(*keys)
+    offer = F.struct(group.alias("group"), value.alias("value"))
+    last_offer = F.max_by(offer, F.when(value.isNotNull(), F.struct(*keys, *order)))
+    carried = F.last("_last", ignorenulls=True).over(_before(Window.orderBy(SLICE)))
+    carries = sliced.groupBy(SLICE).agg(last_offer.alias("_last")).select(SLICE, carried.alias("_carried"))
 
-    last_value = F.max_by(value, F.when(value.isNotNull(), F.col("_place")))
-    summaries = sliced.groupBy(SLICE, *keys).agg(last_value.alias("_last"))
-    carries = {"_carried": F.last("_last", ignorenulls=True).over(_before(across))}
-    previous = F.coalesce(F.last(value, ignorenulls=True).over(_before(inside)), "_carried")
+    inside = Window.partitionBy(SLICE, *keys).orderBy(*order)
+    from_earlier_slice = F.when(F.col("_carried.group") == group, F.col("_carried.value"))
     return (
-        _with_carries(sliced, summaries, keys, carries)
-        .withColumn(name, previous)
-        .drop(SLICE, "_place", *carries)
+        sliced.withColumn(name, F.last(value, ignorenulls=True).over(_before(inside)))
+        .join(F.broadcast(carries), SLICE)
+        .select(*rows.columns, F.coalesce(name, from_earlier_slice).alias(name))
     )
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the slices. Their bounds come from a sample, so they are stored before any use."""
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _with_carries(
-    sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], carries: dict[str, Column]
-) -> DataFrame:
-    """Attach ``carries`` to the rows of groups that span slices; they are null elsewhere.
-
-    Only a slice's first and last group can go on in another, so the broadcast holds at most two
-    rows per slice however large the input is.
-    """
-    spanning = (
-        summaries.withColumns({**carries, "_slices": F.count("*").over(Window.partitionBy(*keys))})
-        .where(F.col("_slices") > 1)
-        .select(F.struct(SLICE, *keys).alias("_owner"), *carries)
-    )
-    owned = (F.col(column).eqNullSafe(F.col("_owner")[column]) for column in (SLICE, *keys))
-    return sliced.join(F.broadcast(spanning), reduce(operator.and_, owned), "left").drop("_owner")
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -9,28 +9,36 @@ and the result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from callsheet.operators.lookup import lookup_table
 from callsheet.workspace import checkpoint
 
 # Texts are walked in pieces of this many characters. What lies around a piece is hashed once,
 # so a very long text is not copied for each of its characters.
 PIECE = 64
+# Gaps count from 1, which leaves this value for keys of texts from which nothing was left out.
+WHOLE = 0
 
+KEYS_PER_TASK = 1_000_000
+MAX_TASKS = 100_000
 
-def gap_keys(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row per character, with its place ``gap`` and the ``key`` of the rest."""
-    pieces = _pieces(rows, text, within, PIECE).where(F.col("_piece") != "")
-    gaps = pieces.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("_piece"))))
-    key = F.xxhash64("_around", F.overlay("_piece", F.lit(""), "gap", 1))
-    return gaps.select(*rows.columns, "gap", key.alias("key"))
 
+def edit_keys(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row per character, with its place ``gap`` and the ``key`` of the rest.
 
-def whole_keys(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each ``key`` that a text one character longer could have among its gap keys."""
-    key = F.xxhash64("_around", "_piece")
-    return _pieces(rows, text, within, PIECE - 1).select(*rows.columns, key.alias("key"))
+    Further rows, whose gap is ``WHOLE``, hold the keys that a text one character longer could have.
+    """
+    gaps = (
+        _pieces(rows, text, within, PIECE)
+        .where(F.col("_piece") != "")
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("_piece"))))
+        .withColumn("_piece", F.overlay("_piece", F.lit(""), "gap", 1))
+    )
+    wholes = _pieces(rows, text, within, PIECE - 1).withColumn("gap", F.lit(WHOLE))
+    key = F.xxhash64("_around", "_piece").alias("key")
+    return gaps.unionByName(wholes).select(*rows.columns, "gap", key)
 
 
 def pairs_one_edit_apart(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
@@ -39,30 +47,36 @@ def pairs_one_edit_apart(rows: DataFrame, text: str, within: Sequence[str] = ())
     Each pair comes once, as the structs ``a`` and ``b``, with the lesser text in ``a``. Only
     row numbers travel with the keys; the rows are fetched once the pairs are known.
     """
-    numbered = checkpoint(rows.withColumn("one", F.monotonically_increasing_id()))
-    gaps = gap_keys(numbered, text, within).select("key", "gap", "one")
-    wholes = whole_keys(numbered, text, within).select("key", F.col("one").alias("other"))
-
-    replaced = gaps.join(gaps.withColumnRenamed("one", "other"), ["key", "gap"])
-    numbers = (
-        replaced.where(F.col("one") < F.col("other"))
-        .select("one", "other")
-        .union(gaps.join(wholes, "key").select("one", "other").distinct())
-    )
+    size = Observation()
+    measured = rows.observe(size, F.sum(F.length(text)).alias("characters"))
+    numbered = checkpoint(measured.withColumn("_number", F.monotonically_increasing_id()))
+    keys = edit_keys(numbered, text, within).select("key", "gap", "_number")
+    members = _pair_numbers(keys, size.get["characters"] or 0).withColumn("_number", F.explode("_pair"))
 
-    by_number = numbered.select("one", F.struct(*rows.columns))
-    first, second = F.col("first"), F.col("second")
+    row = F.struct(*rows.columns)
     pairs = (
-        numbers.join(by_number.toDF("one", "first"), "one")
-        .join(by_number.toDF("other", "second"), "other")
-        .where(F.levenshtein(first[text], second[text], threshold=1) == 1)
+        numbered.join(lookup_table(members), "_number")
+        .groupBy("_pair", *within)
+        .agg(F.min_by(row, text).alias("a"), F.max_by(row, text).alias("b"))
     )
-    for column in within:
-        pairs = pairs.where(first[column].eqNullSafe(second[column]))
-    in_order = first[text] < second[text]
-    return pairs.select(
-        F.when(in_order, first).otherwise(second).alias("a"),
-        F.when(in_order, second).otherwise(first).alias("b"),
+    return pairs.where(F.levenshtein(F.col("a")[text], F.col("b")[text], threshold=1) == 1).select("a", "b")
+
+
+def _pair_numbers(keys: DataFrame, key_count: int) -> DataFrame:
+    """Join the keys with themselves in a single shuffle.
+
+    Spark's size estimate misses that there is a key per character. Left to it, all keys would
+    be broadcast, or sorted in too few tasks.
+    """
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    spread = keys.repartition(min(max(key_count // KEYS_PER_TASK, cores), MAX_TASKS), "key")
+    gap, other_gap = F.col("gap"), F.col("other_gap")
+    is_replacement = (gap == other_gap) & (F.col("_number") < F.col("other"))
+    return (
+        spread.join(spread.toDF("key", "other_gap", "other").hint("merge"), "key")
+        .where(F.when(gap == WHOLE, other_gap != WHOLE).otherwise(is_replacement))
+        .select(F.sort_array(F.array("_number", "other")).alias("_pair"))
+        .distinct()
     )
 
 

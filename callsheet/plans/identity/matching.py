@@ -2,11 +2,12 @@
 
 Two entries that share a name key or an original-name key are either one person or namesakes.
 The archive has examples of both, from which a logistic model learns how much each agreement
-says. That evidence is weighed against how many namesakes so common a name is bound to have.
+says. That evidence is weighed against the odds that the list itself gives: how often a person
+is entered twice, against how many namesakes so common a name is bound to have.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import combinations
 
@@ -27,42 +28,42 @@ from callsheet.workspace import checkpoint, work_folder
 NAME_FIELDS = ("name_key", "original_key")
 FIELDS = (*NAME_FIELDS, "gender", DEPARTMENT)
 
-# The number of other entries that an entry's person is expected to have in the list.
-REPEAT_RATE = 0.05
-# No name is taken to be so rare that it has fewer namesakes than this on average.
+# A name is rare if chance gives it fewer bearers than this; none is taken to have fewer
+# namesakes than the second value.
+RARE_NAME_BEARERS = 0.1
 MIN_NAMESAKES = 0.005
+# Until rare names show otherwise, about one entry in this many is taken to have a repeat.
+ENTRIES_PER_REPEAT = 20
 
 
-def match_people(
-    people: DataFrame, daily: DataFrame, repeat_rate: float = REPEAT_RATE
-) -> tuple[DataFrame, LinearModel]:
+def match_people(people: DataFrame, daily: DataFrame) -> tuple[DataFrame, LinearModel]:
     """Group the distinct entries of ``people`` into persons; also returns the learned model.
 
     Each entry has its ``row_count``, the ``person_key`` that it shares with the same person's
     other entries, and the ``match_probability`` of its surest link (null if it stands alone).
     """
-    entries = count_by(people, *PERSON_COLUMNS)
-    entries = checkpoint(entries.withColumn("id", F.md5(F.to_json(F.struct(*PERSON_COLUMNS)))))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*PERSON_COLUMNS))))
+    entries = checkpoint(count_by(people, *PERSON_COLUMNS).withColumn("id", digest))
     archived = checkpoint(_first_and_last_entries(daily))
-    keys = lookup_table(name_keys(entries.unionByName(archived, allowMissingColumns=True)))
+    keys = lookup_table(name_keys(entries, archived))
 
     model = _learn_evidence(_describe(archived, keys))
-    links = checkpoint(_likely_links(_describe(entries, keys), model, repeat_rate, entries.count()))
+    links = checkpoint(_likely_links(_describe(entries, keys), model, _repeat_rate(keys)))
     surest = (
         links.select(F.explode(F.array("a", "b")).alias("id"), "probability")
         .groupBy("id")
         .agg(F.max("probability").alias("match_probability"))
     )
     matched = surest.join(connected_components(links).withColumnRenamed("node", "id"), "id")
-    persons = entries.join(matched, "id", "left").select(
-        *PERSON_COLUMNS, "row_count", F.coalesce("component", "id").alias("person_key"), "match_probability"
-    )
-    return persons, model
+    person_key = F.hex(F.coalesce("component", "id")).alias("person_key")
+    persons = entries.join(lookup_table(matched), "id", "left")
+    return persons.select(*PERSON_COLUMNS, "row_count", person_key, "match_probability"), model
 
 
 def same_person_matching(spark: SparkSession, tables: str) -> DataFrame:
     """Give every distinct entry of the list a key that it shares with the same person's others."""
-    persons, model = match_people(read_table(spark, tables, "people"), read_table(spark, tables, "people_daily"))
+    people, daily = read_table(spark, tables, "people"), read_table(spark, tables, "people_daily")
+    persons, model = match_people(people, daily)
     model.save(spark, work_folder(spark, "matching-model"))
     return persons
 
@@ -70,42 +71,60 @@ def same_person_matching(spark: SparkSession, tables: str) -> DataFrame:
 def _first_and_last_entries(daily: DataFrame) -> DataFrame:
     """Each person's two entries that lie furthest apart, and so differ most; or their only one."""
     entry = F.struct(*ENTRY_ORDER, *PERSON_COLUMNS)
-    ends = daily.groupBy(F.col("person_id").alias("id")).agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
-    return ends.select("id", F.inline(F.array_distinct("ends")))
+    ends = daily.groupBy("person_id").agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
+    return ends.select(F.col("person_id").alias("id"), F.inline(F.array_distinct("ends")))
+
+
+def _repeat_rate(keys: DataFrame) -> float:
+    """How many other entries an entry's person has on average.
+
+    Rare names tell: whatever company their bearers have beyond chance is their own repeats.
+    """
+    rare = keys.where(F.col("expected") < RARE_NAME_BEARERS).dropDuplicates(["key"])
+    bearers = F.col("as_name")
+    surplus = F.greatest(F.sum(bearers * (bearers - 1 - F.col("expected"))), F.lit(0.0))
+    entries, repeats = rare.agg(F.coalesce(F.sum(bearers), F.lit(0)), surplus).first()
+    return min((repeats + 1) / (entries + ENTRIES_PER_REPEAT), 1.0)
 
 
 def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``entry``, a struct of all that a comparison looks at."""
-    by_name = keys.toDF("name", "name_key", "log_share")
-    by_original = keys.select("text", "key").toDF("original_name", "original_key")
-    level = F.asinh(F.coalesce("popularity", F.lit(0.0))).alias("level")
+    """Add ``entry``, a struct of all that a comparison looks at. Hashes keep it narrow."""
+    # The bearers of a common name can be counted; for a rare one its words are the better guide.
+    others = F.greatest("as_name", "as_original", F.lit(2)) - 2
+    namesakes = (others + 1) * F.col("expected") / (F.col("expected") + 1)
+    names = keys.select("text", "key", namesakes)
+    entry = F.struct(
+        *("id", "name_key", "namesakes", "original_key", "original_namesakes", "gender"),
+        F.xxhash64(DEPARTMENT).alias(DEPARTMENT),
+        F.asinh(F.coalesce("popularity", F.lit(0.0))).alias("level"),
+    )
     return (
-        rows.join(by_name, "name", "left")
-        .join(by_original, "original_name", "left")
-        .withColumn("entry", F.struct("id", *FIELDS, level, "log_share"))
+        rows.join(names.toDF("name", "name_key", "namesakes"), "name", "left")
+        .join(names.toDF("original_name", "original_key", "original_namesakes"), "original_name", "left")
+        .withColumn("entry", entry)
     )
 
 
-def _neighbours(
-    described: DataFrame, blockings: Sequence[Sequence[str]], order: Sequence[str]
-) -> DataFrame:
-    """Compare each ``entry`` with the ``other`` just before it among those equal in a blocking."""
-    entry, other = F.col("entry"), F.col("other")
+def _block(fields: Sequence[str]) -> Column:
+    """A number shared by the entries that agree in ``fields``; null without any of its names."""
+    entry = F.col("entry")
+    has_name = F.coalesce(*(entry[field] for field in fields if field in NAME_FIELDS)).isNotNull()
+    return F.when(has_name, F.xxhash64(*(F.xxhash64(F.lit(field), entry[field]) for field in fields)))
 
-    def block(number: int, fields: Sequence[str]) -> Column:
-        has_name = F.coalesce(*(entry[field] for field in fields if field in NAME_FIELDS)).isNotNull()
-        return F.when(has_name, F.xxhash64(F.lit(number), *(F.xxhash64(entry[field]) for field in fields)))
 
-    blocks = F.array(*(block(*blocking) for blocking in enumerate(blockings))).cast("array<bigint>")
-    members = described.select(F.explode(blocks).alias("block"), "entry", F.struct(*order).alias("order"))
-    pairs = with_previous(members.dropna(subset="block"), ["block"], ["order"], entry, "other")
-    return pairs.dropna(subset="other").select("entry", "other").distinct().withColumns(_evidence(entry, other))
+def _neighbours(described: DataFrame, blocks: Iterable[Column], order: Sequence[str]) -> DataFrame:
+    """Compare each ``entry`` with the ``other`` just before it in each of its blocks."""
+    entry, other = F.col("entry"), F.col("other")
+    members = described.withColumn("block", F.explode(F.array(*blocks))).dropna(subset="block")
+    pairs = with_previous(members, ["block"], order, entry, "other").dropna(subset="other")
+    return pairs.select("entry", "other").distinct().withColumns(_evidence(entry, other))
 
 
 def _evidence(entry: Column, other: Column) -> dict[str, Column]:
     """The features of a pair; more of any of them can only speak for a match."""
     agreements = {field: entry[field].eqNullSafe(other[field]) for field in FIELDS}
-    telling = (entry["original_key"] == other["original_key"]) & (entry["original_key"] != entry["name_key"])
+    original = entry["original_key"]
+    telling = (original == other["original_key"]) & (original != entry["name_key"])
     return agreements | {
         "telling_original": F.coalesce(telling & agreements["name_key"], F.lit(False)),
         "closeness": -F.abs(entry["level"] - other["level"]),
@@ -118,14 +137,15 @@ def _learn_evidence(archived: DataFrame) -> LinearModel:
     In order of ids, neighbours are a person's own two entries or two arbitrary namesakes. How
     often each kind occurs says nothing about the list, so those odds are taken out again.
     """
-    pairs = _neighbours(archived, [[field] for field in NAME_FIELDS], ["id", *ENTRY_ORDER])
+    blocks = (_block([field]) for field in NAME_FIELDS)
+    pairs = _neighbours(archived.select("entry", "entry_id"), blocks, ["entry.id", "entry_id"])
     pairs = checkpoint(pairs.withColumn("same", F.col("entry.id") == F.col("other.id")))
     model = fit_logistic(pairs, [*FIELDS, "telling_original", "closeness"], "same", non_negative=True)
     same, different = pairs.agg(F.count_if("same"), F.count_if(~F.col("same"))).first()
     return replace(model, intercept=model.intercept - math.log((same + 1) / (different + 1)))
 
 
-def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float, size: int) -> DataFrame:
+def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float) -> DataFrame:
     """Links ``a`` to ``b`` that connect exactly the entries that all likely pairs would.
 
     Take two entries that are likelier one person than not, and sort by score all entries that
@@ -133,28 +153,33 @@ def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float, si
     score, so it is at least as likely. Comparing neighbours under every set of agreements that
     can yield a match therefore loses nothing, and stays linear even for the commonest name.
     """
-    best_prior = math.log(repeat_rate / MIN_NAMESAKES)
 
-    def can_match(fields: Sequence[str]) -> bool:
-        has_both_names = set(NAME_FIELDS) <= set(fields)
-        features = [*fields, "telling_original"] if has_both_names else fields
-        return best_prior + model.intercept + sum(model.weights.get(name, 0.0) for name in features) > 0
+    def prior(same_name: Column, same_original: Column) -> Column:
+        """The log odds before any evidence, going by the rarer of the names that a pair shares."""
+        namesakes = F.least(
+            F.when(same_name, F.col("entry.namesakes")),
+            F.when(same_original, F.col("entry.original_namesakes")),
+        )
+        return F.log(repeat_rate / F.greatest(namesakes, F.lit(MIN_NAMESAKES)))
+
+    def can_match(fields: Sequence[str]) -> Column:
+        shared = [field in fields for field in NAME_FIELDS]
+        features = [*fields, "telling_original"] if all(shared) else fields
+        best_evidence = model.intercept + sum(model.weights.get(name, 0.0) for name in features)
+        return prior(*map(F.lit, shared)) + best_evidence > 0
 
-    blockings = [
-        fields
+    blocks = [
+        F.when(can_match(fields), _block(fields))
         for count in range(1, len(FIELDS) + 1)
         for fields in combinations(FIELDS, count)
-        if fields[0] in NAME_FIELDS and can_match(fields)
+        if fields[0] in NAME_FIELDS
     ]
-    # Entries with different names have the prior of a name with one namesake.
-    log_namesakes = F.when(F.col("name_key"), F.col("entry.log_share") + math.log(max(size, 1))).otherwise(0.0)
-    prior = F.least(math.log(repeat_rate) - F.coalesce(log_namesakes, F.lit(0.0)), F.lit(best_prior))
     return (
-        _neighbours(entries, blockings, ["entry.level", "id"])
+        _neighbours(entries.select("entry"), blocks, ["entry.level", "entry.id"])
         .select(
             F.col("entry.id").alias("a"),
             F.col("other.id").alias("b"),
-            probability(prior + model.score()).alias("probability"),
+            probability(prior(*map(F.col, NAME_FIELDS)) + model.score()).alias("probability"),
         )
         .where(F.col("probability") > 0.5)
     )

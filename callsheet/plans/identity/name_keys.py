@@ -1,11 +1,11 @@
-"""Reduce the ways of writing a name to one key, and estimate how many people share it."""
+"""Reduce the ways of writing a name to one key, and tell how common each key is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.text import fold_name
 from callsheet.operators.lookup import lookup_table
-from callsheet.operators.typos import gap_keys, whole_keys
+from callsheet.operators.typos import edit_keys
 from callsheet.workspace import checkpoint
 
 # A word, unless a hyphen ties it to the one before: such parts come and go with marriages.
@@ -16,32 +16,49 @@ MIN_RESPELLED_LENGTH = 4
 TRUSTED_SUPPORT = 2
 
 
-def name_keys(rows: DataFrame) -> DataFrame:
-    """For each ``text`` used as a name or original name: its ``key`` and ``log_share``.
+def name_keys(listed: DataFrame, archived: DataFrame) -> DataFrame:
+    """Give every ``text`` that either table uses as a name or original name its ``key``.
 
     The key ignores case, accents, punctuation, word order, hyphenated additions and single
-    typos. ``log_share`` is the log of the share of people expected to bear the name, if words
-    combine at random. Texts without a word, such as a lone hyphen, get no row.
+    typos. Texts without a word, such as a lone hyphen, get no row. ``as_name`` and
+    ``as_original`` count the key's uses in ``listed``, and ``expected`` is how many there would
+    be if words combined at random.
     """
-    uses = rows.select(F.posexplode(F.array("name", "original_name")).alias("role", "text")).dropna()
-    texts = uses.groupBy("text").agg(
-        F.count_if(F.col("role") == 0).alias("bearers"), F.max("role").alias("support")
+    texts = checkpoint(_count_uses(listed, archived).withColumn("folded", fold_name(F.col("text"))))
+    words = texts.withColumn("word", F.explode(F.regexp_extract_all("folded", F.lit(WORD_PATTERN), 0)))
+    vocabulary = words.groupBy("word").agg(
+        F.count_if("is_original").alias("support"),
+        F.greatest(F.sum("as_name"), F.sum("as_original")).alias("bearers"),
     )
-    split = F.regexp_extract_all("folded", F.lit(WORD_PATTERN), 0)
-    folded = checkpoint(texts.withColumn("folded", fold_name(F.col("text"))))
-    words = folded.withColumn("word", F.explode(split))
-    vocabulary = checkpoint(
-        words.groupBy("word").agg(F.sum("support").alias("support"), F.sum("bearers").alias("bearers"))
+
+    size = listed.count()
+    share = F.least((F.col("meant.bearers") + 1) / (size + 1), F.lit(1.0))
+    keyed = checkpoint(
+        words.join(lookup_table(_respell(checkpoint(vocabulary))), "word")
+        .groupBy("text", "as_name", "as_original")
+        .agg(
+            F.xxhash64(F.sum(F.xxhash64("meant.word").cast("decimal(20, 0)"))).alias("key"),
+            (size * F.product(share)).alias("expected"),
+        )
     )
+    uses = keyed.groupBy("key").agg(*(F.sum(role).alias(role) for role in ("as_name", "as_original")))
+    return keyed.select("text", "key", "expected").join(lookup_table(uses), "key")
+
+
+def _count_uses(listed: DataFrame, archived: DataFrame) -> DataFrame:
+    def uses(rows: DataFrame, is_listed: bool) -> DataFrame:
+        texts = F.posexplode(F.array("name", "original_name")).alias("role", "text")
+        return rows.select(texts, F.lit(is_listed).alias("is_listed")).dropna()
 
-    all_bearers = folded.agg(F.sum("bearers")).first()[0] or 0
-    share = F.least((F.col("meant.bearers") + 1) / (all_bearers + 1), F.lit(1.0))
+    is_listed, is_original = F.col("is_listed"), F.col("role") == 1
     return (
-        words.join(lookup_table(_respell(vocabulary)), "word")
+        uses(listed, True)
+        .union(uses(archived, False))
         .groupBy("text")
         .agg(
-            F.array_join(F.sort_array(F.collect_list("meant.word")), " ").alias("key"),
-            F.sum(F.log(share)).alias("log_share"),
+            F.count_if(is_listed & ~is_original).alias("as_name"),
+            F.count_if(is_listed & is_original).alias("as_original"),
+            F.bool_or(is_original).alias("is_original"),
         )
     )
 
@@ -53,9 +70,9 @@ def _respell(vocabulary: DataFrame) -> DataFrame:
     word, so no pairs of words are formed.
     """
     words = vocabulary.select("word", "support", F.struct("support", "bearers", "word").alias("meant"))
-    long_words = words.where(F.length("word") >= MIN_RESPELLED_LENGTH)
-    keys = gap_keys(long_words, "word").drop("gap").unionByName(whole_keys(long_words, "word"))
+    keys = edit_keys(words.where(F.length("word") >= MIN_RESPELLED_LENGTH), "word")
     elected = keys.groupBy("key").agg(F.max("meant").alias("meant"))
     doubtful = keys.where(F.col("support") < TRUSTED_SUPPORT).select("word", "key")
-    options = doubtful.join(elected, "key").select("word", "meant").union(words.select("word", "meant"))
+    corrections = doubtful.join(elected.hint("merge"), "key").select("word", "meant")
+    options = corrections.union(words.select("word", "meant"))
     return options.groupBy("word").agg(F.max("meant").alias("meant"))

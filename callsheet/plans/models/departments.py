@@ -4,58 +4,73 @@ The model starts from the departments of rows with the same *profile* (gender la
 score), and moves towards those of the row's *namesakes*: complete rows with the same name,
 original name and gender. How much the profile should weigh against them is learned by leaving
 each complete row out in turn, which for a model made of counts is a mere subtraction.
+
+Where one department dominates it is nearly always the best guess. The confidence and the
+runner-up then tell which suggestions deserve a second look.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.functions.text import fold_label
 from callsheet.operators.aggregates import count_by
 from callsheet.operators.lookup import lookup_table
-from callsheet.rules import DEPARTMENT, PERSON_COLUMNS, gender_label, is_complete
-from callsheet.sources.tables import read_settings, read_table
+from callsheet.plans.quality.cleaning import match_spellings, rejected_rows
+from callsheet.rules import DEPARTMENT, gender_label, is_complete
+from callsheet.sources.tables import SCHEMAS, inline_table, read_settings, read_table
 from callsheet.workspace import checkpoint
 
 # The weights tried for a profile, in namesakes; and that of the whole list in a profile, in rows.
-PROFILE_WEIGHTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
+PROFILE_WEIGHTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
 LIST_WEIGHT = 50.0
 
 
+class Evaluation(NamedTuple):
+    """How well left-out rows were predicted, beside going by the departments' sizes alone."""
+
+    log_loss: float
+    baseline_log_loss: float
+    accuracy: float
+    baseline_accuracy: float
+
+
 @dataclass(frozen=True)
 class DepartmentModel:
-    """Counts by department, as arrays in the order of ``departments``, and their held-out worth.
+    """Counts by department, as arrays in the order of ``departments``.
 
-    Attributes:
-        accuracy: the share of left-out rows whose department was suggested; none without rows.
-        baseline_accuracy: the same for always suggesting the largest department.
+    A model that had no rows to learn from has no ``evaluation``.
     """
 
     departments: Sequence[str]
     list_shares: Sequence[float]
     by_profile: DataFrame
     by_person: DataFrame
-    profile_weight: float
-    accuracy: float | None
-    baseline_accuracy: float | None
+    profile_weight: float = 1.0
+    evaluation: Evaluation | None = None
 
     def suggest(self, rows: DataFrame) -> DataFrame:
-        """Add ``suggested_department``, its ``confidence`` and the ``namesake_rows`` behind it."""
+        """Add ``suggested_department``, its ``confidence``, the ``runner_up`` and the ``namesake_rows``."""
         nothing = F.lit([0] * len(self.departments))
         profile, namesakes = F.coalesce("profile_counts", nothing), F.coalesce("person_counts", nothing)
+        options = F.arrays_zip(
+            _shares(self.list_shares, profile, namesakes, self.profile_weight).alias("share"),
+            F.lit(list(self.departments)).cast("array<string>").alias("department"),
+        )
+        best, second = F.get("options", 0), F.get("options", 1)
         return (
             rows.withColumns({"profile": _profile(), "person": _person()})
             .join(self.by_profile, "profile", "left")
             .join(self.by_person, "person", "left")
-            .withColumn("shares", _shares(self.list_shares, profile, namesakes, self.profile_weight))
+            .withColumn("options", F.sort_array(options, asc=False))
             .select(
                 *rows.columns,
-                F.get(F.lit(list(self.departments)), _likeliest(F.col("shares")))
-                .cast("string")
-                .alias("suggested_department"),
-                F.array_max("shares").alias("confidence"),
+                best["department"].alias("suggested_department"),
+                best["share"].alias("confidence"),
+                second["department"].alias("runner_up"),
                 _total(namesakes).cast("bigint").alias("namesake_rows"),
             )
         )
@@ -63,45 +78,63 @@ class DepartmentModel:
 
 def fit_department_model(people: DataFrame, departments: Sequence[str]) -> DepartmentModel:
     """Learn from the distinct complete rows whose department is, up to spelling, an accepted one."""
-    accepted = F.transform(F.lit(list(departments)).cast("array<string>"), fold_label)
-    place = (F.array_position(accepted, fold_label(F.col(DEPARTMENT))) - 1).cast("int").alias("place")
-    entries = people.where(is_complete()).select(*PERSON_COLUMNS).distinct()
-    examples = count_by(entries, _person().alias("person"), _profile().alias("profile"), place, name="rows")
-    examples = checkpoint(examples.where(F.col("place") >= 0))
-
-    rows, own = F.col("rows"), F.col("place")
-    counts = F.array(*(F.sum(F.when(own == n, rows).otherwise(0)) for n in range(len(departments))))
+    examples = checkpoint(_examples(people, departments))
+    counts = F.array(*(F.count_if(F.col("place") == place) for place in range(len(departments))))
     counts = counts.cast("array<bigint>")
-    by_person = checkpoint(examples.groupBy("person").agg(counts.alias("person_counts")))
+    by_person = lookup_table(examples.groupBy("person").agg(counts.alias("person_counts")))
     by_profile = lookup_table(examples.groupBy("profile").agg(counts.alias("profile_counts")))
-    totals = [count or 0 for count in examples.agg(counts).first()[0]]
-    list_shares = [(count + 1) / (sum(totals) + len(totals)) for count in totals]
+    (sizes,) = examples.agg(counts).first()
+    total = sum(sizes)
+    list_shares = [(size + 1) / (total + len(sizes)) for size in sizes]
+    if total == 0:
+        return DepartmentModel(departments, list_shares, by_profile, by_person)
 
-    cases = examples.join(by_person, "person").groupBy("profile", "place", "person_counts")
-    cases = checkpoint(cases.agg(F.sum(rows).alias("rows")).join(by_profile, "profile"))
-
-    def left_out(weight: float) -> Column:
-        profile, namesakes = (
-            F.transform(name, lambda count, n: count - (n == own).cast("int"))
-            for name in ("profile_counts", "person_counts")
-        )
-        return _shares(list_shares, profile, namesakes, weight)
-
-    fits = cases.agg(*(F.sum(rows * F.log(F.get(left_out(w), own))) for w in PROFILE_WEIGHTS)).first()
-    _, weight = max(zip((fit or 0.0 for fit in fits), PROFILE_WEIGHTS, strict=True))
-    hits = F.sum(F.when(_likeliest(left_out(weight)) == own, rows).otherwise(0))
-    accuracy = cases.agg(hits / F.sum(rows)).first()[0]
-    baseline = max(totals) / sum(totals) if any(totals) else None
-    return DepartmentModel(departments, list_shares, by_profile, by_person, weight, accuracy, baseline)
+    cases = count_by(examples.join(by_person, "person"), "profile", "place", "person_counts", name="rows")
+    best = _try_weights(cases.join(by_profile, "profile"), list_shares).orderBy("log_loss", "weight").first()
+    baseline_log_loss = -math.sumprod(sizes, map(math.log, list_shares)) / total
+    evaluation = Evaluation(best["log_loss"], baseline_log_loss, best["accuracy"], max(sizes) / total)
+    return DepartmentModel(departments, list_shares, by_profile, by_person, best["weight"], evaluation)
 
 
 def missing_department_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every named row without a department, with a suggested one and how sure the model is."""
     people = read_table(spark, tables, "people")
     model = fit_department_model(people, [name for (name,) in read_settings(spark, tables, "departments")])
-    print(f"Held-out accuracy: {model.accuracy}; always the largest: {model.baseline_accuracy}")
-    department = F.col(DEPARTMENT)
-    return model.suggest(people.where(F.col("name").isNotNull() & (department.isNull() | (department == ""))))
+    print(f"Held-out quality: {model.evaluation}")
+    return model.suggest(rejected_rows(people).where(F.col("name").isNotNull()).drop("reason"))
+
+
+def _examples(people: DataFrame, departments: Sequence[str]) -> DataFrame:
+    """The distinct entries to learn from, with the ``place`` of their department in ``departments``."""
+    complete = people.where(is_complete())
+    accepted = inline_table(people.sparkSession, [(name,) for name in departments], SCHEMAS["departments"])
+    place = F.array_position(F.lit(list(departments)).cast("array<string>"), F.col("department")) - 1
+    known = match_spellings(complete, accepted).where(F.col("department").isNotNull())
+    return (
+        complete.join(lookup_table(known.select(DEPARTMENT, place.cast("int").alias("place"))), DEPARTMENT)
+        .select(_person().alias("person"), "gender", "popularity", "place")
+        .distinct()
+        .select("person", _profile().alias("profile"), "place")
+    )
+
+
+def _try_weights(cases: DataFrame, list_shares: Sequence[float]) -> DataFrame:
+    """For each profile ``weight``, the ``log_loss`` and ``accuracy`` on rows left out of the counts."""
+    own, rows, shares = F.col("place"), F.col("rows"), F.col("shares")
+    profile, namesakes = (
+        F.transform(counts, lambda count, place: count - (place == own).cast("int"))
+        for counts in ("profile_counts", "person_counts")
+    )
+    is_right = F.array_position(shares, F.array_max(shares)) - 1 == own
+    return (
+        cases.withColumn("weight", F.explode(F.lit(list(PROFILE_WEIGHTS))))
+        .withColumn("shares", _shares(list_shares, profile, namesakes, F.col("weight")))
+        .groupBy("weight")
+        .agg(
+            (-F.sum(rows * F.log(F.get(shares, own))) / F.sum(rows)).alias("log_loss"),
+            (F.sum(rows * is_right.cast("int")) / F.sum(rows)).alias("accuracy"),
+        )
+    )
 
 
 def _profile() -> Column:
@@ -109,21 +142,20 @@ def _profile() -> Column:
 
 
 def _person() -> Column:
-    return F.struct("name", "original_name", "gender")
+    return F.xxhash64("name", "original_name", "gender")
 
 
-def _shares(list_shares: Sequence[float], profile: Column, namesakes: Column, weight: float) -> Column:
+def _shares(
+    list_shares: Sequence[float], profile: Column, namesakes: Column, weight: Column | float
+) -> Column:
     return _blend(namesakes, _blend(profile, F.lit(list(list_shares)), LIST_WEIGHT), weight)
 
 
-def _blend(counts: Column, prior: Column, weight: float) -> Column:
+def _blend(counts: Column, prior: Column, weight: Column | float) -> Column:
     """The shares in ``counts`` after adding ``weight`` imagined rows spread as ``prior``."""
-    return F.zip_with(counts, prior, lambda count, share: (count + weight * share) / (_total(counts) + weight))
+    total = _total(counts) + weight
+    return F.zip_with(counts, prior, lambda count, share: (count + weight * share) / total)
 
 
 def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
-
-
-def _likeliest(shares: Column) -> Column:
-    return (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
