@@ -62,24 +62,21 @@ def find_malformed_records(lines: DataFrame, block_lines: int | None = None) ->
         index_of(names, "gender").alias("gender_at"),
         index_of(names, "popularity").alias("popularity_at"),
     )
-    gender = field_value(F.get("fields", "gender_at"))
-    popularity = field_value(F.get("fields", "popularity_at"))
-    fault = (
-        F.when(F.size("fields") < F.col("width"), "short_record")
-        .when(F.size("fields") > F.col("width"), "long_record")
-        .when(gender.isNotNull() & parse_integer(gender).isNull(), "bad_gender")
-        .when(popularity.isNotNull() & parse_number(popularity).isNull(), "bad_popularity")
-        .when(F.col("record_text").contains("\n"), "line_break")
-    )
-    # Made by a generator, the fields are split once; a filter would inline a plain column's
-    # expression at each of its uses.
-    split_once = F.explode(F.array(raw_fields(F.col("record_text"))))
+    measures = {
+        "field_count": F.size("fields"),
+        "gender": field_value(F.get("fields", "gender_at")),
+        "popularity": field_value(F.get("fields", "popularity_at")),
+    }
+    # Exploding none or one fault drops the sound records. A filter would do the same, but Spark
+    # would push it down and split each record again for every field that it looks at.
+    faults = F.when(F.col("fault").isNotNull(), F.array("fault"))
     return (
         join_records(body, FILE)
         .join(layouts, [*FILE, "part"])
-        .withColumn("fields", split_once)
-        .select(*FILE, "line_no", fault.alias("fault"), "record_text")
-        .where(F.col("fault").isNotNull())
+        .withColumn("fields", raw_fields(F.col("record_text")))
+        .withColumns(measures)
+        .withColumn("fault", _first_fault())
+        .select(*FILE, "line_no", F.explode(faults).alias("fault"), "record_text")
     )
 
 
@@ -136,6 +133,17 @@ def resent_file_detection(spark: SparkSession, tables: str) -> DataFrame:
     return find_resent_files(read_table(spark, tables, "export_lines"))
 
 
+def _first_fault() -> Column:
+    gender, popularity = F.col("gender"), F.col("popularity")
+    return (
+        F.when(F.col("field_count") < F.col("width"), "short_record")
+        .when(F.col("field_count") > F.col("width"), "long_record")
+        .when(gender.isNotNull() & parse_integer(gender).isNull(), "bad_gender")
+        .when(popularity.isNotNull() & parse_number(popularity).isNull(), "bad_popularity")
+        .when(F.col("record_text").contains("\n"), "line_break")
+    )
+
+
 def _sharing_content(lines: DataFrame, words: list[Column]) -> DataFrame:
     """Files whose sums of ``words`` equal another file's, with the ``first`` of their kind."""
     sums = F.array(*(F.sum(word.cast("decimal(20, 0)")) for word in words))

@@ -21,7 +21,7 @@ GENDER_REPORT = "gender_distribution"
 LEADER_REPORT = "top3_by_dept"
 
 # The standard reports by folder name; their column names are what readers of the folders expect.
-# `people` is the cleaned table. Parquet folders keep no order, so reports are sorted when shown.
+# `people` is the cleaned table. Spark reads files in any order, so reports are sorted again when shown.
 REPORTS = {
     DEPARTMENT_REPORT: """
         SELECT known_for_department,
@@ -30,8 +30,14 @@ REPORTS = {
                count(popularity) AS popularity_count
         FROM people
         GROUP BY ALL
+        ORDER BY person_count DESC, known_for_department
+    """,
+    GENDER_REPORT: """
+        SELECT gender_label, count(*) AS person_count
+        FROM people
+        GROUP BY ALL
+        ORDER BY person_count DESC, gender_label
     """,
-    GENDER_REPORT: "SELECT gender_label, count(*) AS person_count FROM people GROUP BY ALL",
     LEADER_REPORT: """
         WITH placed AS (
             SELECT people.*, row_number() OVER board AS row_number
@@ -41,7 +47,7 @@ REPORTS = {
                 ORDER BY popularity DESC NULLS LAST, name, original_name NULLS FIRST, gender
             )
         )
-        SELECT * FROM placed WHERE row_number <= 3
+        SELECT * FROM placed WHERE row_number <= 3 ORDER BY known_for_department, row_number
     """,
 }
 

@@ -49,8 +49,11 @@ class DailyTable:
             nothing.write.parquet(self._day_folder(emptied), mode="overwrite")
 
     def replace_parts(self, rows: DataFrame, part: str) -> None:
-        """Within their dates, replace the subfolders for the values of ``part`` that ``rows`` have."""
-        self._overwrite(rows.hint("rebalance", self.day), part)
+        """Within their dates, replace the subfolders for the values of ``part`` that ``rows`` have.
+
+        This is meant for rows of a few dates, so they are written from where they are, unshuffled.
+        """
+        self._overwrite(rows, part)
 
     def _overwrite(self, rows: DataFrame, *parts: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

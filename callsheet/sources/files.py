@@ -24,6 +24,10 @@ class Folder:
         """Tell whether the entry exists."""
         return self._system.exists(self._entry(name))
 
+    def matches_anything(self) -> bool:
+        """Tell whether the path, which may be a file's or a pattern such as ``*.csv``, leads anywhere."""
+        return bool(self._system.globStatus(self._root))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._system.exists(self._root):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import distinct_dates
+from callsheet.operators.ranking import top_per_group
 from callsheet.sources.daily import DailyTable
 
 CHANGED_ON = "changed_on"
@@ -38,7 +39,8 @@ class MessageLog(DailyTable):
 
         A batch that is repeated after a stop replaces whatever its first attempt had stored.
         """
-        known = self.read(days).where(F.col("batch_id") < batch_id).select("update_id")
-        fresh = batch.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti")
-        placed = fresh.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
-        self.replace_parts(placed, "batch_id")
+        known = self.read(days).where(F.col("batch_id") < batch_id).select("update_id", "batch_id")
+        arrived = batch.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
+        sightings = arrived.unionByName(known, allowMissingColumns=True)
+        first = top_per_group(sightings, ["update_id"], ["batch_id"], 1)
+        self.replace_parts(first.where(F.col("batch_id") == batch_id).select(self.schema.names), "batch_id")
