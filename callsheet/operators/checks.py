@@ -6,7 +6,7 @@ compared like any other result. :func:`enforce` turns a failure into an error.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,10 +37,8 @@ def check_agree(counts: DataFrame, one: str, other: str) -> DataFrame:
     return counts.withColumn("passed", F.coalesce(F.col(one) == F.col(other), F.lit(False)))
 
 
-def enforce(check: DataFrame, status: str, **context: object) -> Row | None:
-    """Raise :class:`CheckFailed` if any row failed; otherwise return one of the rows."""
-    row = check.orderBy("passed").first()
-    if row is not None and not row["passed"]:
-        observed = {name: value for name, value in row.asDict().items() if name != "passed"}
-        raise CheckFailed(status, observed | context)
-    return row
+def enforce(check: DataFrame, status: str, **context: object) -> None:
+    """Raise :class:`CheckFailed`, with one failing row and ``context``, if any row failed."""
+    failure = check.where(~F.col("passed")).drop("passed").first()
+    if failure is not None:
+        raise CheckFailed(status, failure.asDict() | context)

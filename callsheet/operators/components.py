@@ -7,12 +7,12 @@ a constant share each time, so even a long chain takes only logarithmically many
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.lookup import lookup_table
 from callsheet.sources.parquet import replace_table
-from callsheet.workspace import work_folder
+from callsheet.workspace import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +21,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes linked only to themselves are left out. A hub's links are reduced by an aggregation
     and renamed by a lookup, so they never meet in one task.
     """
-    folder = work_folder(links.sparkSession, "components")
     contractions = []
-    for number in count():
-        remaining = replace_table(_distinct_links(links), f"{folder}/{number}")
-        if contractions and remaining.row_count == 0:
-            break
-        links = remaining.read()
-        joined = lookup_table(_join_first_neighbour(links, seed=number))
-        contractions.append(joined)
-        links = _rename(_rename(links, "a", joined), "b", joined)
+    with scratch_folder(links.sparkSession, "components") as folder:
+        for number in count():
+            remaining = replace_table(_distinct_links(links), f"{folder}/{number}")
+            if contractions and remaining.row_count == 0:
+                break
+            links = remaining.read()
+            joined = lookup_table(_join_first_neighbour(links, seed=number))
+            contractions.append(joined)
+            links = _rename(_rename(links, "a", joined), "b", joined)
 
     components = contractions.pop()
     while contractions:
@@ -44,7 +44,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _join_first_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
     ends = links.select(

@@ -66,9 +66,8 @@ def top_three_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every unbroken run of snapshots in which a person is in their department's top three."""
     daily = read_table(spark, tables, "people_daily")
     entries = one_entry_per_day(daily, "name", "original_name", DEPARTMENT, "popularity")
-    leaders = top_per_group(
-        entries.where(is_complete()), [DAY, DEPARTMENT], [*leader_order(), "person_id"], LEADERS_PER_DEPARTMENT
-    )
+    order = [*leader_order(), "person_id"]
+    leaders = top_per_group(entries.where(is_complete()), [DAY, DEPARTMENT], order, LEADERS_PER_DEPARTMENT)
     leader = [DEPARTMENT, "person_id"]
     # Within a run both numbers rise in step, so their difference names the run.
     run = F.col("snapshot_no") - F.row_number().over(Window.partitionBy(*leader).orderBy(DAY))

@@ -13,7 +13,7 @@ from callsheet.sources.departments import department_folders, replace_by_departm
 from callsheet.sources.parquet import replace_table
 from callsheet.sources.tables import SCHEMAS, inline_table, read_table
 from callsheet.sources.versioned import VersionedTable
-from callsheet.workspace import work_folder
+from callsheet.workspace import scratch_folder, work_folder
 
 MASTER_SCHEMA = (
     f"person_id bigint, {SCHEMAS['people']}, "
@@ -73,12 +73,13 @@ def daily_full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     The archive is first sorted into daily folders, so that it is not scanned once per day.
     """
     daily = read_table(spark, tables, "people_daily")
-    root = work_folder(spark, "refresh")
-    by_day = replace_table(clean(daily), f"{root}/days", partition_by=DAY).read()
-    refreshes = [
-        (day, *refresh_published(by_day.where(F.col(DAY) == day), f"{root}/published"))
-        for day in distinct_dates(daily, DAY)
-    ]
+    published = work_folder(spark, "published")
+    with scratch_folder(spark, "days") as folder:
+        by_day = replace_table(clean(daily), folder, partition_by=DAY).read()
+        refreshes = [
+            (day, *refresh_published(by_day.where(F.col(DAY) == day), published))
+            for day in distinct_dates(daily, DAY)
+        ]
     return inline_table(
         spark,
         refreshes,

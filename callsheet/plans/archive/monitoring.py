@@ -27,7 +27,8 @@ def check_volumes(daily: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
     archived, count = F.array_contains(days, F.col("check_date")), F.col("row_count")
-    earlier = Window.partitionBy("department").orderBy("check_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("department").orderBy("check_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     status = (
         F.when(~archived, "missing_day").when(count * 2 < F.col("previous_count"), "dropped").otherwise("ok")
     )

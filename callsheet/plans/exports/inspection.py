@@ -8,10 +8,10 @@ from callsheet.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, parse_i
 from callsheet.operators.checks import check_columns
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_running_totals
-from callsheet.plans.exports.archive import FILE, export_date, file_id, restored_files, with_blocks
+from callsheet.plans.exports.archive import FILE, cut_archived_lines, export_date, file_id, restored_files
 from callsheet.rules import PERSON_COLUMNS
 from callsheet.sources.csv_files import CsvFiles
-from callsheet.sources.csv_lines import cut_into_parts, join_records
+from callsheet.sources.csv_lines import join_records
 from callsheet.sources.parquet import replace_table
 from callsheet.sources.tables import read_table
 from callsheet.workspace import checkpoint, work_folder
@@ -53,7 +53,7 @@ def profile_columns(files: CsvFiles, *file: Column | str) -> DataFrame:
 
 def find_malformed_records(lines: DataFrame, block_lines: int | None = None) -> DataFrame:
     """The faulty records among archived lines, each with its first fault and its raw text."""
-    headers, body = cut_into_parts(with_blocks(lines, block_lines), FILE)
+    headers, body = cut_archived_lines(lines, block_lines)
     names = header_names(F.col("header"))
     layouts = headers.select(
         *FILE,

@@ -77,9 +77,13 @@ def find_busiest(updates: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """
     (candidates,) = updates.freqItems(["person_id"], share / 2).first()
     person = F.col("person_id")
-    counts = count_by(updates, F.when(person.isin(candidates), person).alias("person_id"), name="estimated_rows")
-    counts = counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-    return counts.where(person.isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+    # Everyone else is counted together, under null, for the sake of the total.
+    candidate = F.when(person.isin(candidates), person).alias("person_id")
+    return (
+        count_by(updates, candidate, name="estimated_rows")
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        .where(person.isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
+    )
 
 
 def person_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,39 +68,23 @@ def clip_means(cleaned: DataFrame, max_clippings: int = MAX_CLIPPINGS) -> DataFr
     interval, so a pass over those scores only has to narrow one interval per department.
     """
     scores = checkpoint(cumulative_counts(cleaned.dropna(subset="popularity"), [DEPARTMENT], "popularity"))
-    score, weight = F.col("popularity"), F.col("weight")
-    state = lookup_table(
+    intervals = lookup_table(
         scores.groupBy(DEPARTMENT).agg(
             nearest_rank_percentile("popularity", 0.5).alias("median"),
-            F.min(score).alias("low"),
-            F.max(score).alias("high"),
+            F.min("popularity").alias("low"),
+            F.max("popularity").alias("high"),
             F.lit(0).alias("rounds"),
             F.lit(False).alias("narrows"),
         )
     )
-
-    # Measured from the median, the squares stay small enough to subtract without losing digits.
-    offset, kept = score - F.col("median"), F.sum(weight)
-    mean_offset = F.sum(offset * weight) / kept
-    variance = F.greatest(F.sum(offset * offset * weight) / kept - mean_offset * mean_offset, F.lit(0.0))
-    mean, reach = F.col("median") + mean_offset, CLIP_DEVIATIONS * F.sqrt(variance) + CLIP_MARGIN
-    measures = [
-        kept.alias("kept_count"),
-        (F.max("total_weight") - kept).alias("removed_count"),
-        mean.alias("clipped_mean"),
-        F.max(F.col("rounds") + F.col("narrows").cast("int")).alias("rounds"),
-        F.greatest(F.min(score), mean - reach).alias("low"),
-        F.least(F.max(score), mean + reach).alias("high"),
-        ((F.min(score) < mean - reach) | (F.max(score) > mean + reach)).alias("narrows"),
-    ]
+    # The pass after the last clipping only measures what is left.
     for _ in range(max_clippings + 1):
-        remaining = scores.join(state, DEPARTMENT).where(score.between(F.col("low"), F.col("high")))
         unsettled = Observation()
-        measured = remaining.groupBy(DEPARTMENT, "median").agg(*measures)
-        state = lookup_table(measured.observe(unsettled, F.count_if("narrows").alias("departments")))
+        narrowed = _clip_once(scores, intervals)
+        intervals = lookup_table(narrowed.observe(unsettled, F.count_if("narrows").alias("departments")))
         if unsettled.get["departments"] == 0:
             break
-    return state.select(DEPARTMENT, "kept_count", "removed_count", "clipped_mean", "rounds")
+    return intervals.select(DEPARTMENT, "kept_count", "removed_count", "clipped_mean", "rounds")
 
 
 def popularity_percentiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,3 +124,29 @@ def popularity_concentration(spark: SparkSession, tables: str) -> DataFrame:
 def clipped_department_mean(spark: SparkSession, tables: str) -> DataFrame:
     """A typical score per department that a few stars cannot inflate."""
     return clip_means(read_cleaned(spark, tables))
+
+
+def _clip_once(scores: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Measure the scores within each department's interval, and work out its next interval."""
+    score, weight = F.col("popularity"), F.col("weight")
+    kept, least, greatest = F.sum(weight), F.min(score), F.max(score)
+    # Measured from the median, the squares stay small enough to subtract without losing digits.
+    offset = score - F.col("median")
+    mean_offset = F.sum(offset * weight) / kept
+    variance = F.greatest(F.sum(offset * offset * weight) / kept - mean_offset * mean_offset, F.lit(0.0))
+    mean = F.col("median") + mean_offset
+    reach = CLIP_DEVIATIONS * F.sqrt(variance) + CLIP_MARGIN
+    return (
+        scores.join(intervals, DEPARTMENT)
+        .where(score.between(F.col("low"), F.col("high")))
+        .groupBy(DEPARTMENT, "median")
+        .agg(
+            kept.alias("kept_count"),
+            (F.max("total_weight") - kept).alias("removed_count"),
+            mean.alias("clipped_mean"),
+            F.max(F.col("rounds") + F.col("narrows").cast("int")).alias("rounds"),
+            F.greatest(least, mean - reach).alias("low"),
+            F.least(greatest, mean + reach).alias("high"),
+            ((least < mean - reach) | (greatest > mean + reach)).alias("narrows"),
+        )
+    )

@@ -29,7 +29,9 @@ def compare_schemes(cleaned: DataFrame, schemes: Mapping[str, Mapping[float, str
     band = tier_of(F.col("popularity"), cuts, None).cast("double")
     bands = score_stats(cleaned.withColumn("band", band), "band")
 
-    tiers = (F.struct(F.lit(name), tier_of(F.col("band"), bounds, UNKNOWN)) for name, bounds in schemes.items())
+    tiers = (
+        F.struct(F.lit(name), tier_of(F.col("band"), bounds, UNKNOWN)) for name, bounds in schemes.items()
+    )
     by_scheme = F.inline(F.array(*tiers).cast("array<struct<scheme: string, tier: string>>"))
     all_tiers = [(name, tier) for name, bounds in schemes.items() for tier in (*bounds.values(), UNKNOWN)]
     return (

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.checks import CheckFailed, check_agree, check_columns, check_exceeds, enforce
@@ -136,7 +136,7 @@ def run_daily_report(
             written, or ``total_mismatch`` before the text report.
     """
     files = open_export(spark, csv_path)
-    raw_rows = files.records().count()
+    raw_rows = files.record_count()
     enforce(check_columns(files.headers, PERSON_COLUMNS), "missing_columns", raw_rows=raw_rows)
     counted = inline_table(spark, [(raw_rows,)], "raw_rows bigint")
     enforce(check_exceeds(counted, "raw_rows", settings.record_floor), "too_few_rows")
@@ -157,21 +157,20 @@ def audit_outputs(published: PublishedReport) -> DataFrame:
     # A name may hold line feeds of its own, which do not end a line of the report.
     inner_breaks = published.text.lines.agg(F.sum(F.regexp_count("line", F.lit("\n")))).scalar()
 
-    def measure(name: str, output: DataFrame, size: Column, people: Column) -> DataFrame:
-        return output.agg(F.lit(name), size, people)
-
-    audit = reduce(
-        DataFrame.union,
-        [
-            measure("cleaned", published.cleaned.read(), rows, rows),
-            measure("partitioned", published.partitioned.read(), rows, rows),
-            measure(DEPARTMENT_REPORT, published.reports[DEPARTMENT_REPORT].read(), rows, head_count),
-            measure(GENDER_REPORT, published.reports[GENDER_REPORT].read(), rows, head_count),
-            measure(LEADER_REPORT, published.reports[LEADER_REPORT].read(), rows, nobody),
-            measure("final_report", read_text_file(spark, published.text.path), rows - inner_breaks, nobody),
-        ],
+    outputs = [
+        ("cleaned", published.cleaned.read(), rows, rows),
+        ("partitioned", published.partitioned.read(), rows, rows),
+        (DEPARTMENT_REPORT, published.reports[DEPARTMENT_REPORT].read(), rows, head_count),
+        (GENDER_REPORT, published.reports[GENDER_REPORT].read(), rows, head_count),
+        (LEADER_REPORT, published.reports[LEADER_REPORT].read(), rows, nobody),
+        ("final_report", read_text_file(spark, published.text.path), rows - inner_breaks, nobody),
+    ]
+    measured = (output.agg(F.lit(name), size, people) for name, output, size, people in outputs)
+    audit = inline_table(
+        spark,
+        reduce(DataFrame.union, measured).collect(),
+        "output_name string, row_count bigint, people_counted bigint",
     )
-    audit = inline_table(spark, audit.collect(), "output_name string, row_count bigint, people_counted bigint")
     counted = audit.dropna().withColumn("cleaned_count", F.lit(published.cleaned.row_count))
     enforce(check_agree(counted, "people_counted", "cleaned_count"), "total_mismatch")
     return audit

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import merged_measures
@@ -75,21 +75,23 @@ def store_reports(
     return dict(zip(reports, run_together(cleaned.spark, writes), strict=True))
 
 
-def reconciled_summary(department_report: DataFrame, cleaned_count: int | None) -> Row:
-    """Merge the department report into overall figures, without rereading the detail.
+def reconciled_summary(department_report: DataFrame, cleaned_count: int | None) -> DataFrame:
+    """Merge the department report into one row of overall figures, without rereading the detail.
 
     Raises:
         CheckFailed: if ``cleaned_count`` is missing or is not the report's total.
     """
     if type(cleaned_count) is not int:
         raise CheckFailed("missing_count", {"cleaned_count": cleaned_count})
-    totals = department_report.agg(*merged_measures()).select(
-        F.col("person_count").alias("row_count"),
-        "popularity_count",
-        "avg_popularity",
-        F.lit(cleaned_count).alias("cleaned_count"),
+    rows, mean, scores = department_report.agg(*merged_measures()).first()
+    totals = inline_table(
+        department_report.sparkSession,
+        [(rows, scores, mean, cleaned_count)],
+        "row_count bigint, popularity_count bigint, avg_popularity double, cleaned_count bigint",
     )
-    return enforce(check_agree(totals, "row_count", "cleaned_count"), "total_mismatch")
+    checked = check_agree(totals, "row_count", "cleaned_count")
+    enforce(checked, "total_mismatch")
+    return checked.withColumnRenamed("passed", "totals_match")
 
 
 def sql_report_set(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,12 +113,7 @@ def weighted_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The overall total and mean from the stored department report, checked against the table."""
     cleaned = stored_cleaned(spark, tables)
     report = store_report(cleaned, REPORTS[DEPARTMENT_REPORT], work_folder(spark, DEPARTMENT_REPORT))
-    return inline_table(
-        spark,
-        [reconciled_summary(report.read(), cleaned.row_count)],
-        "row_count bigint, popularity_count bigint, avg_popularity double, "
-        "cleaned_count bigint, totals_match boolean",
-    )
+    return reconciled_summary(report.read(), cleaned.row_count)
 
 
 def report_total_check(spark: SparkSession, tables: str) -> DataFrame:

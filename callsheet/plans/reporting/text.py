@@ -49,7 +49,7 @@ def write_text_report(
     wording: Wording = Wording(),
 ) -> TextReport:
     """Replace the text file at ``path``, unless the reports and ``cleaned_count`` disagree."""
-    summary = reconciled_summary(reports[DEPARTMENT_REPORT].read(), cleaned_count)
+    summary = reconciled_summary(reports[DEPARTMENT_REPORT].read(), cleaned_count).first()
     lines = _render(reports, summary, created_at, wording)
     replace_text_file(lines, path)
     return TextReport(path, summary, lines)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsheet.sources.files import Folder
 from callsheet.sources.tables import read_table
 from callsheet.streaming.job import StreamJob
-from callsheet.workspace import work_folder
+from callsheet.workspace import scratch_folder, work_folder
 
 DELIVERIES = 3
 
@@ -21,15 +21,15 @@ def replay_folders(job: StreamJob, write_folders: Callable[[str], None]) -> Data
     The job is started for each delivery and stops after it, so every batch but the first
     resumes from the checkpoint. Returns the job's result.
     """
-    root = work_folder(job.spark, "replay")
-    waiting, landing = Folder(job.spark, f"{root}/waiting"), Folder(job.spark, f"{root}/landing")
-    write_folders(waiting.path)
-    landing.make()
-    folders = [name for name in waiting.names() if "=" in name]
-    for delivery in batched(folders, max(math.ceil(len(folders) / DELIVERIES), 1)):
-        for name in delivery:
-            waiting.move(name, landing.child(name))
-        job.catch_up(landing.path)
+    with scratch_folder(job.spark, "replay") as root:
+        waiting, landing = Folder(job.spark, f"{root}/waiting"), Folder(job.spark, f"{root}/landing")
+        write_folders(waiting.path)
+        landing.make()
+        folders = [name for name in waiting.names() if "=" in name]
+        for delivery in batched(folders, max(math.ceil(len(folders) / DELIVERIES), 1)):
+            for name in delivery:
+                waiting.move(name, landing.child(name))
+            job.catch_up(landing.path)
     return job.read()
 
 

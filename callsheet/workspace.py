@@ -5,9 +5,13 @@ Intermediate results go below ``spark.checkpoint.dir``, where they outlive any e
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsheet.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,6 +37,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A work folder for data that no result refers to; it is removed when the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

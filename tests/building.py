@@ -22,7 +22,8 @@ ARROW_TYPES = {
 
 NAMES = [
     *("Ann Lee", "ann lee", "Ann  Lee", "Ann\N{NO-BREAK SPACE}Lee", "Ánn Lee", "Ann Le", "Anne Lee"),
-    *("A\N{COMBINING ACUTE ACCENT}nn Lee", "Bo", "Bø", "B", "oB", "Bo😀", "Bo😁", "Bo\N{HALFWIDTH WHITE CIRCLE}"),
+    *("A\N{COMBINING ACUTE ACCENT}nn Lee", "Bo", "Bø", "B", "oB"),
+    *("Bo😀", "Bo😁", "Bo\N{HALFWIDTH WHITE CIRCLE}"),
     *("Cy, Jr.", 'Cy "C" Dee', "Cy\nDee", "Cy\n\nDee\n", "Cy\\", "%s", "Әли", "ӘЛИ", "", " ", "-", None),
     *("x" * 127, "x" * 128, "x" * 129, "x" * 64 + "y" + "x" * 63),
 ]
@@ -153,8 +154,8 @@ def _awkward_feed(chance: random.Random) -> list[tuple]:
         changed_at = moment(chance.randrange(2, 13), chance.choice([0, 0, 2, 23]), chance.randrange(2))
         received_at = changed_at + datetime.timedelta(seconds=chance.choice(delays))
         kind = chance.choice([*["upsert"] * 6, "DELETE", "delete"])
-        state = states[(person_id + chance.randrange(2)) % len(states)]
-        updates.append((update_id, person_id, kind, changed_at, received_at, *state[:4], chance.choice(SCORES)))
+        *state, _ = states[(person_id + chance.randrange(2)) % len(states)]
+        updates.append((update_id, person_id, kind, changed_at, received_at, *state, chance.choice(SCORES)))
     updates += chance.choices(updates, k=60)
     chance.shuffle(updates)
     return updates

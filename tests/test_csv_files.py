@@ -6,6 +6,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from callsheet.plans.exports import sql
 from callsheet.plans.exports.archive import export_date, file_id, restore_exports
@@ -29,7 +30,8 @@ def texts():
     chance = random.Random(3)
     headers = (["name", "gender"], ["note", "gender", "other", "name"], ["Name"], ["gender"])
     over_many_lines = 'name,note\nAnn,"' + "a line,\n" * 400 + '"\nBo,short'
-    line_by_line = '\N{BYTE ORDER MARK}name,note\n' + '"Cy ""C"", Jr.",\\\n\n,\n""\n# \nname,note\n a , b ,c\n' * 60
+    single_lines = '"Cy ""C"", Jr.",\\\n\n,\n""\n# \nname,note\n a , b ,c\n'
+    line_by_line = "\N{BYTE ORDER MARK}name,note\n" + single_lines * 60
     texts = [awkward_csv(chance, header, 80) for header in headers]
     return [*texts, over_many_lines, line_by_line, "name", "\nname\nAnn", "name\n\t\nAnn"]
 
@@ -54,6 +56,12 @@ def test_windows_line_ends_compression_and_subfolders(spark, tmp_path, max_whole
     assert (files.file_count, files.filled_lines) == (2, 6)
 
 
+@pytest.mark.parametrize(("text", "records"), [('a\n1\n\n  \n""\n', 3), ('a\n"1\n2"\n3', 2), ("\n1", 1)])
+def test_records_are_counted_whether_or_not_they_are_lines(spark, tmp_path, text, records):
+    (tmp_path / "file.csv").write_text(text)
+    assert CsvFiles(spark, str(tmp_path)).record_count() == records
+
+
 def test_a_file_without_bytes_has_a_header_without_names(spark, tmp_path):
     (tmp_path / "nothing.csv").touch()
     files = open_export(spark, str(tmp_path))
@@ -93,6 +101,14 @@ def test_restored_parts_hold_whole_records(spark, tmp_path, archived, block_line
     assert_matches_sql(read_people(files, export_date(), file_id()), sql.CSV_SCAN, archived)
 
 
+def test_gaps_in_line_numbers_do_not_multiply_the_parts(spark, tmp_path, archived):
+    lines = read_table(spark, archived, "export_lines").withColumn("line_no", F.col("line_no") * 10**9)
+    restore_exports(lines, str(tmp_path / "csv"))
+    files = CsvFiles(spark, str(tmp_path / "csv"))
+    assert files.file_count == 2
+    assert_matches_sql(read_people(files, export_date(), file_id()), sql.CSV_SCAN, archived)
+
+
 @pytest.mark.parametrize("block_lines", [1, 3])
 def test_malformed_records_are_found_across_blocks(spark, archived, block_lines):
     faulty = find_malformed_records(read_table(spark, archived, "export_lines"), block_lines)

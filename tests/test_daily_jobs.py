@@ -21,7 +21,9 @@ RECORD = "Ann,1,Acting,Ann,40\n"
 SETTINGS = ReportSettings(record_floor=2, success_floor=5, created_at=datetime.datetime(2024, 3, 1, 6, 30))
 
 EXPORT = {
-    "a.csv": HEADER + RECORD + "Bob,2,Acting,Bob,39.9999\nCy,3,Acting,Cy,20\n,1,Acting,Hal,50\nIvy,1,,Ivy,50\n",
+    "a.csv": (
+        f"{HEADER}{RECORD}Bob,2,Acting,Bob,39.9999\nCy,3,Acting,Cy,20\n,1,Acting,Hal,50\nIvy,1,,Ivy,50\n"
+    ),
     "b.csv": (
         "popularity,note,original_name,known_for_department,gender,name\n"
         '20,"kept, whole",,Acting,3,Cy\n0.0004,,Dee,007,0,Dee\n0.0004,,Dee,007,0,Dee\nn/a,,Fay,Sound,,Éva\n'
@@ -121,7 +123,10 @@ def test_no_text_is_written_unless_the_totals_agree(tmp_path, published, cleaned
 
 
 def test_own_sql_reports_run_on_the_cleaned_table(tmp_path, published):
-    sql = "WITH stars AS (SELECT * FROM people WHERE popularity_tier = 'A-list') SELECT '{' || name FROM stars;"
+    sql = """
+        WITH stars AS (SELECT * FROM people WHERE popularity_tier = 'A-list')
+        SELECT '{' || name FROM stars;
+    """
     reports = store_reports(published.cleaned, str(tmp_path), {"stars": sql})
     assert_same_rows(reports["stars"].read(), [("{Ann",)])
 

@@ -26,8 +26,7 @@ def roughly(count):
 
 
 def test_distinct_names(spark, tables):
-    found = {department: (rows, names) for department, rows, names in approx_distinct_names(spark, tables).collect()}
-    assert found == {
+    assert {row[0]: row[1:] for row in approx_distinct_names(spark, tables).collect()} == {
         department: (len(rows), roughly(rows.name.nunique()))
         for department, rows in complete_rows(tables).groupby(DEPARTMENT)
     }

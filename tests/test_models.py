@@ -26,7 +26,8 @@ WITH entries AS (
 
 def least_squares_on_all_rows(tables):
     rows = complete_rows(tables)
-    rows = rows.assign(label=rows.gender.map(GENDER_LABELS).fillna(UNKNOWN), is_missing=rows.popularity.isna())
+    labels = rows.gender.map(GENDER_LABELS).fillna(UNKNOWN)
+    rows = rows.assign(label=labels, is_missing=rows.popularity.isna())
     cell, training = [DEPARTMENT, "label"], rows[rows.popularity > 0]
     design = pd.get_dummies(training[cell], dtype=float)
     fitted = design @ np.linalg.lstsq(design, np.log(training.popularity))[0]
@@ -54,10 +55,12 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path):
     assert LinearModel.load(spark, str(tmp_path / "model")) == model
 
 
-def test_forecasts_beat_repeating_the_last_score(spark, large_sample):
-    logs = np.log(next_day_popularity_forecast(spark, large_sample).drop("person_id").toPandas())
+@pytest.mark.parametrize(("tables", "share_of_error"), [("sample", 1.0), ("large_sample", 0.95)])
+def test_forecasts_beat_repeating_the_last_score(spark, request, tables, share_of_error):
+    forecasts = next_day_popularity_forecast(spark, request.getfixturevalue(tables))
+    logs = np.log(forecasts.drop("person_id").toPandas())
     errors = logs.sub(logs.actual_popularity, axis="index").pow(2).mean()
-    assert errors.predicted_popularity < 0.95 * errors.previous_popularity
+    assert errors.predicted_popularity < share_of_error * errors.previous_popularity
 
 
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
@@ -69,18 +72,21 @@ def test_dropout_risks_rank_well_and_are_calibrated(spark, request, tables):
 
 
 def test_everyone_scored_in_the_last_two_lists_gets_a_forecast(spark, awkward):
-    expected = """
+    expected = f"""{LAST_TWO_SNAPSHOTS}
         SELECT person_id, previous.popularity AS before, latest.popularity AS after
         FROM previous JOIN latest USING (person_id) WHERE before > 0 AND after > 0
     """
-    forecasts = next_day_popularity_forecast(spark, awkward).where("predicted_popularity BETWEEN 1e-308 AND 1e308")
-    assert_same_rows(forecasts.drop("predicted_popularity"), rows_of(run_sql(LAST_TWO_SNAPSHOTS + expected, awkward)))
+    forecasts = next_day_popularity_forecast(spark, awkward)
+    usable = forecasts.where("predicted_popularity BETWEEN 1e-308 AND 1e308")
+    assert_same_rows(usable.drop("predicted_popularity"), rows_of(run_sql(expected, awkward)))
 
 
 def test_everyone_in_the_previous_list_gets_a_risk(spark, awkward):
-    expected = "SELECT person_id, latest.age IS NULL FROM previous LEFT JOIN latest USING (person_id)"
-    risks = list_dropout_risk(spark, awkward).where("dropout_probability BETWEEN 0 AND 1")
-    assert_same_rows(risks.drop("dropout_probability"), rows_of(run_sql(LAST_TWO_SNAPSHOTS + expected, awkward)))
+    expected = f"""{LAST_TWO_SNAPSHOTS}
+        SELECT person_id, latest.age IS NULL FROM previous LEFT JOIN latest USING (person_id)
+    """
+    usable = list_dropout_risk(spark, awkward).where("dropout_probability BETWEEN 0 AND 1")
+    assert_same_rows(usable.drop("dropout_probability"), rows_of(run_sql(expected, awkward)))
 
 
 @pytest.mark.parametrize("predict", [next_day_popularity_forecast, list_dropout_risk])
@@ -115,7 +121,8 @@ def test_hidden_departments_are_recovered_from_profiles_and_namesakes(spark, tmp
         people += [person(name, spelling, level + chance.random()) for spelling in spellings]
     people += [person(None, None), person("Unlisted", "007", None, None)]
     tables = write_tables(tmp_path, people=people, departments=[("Acting",), ("Sound",), ("Stunts",)])
-    assert_same_rows(missing_department_model(spark, tables).select("name", "suggested_department"), hidden.items())
+    suggestions = missing_department_model(spark, tables)
+    assert_same_rows(suggestions.select("name", "suggested_department"), hidden.items())
 
 
 def test_department_chances_beat_the_departments_sizes(spark, large_sample):
@@ -131,7 +138,8 @@ def test_every_named_row_without_a_department_gets_a_suggestion(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    "model", [expected_popularity_model, next_day_popularity_forecast, list_dropout_risk, missing_department_model]
+    "model",
+    [expected_popularity_model, next_day_popularity_forecast, list_dropout_risk, missing_department_model],
 )
 def test_no_rows_give_no_predictions(spark, empty, model):
     assert model(spark, empty).collect() == []

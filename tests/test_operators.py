@@ -24,7 +24,9 @@ def skewed_rows():
     """Rows of key, place and amount; one key holds most of them and long runs of null amounts."""
     chance = random.Random(0)
     keys = chance.choices(["hot", "a", "z", None], weights=[20, 1, 1, 6], k=400)
-    return [(key, place, chance.randrange(9) if place < 40 or place > 350 else None) for place, key in enumerate(keys)]
+    return [
+        (key, place, None if 40 <= place <= 350 else chance.randrange(9)) for place, key in enumerate(keys)
+    ]
 
 
 def test_running_totals_carry_across_slices(spark, skewed_rows):

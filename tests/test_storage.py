@@ -12,7 +12,7 @@ from callsheet.sources.parquet import open_table, replace_table
 from callsheet.sources.tables import SCHEMAS, inline_table
 from callsheet.sources.text import replace_text_file
 from callsheet.sources.versioned import VersionedTable
-from callsheet.workspace import CHECKPOINT_SETTING, checkpoint, shared_folder, work_folder
+from callsheet.workspace import CHECKPOINT_SETTING, checkpoint, scratch_folder, shared_folder, work_folder
 from tests.building import DEPARTMENTS, day, person
 from tests.comparing import assert_same_rows
 
@@ -99,6 +99,14 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark, "label").startswith(f"{shared}/label-")
 
 
+def test_a_scratch_folder_goes_and_takes_nothing_else_with_it(spark):
+    kept = replace_table(spark.range(1), work_folder(spark, "label"))
+    with scratch_folder(spark, "label") as folder:
+        replace_table(spark.range(1), folder)
+    assert not Path(folder).exists()
+    assert kept.read().count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

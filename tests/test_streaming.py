@@ -11,6 +11,7 @@ from callsheet.streaming.tiers import TierChanges
 from tests.building import awkward_tables, day, delete, moment, upsert, write_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
+FEED = "person_updates"
 ROUTED_COLUMNS = ("update_id", "person_id", "changed_at", "route", *LABEL_COLUMNS)
 
 
@@ -22,7 +23,7 @@ def forget_last_commit(root):
         (commits / name).unlink(missing_ok=True)
 
 
-def land(job, folder, name, rows, table="person_updates"):
+def land(job, folder, name, rows, table=FEED):
     write_rows(folder / "landing" / f"{name}.parquet", table, rows)
     job.catch_up(str(folder / "landing"))
     return job.read()
@@ -32,11 +33,11 @@ def land(job, folder, name, rows, table="person_updates"):
     ("job_type", "options", "table", "definition", "columns"),
     [
         pytest.param(LiveDepartmentStats, {}, "people", sql.LIVE_DEPARTMENT_STATS, "*", id="stats"),
-        pytest.param(MessageRouter, {}, "person_updates", sql.ROUTED_MESSAGES, ROUTED_COLUMNS, id="routes"),
-        pytest.param(HourlyActivity, {}, "person_updates", sql.HOURLY_ACTIVITY, "*", id="hours"),
-        pytest.param(CurrentPeople, {"rewrite_after": 2}, "person_updates", sql.CURRENT_PEOPLE, "*", id="people"),
-        pytest.param(LiveLeaders, {"shortlist_length": 4}, "person_updates", sql.LIVE_LEADERS, "*", id="leaders"),
-        pytest.param(TierChanges, {}, "person_updates", sql.TIER_CHANGES, "*", id="tiers"),
+        pytest.param(MessageRouter, {}, FEED, sql.ROUTED_MESSAGES, ROUTED_COLUMNS, id="routes"),
+        pytest.param(HourlyActivity, {}, FEED, sql.HOURLY_ACTIVITY, "*", id="hours"),
+        pytest.param(CurrentPeople, {"rewrite_after": 2}, FEED, sql.CURRENT_PEOPLE, "*", id="people"),
+        pytest.param(LiveLeaders, {"shortlist_length": 4}, FEED, sql.LIVE_LEADERS, "*", id="leaders"),
+        pytest.param(TierChanges, {}, FEED, sql.TIER_CHANGES, "*", id="tiers"),
     ],
 )
 def test_shuffled_input_and_a_repeated_batch(spark, tmp_path, job_type, options, table, definition, columns):
@@ -54,8 +55,10 @@ def test_the_board_refills_from_beyond_its_shortlist(spark, tmp_path):
     def leaders_after(name, messages):
         return [row.person_id for row in land(job, tmp_path, name, messages).orderBy("row_number").collect()]
 
-    assert leaders_after("everyone", [upsert(n, n, moment(2), score=float(n)) for n in range(1, 9)]) == [8, 7, 6]
-    assert leaders_after("falls", [delete(10, 8, moment(3)), upsert(11, 7, moment(3), score=0.5)]) == [6, 5, 4]
+    everyone = [upsert(number, number, moment(2), score=float(number)) for number in range(1, 9)]
+    assert leaders_after("everyone", everyone) == [8, 7, 6]
+    falls = [delete(10, 8, moment(3)), upsert(11, 7, moment(3), score=0.5)]
+    assert leaders_after("falls", falls) == [6, 5, 4]
     assert leaders_after("stale", [upsert(12, 8, moment(1), score=99.0)]) == [6, 5, 4]
 
 

@@ -10,8 +10,10 @@ from callsheet.plans.archive.history import backfill_reports, rebuild_reports, r
 from callsheet.plans.archive.master import master_table, merge_snapshots
 from callsheet.plans.archive.snapshots import DAY
 from callsheet.plans.feed import sql as feed_sql
+from callsheet.plans.feed.erasure import purge
 from callsheet.plans.feed.messages import received_on
-from callsheet.plans.feed.upkeep import PeopleTable, RunningDepartmentReport, purge
+from callsheet.plans.feed.people import PeopleTable
+from callsheet.plans.feed.running_report import RunningDepartmentReport
 from callsheet.rules import DEPARTMENT, is_complete
 from callsheet.sources.daily import DailyTable
 from callsheet.sources.departments import with_spellings
