@@ -1,7 +1,8 @@
 """What all streaming jobs share: a landing folder to watch and a checkpoint to resume from."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,20 @@ MAX_FILES_PER_BATCH = 10_000
 # By default Spark ignores a file that is over a week older than the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
-# Lateness has no bound, so no state can expire. RocksDB keeps it on disk rather than on the
-# heap, and uploads only each batch's changes.
-STATE_SETTINGS = {
+# A stream has one state store per shuffle partition, for the life of its checkpoint. Each store
+# commits in every batch, however little it holds.
+STATE_STORES = "spark.sql.shuffle.partitions"
+
+# RocksDB keeps state on disk rather than on the heap, and uploads only each batch's changes.
+ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie below ``root``.
@@ -46,13 +52,17 @@ class StreamJob(ABC):
         """Process the files in ``landing`` and stop, or go on at an interval like "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(landing).option("checkpointLocation", f"{self.root}/checkpoint")
-        with _state_defaults(self.spark):
+        with _temporary_settings(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, landing: str) -> None:
         """Process all files that have landed since the last run, and wait for the end."""
         self.start(landing).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        """The settings in which this stream differs from its session."""
+        return {}
+
     def _watcher(self) -> DataStreamReader:
         return self.spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE
@@ -62,14 +72,30 @@ class StreamJob(ABC):
         return self._watcher().schema(SCHEMAS[table]).parquet(landing)
 
 
+def growing_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that never expires: on disk, unless the session has chosen otherwise.
+
+    A cluster may grow, and keeps its number of stores. One machine needs no more than it has cores.
+    """
+    settings = {key: spark.conf.get(key, value) for key, value in ON_DISK_STATE.items()}
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        settings[STATE_STORES] = str(min(int(spark.conf.get(STATE_STORES)), context.defaultParallelism))
+    return settings
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session just while a stream starts, which is when the stream copies its settings."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

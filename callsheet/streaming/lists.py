@@ -18,7 +18,7 @@ from callsheet.sources.departments import read_by_department, with_folder_names
 from callsheet.sources.files import Folder
 from callsheet.sources.tables import SCHEMAS, read_table
 from callsheet.sources.versioned import VersionedTable
-from callsheet.streaming.job import StreamJob
+from callsheet.streaming.job import STATE_STORES, StreamJob
 from callsheet.streaming.replay import replay_folders, replay_rows
 from callsheet.workspace import work_folder
 
@@ -84,6 +84,10 @@ class LiveDepartmentStats(StreamJob):
     def read(self) -> DataFrame:
         return self._report.read()
 
+    def _settings(self) -> dict[str, str]:
+        """The state is one row per department, however long the list, so a few stores hold it."""
+        return {STATE_STORES: "4"}
+
     def _writer(self, landing: str) -> DataStreamWriter:
         stats = score_stats(self._watch_table(landing, "people").where(is_complete()), DEPARTMENT)
         return stats.writeStream.outputMode("complete").foreachBatch(

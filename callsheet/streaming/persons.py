@@ -12,7 +12,7 @@ from callsheet.plans.feed.messages import is_countable, is_delete, last_updates
 from callsheet.rules import DEPARTMENT, LEADERS_PER_DEPARTMENT, PERSON_COLUMNS, leader_order
 from callsheet.sources.tables import SCHEMAS
 from callsheet.sources.versioned import VersionedTable
-from callsheet.streaming.job import StreamJob
+from callsheet.streaming.job import StreamJob, growing_state_settings
 from callsheet.streaming.replay import replay_feed
 from callsheet.workspace import checkpoint
 
@@ -89,6 +89,9 @@ class LiveLeaders(StreamJob):
         leaders = self._board.read().where(F.col("row_number") <= LEADERS_PER_DEPARTMENT)
         return leaders.select(DEPARTMENT, "row_number", "person_id", "name", "popularity")
 
+    def _settings(self) -> dict[str, str]:
+        return growing_state_settings(self.spark)
+
     def _writer(self, landing: str) -> DataStreamWriter:
         changed = last_updates(self._watch_table(landing, "person_updates"))
         return changed.writeStream.outputMode("update").foreachBatch(self.process)

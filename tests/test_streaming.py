@@ -62,6 +62,16 @@ def test_the_board_refills_from_beyond_its_shortlist(spark, tmp_path):
     assert leaders_after("stale", [upsert(12, 8, moment(1), score=99.0)]) == [6, 5, 4]
 
 
+@pytest.mark.parametrize(("job_type", "table"), [(LiveDepartmentStats, "people"), (LiveLeaders, FEED)])
+def test_a_stream_sizes_its_state_and_leaves_the_session_alone(spark, tmp_path, configure, job_type, table):
+    configure("spark.sql.shuffle.partitions", "1000")
+    before = spark.conf.getAll
+    land(job_type(spark, str(tmp_path / "job")), tmp_path, "rows", awkward_tables(seed=2)[table][:5], table)
+    stores = list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*"))
+    assert 0 < len(stores) <= max(spark.sparkContext.defaultParallelism, 4)
+    assert spark.conf.getAll == before
+
+
 def test_a_late_score_can_cancel_a_recorded_tier_change(spark, tmp_path):
     job = TierChanges(spark, str(tmp_path / "job"))
     on_time = [upsert(1, 7, moment(1), score=5.0), upsert(2, 7, moment(9), score=45.0)]
