@@ -8,48 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callsheet.operators.ranking import top_per_group
-from callsheet.plans.feed.messages import is_countable, is_delete, last_updates
+from callsheet.plans.feed.messages import UPDATE_ORDER, is_countable, is_delete, last_updates
 from callsheet.rules import DEPARTMENT, LEADERS_PER_DEPARTMENT, PERSON_COLUMNS, leader_order
+from callsheet.sources.merged import MERGES_BETWEEN_REWRITES, MergedTable
 from callsheet.sources.tables import SCHEMAS
 from callsheet.sources.versioned import VersionedTable
 from callsheet.streaming.job import StreamJob, growing_state_settings
 from callsheet.streaming.replay import replay_feed
 from callsheet.workspace import checkpoint
 
-BATCHES_BETWEEN_REWRITES = 16
 SHORTLIST_LENGTH = 200
 
 
-class LastUpdates:
-    """A stored table of each person's last message, deletes included.
-
-    Rewriting all persons for every small batch would cost far more than the batch. So a batch's
-    changes are stored beside the table, reading takes each person's last row, and only every so
-    many batches the whole is rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, rewrite_after: int = BATCHES_BETWEEN_REWRITES):
-        self._table = VersionedTable(spark, root, SCHEMAS["person_updates"])
-        self._rewrite_after = rewrite_after
-
-    def merge(self, updates: DataFrame) -> None:
-        """Apply inserts, updates and deletes. Stale and repeated messages change nothing."""
-        if len(self._table.folders()) < self._rewrite_after:
-            self._table.append(last_updates(updates))
-        else:
-            self._table.replace(last_updates(self._table.read().unionByName(updates)))
-
-    def read(self) -> DataFrame:
-        """One message per person."""
-        return last_updates(self._table.read())
+def last_update_table(
+    spark: SparkSession, root: str, rewrite_after: int = MERGES_BETWEEN_REWRITES
+) -> MergedTable:
+    """A stored table of each person's last message, deletes included."""
+    return MergedTable(spark, root, SCHEMAS["person_updates"], ["person_id"], UPDATE_ORDER, rewrite_after)
 
 
 class CurrentPeople(StreamJob):
     """Maintains every person's current state. An older update cannot undo a delete."""
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_after: int = BATCHES_BETWEEN_REWRITES):
+    def __init__(self, spark: SparkSession, root: str, rewrite_after: int = MERGES_BETWEEN_REWRITES):
         super().__init__(spark, root)
-        self._persons = LastUpdates(spark, f"{root}/persons", rewrite_after)
+        self._persons = last_update_table(spark, f"{root}/persons", rewrite_after)
 
     def read(self) -> DataFrame:
         present = self._persons.read().where(~is_delete())
@@ -77,7 +60,7 @@ class LiveLeaders(StreamJob):
     def __init__(self, spark: SparkSession, root: str, shortlist_length: int = SHORTLIST_LENGTH):
         super().__init__(spark, root)
         self._length = max(shortlist_length, LEADERS_PER_DEPARTMENT)
-        self._persons = LastUpdates(spark, f"{root}/persons")
+        self._persons = last_update_table(spark, f"{root}/persons")
         self._board = VersionedTable(
             spark,
             f"{root}/board",

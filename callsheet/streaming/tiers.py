@@ -8,7 +8,7 @@ from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_previous
 from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete, last_updates
 from callsheet.rules import popularity_tier
-from callsheet.sources.versioned import VersionedTable
+from callsheet.sources.merged import MergedTable
 from callsheet.streaming.job import StreamJob
 from callsheet.streaming.log import MessageLog, changed_on, touched_days
 from callsheet.streaming.replay import replay_feed
@@ -21,19 +21,26 @@ class TierChanges(StreamJob):
     """Records each update that takes a person into another tier.
 
     A late update can add or cancel changes after it. So all scores are logged by day of change,
-    and a batch works out again, for each of its persons, the days from their earliest new score
-    on. The tier that they had until then is taken from their earlier changes, not from the log.
+    and a batch reopens, for each of its persons, the days from their earliest new score on. The
+    changes of those days are withdrawn and worked out again. The tier that a person had until
+    then is taken from their earlier changes, not from the log.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._scores = MessageLog(spark, f"{root}/scores", SCORE_SCHEMA)
-        # Also holds each person's first score, with a null from_tier.
-        changes = f"{SCORE_SCHEMA}, from_tier string, to_tier string"
-        self._changes = VersionedTable(spark, f"{root}/changes", changes)
+        # Also holds each person's first score, with a null from_tier. Within a batch, a change
+        # that is found again outranks its own withdrawal.
+        self._changes = MergedTable(
+            spark,
+            f"{root}/changes",
+            f"{SCORE_SCHEMA}, from_tier string, to_tier string, holds boolean, batch_id bigint",
+            keys=["person_id", "update_id"],
+            order=["batch_id", "holds"],
+        )
 
     def read(self) -> DataFrame:
-        changes = self._changes.read().where(F.col("from_tier").isNotNull())
+        changes = self._changes.read().where(F.col("holds") & F.col("from_tier").isNotNull())
         return changes.select("update_id", "person_id", "changed_at", "from_tier", "to_tier", "popularity")
 
     def _writer(self, landing: str) -> DataStreamWriter:
@@ -51,20 +58,27 @@ class TierChanges(StreamJob):
         self._scores.add(batch, batch_id, touched)
         days = [day for day in self._scores.days() if day >= touched[0]]
         persons = lookup_table(batch.groupBy("person_id").agg(F.min(changed_on()).alias("since")))
-        is_reopened = F.col("since").isNotNull() & (changed_on() >= F.col("since"))
+        is_reopened = changed_on() >= F.col("since")
 
-        stored = self._changes.read().join(persons, "person_id", "left").where(~is_reopened)
-        standing = last_updates(stored.dropna(subset="since").select(*SCORE_COLUMNS, "since"))
+        recorded = self._changes.read(persons.select("person_id")).where("holds").join(persons, "person_id")
+        standing = last_updates(recorded.where(~is_reopened).select(*SCORE_COLUMNS, "since"))
         reopened = self._scores.read(days).join(persons, "person_id").where(is_reopened)
-        scores = standing.union(reopened.select(standing.columns))
-        revised = (
-            with_previous(scores, ["person_id"], UPDATE_ORDER, popularity_tier(), "from_tier")
-            .withColumn("to_tier", popularity_tier())
-            .where(is_reopened & ~F.col("to_tier").eqNullSafe(F.col("from_tier")))
-        )
-        self._changes.replace(stored.unionByName(revised).drop("since"))
+        found = _find_changes(standing.union(reopened.select(standing.columns))).where(is_reopened)
+
+        withdrawn = recorded.where(is_reopened).drop("batch_id").withColumn("holds", F.lit(False))
+        revisions = withdrawn.unionByName(found.withColumn("holds", F.lit(True))).drop("since")
+        self._changes.merge(revisions.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the feed, and return every moment at which a person changed tier."""
     return replay_feed(spark, tables, TierChanges)
+
+
+def _find_changes(scores: DataFrame) -> DataFrame:
+    """The scores whose tier is not that of the person's score before."""
+    return (
+        with_previous(scores, ["person_id"], UPDATE_ORDER, popularity_tier(), "from_tier")
+        .withColumn("to_tier", popularity_tier())
+        .where(~F.col("to_tier").eqNullSafe(F.col("from_tier")))
+    )
