@@ -33,7 +33,7 @@ def texts():
     single_lines = '"Cy ""C"", Jr.",\\\n\n,\n""\n# \nname,note\n a , b ,c\n'
     line_by_line = "\N{BYTE ORDER MARK}name,note\n" + single_lines * 60
     texts = [awkward_csv(chance, header, 80) for header in headers]
-    return [*texts, over_many_lines, line_by_line, "name", "\nname\nAnn", "name\n\t\nAnn"]
+    return [*texts, over_many_lines, line_by_line, "name", "\nname\nAnn", "name\n\t\nAnn", 'name\n"A\0nn"']
 
 
 @pytest.mark.parametrize("max_whole_file_bytes", [MAX_WHOLE_FILE_BYTES, 2000, 0])

@@ -7,15 +7,21 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from callsheet.operators.lookup import lookup_table
+from callsheet.operators import lookup
 from callsheet.operators.ordered import with_previous, with_running_totals
-from callsheet.plans.popularity.rankings import top_people_overall
+from callsheet.plans.exports.inspection import malformed_record_quarantine
+from callsheet.plans.exports.loading import csv_scan
+from callsheet.plans.feed.erasure import purge_deleted_people
+from callsheet.plans.identity.names import alias_clusters, near_duplicate_names
+from callsheet.plans.popularity.rankings import full_popularity_ranking, top_people_overall
 from callsheet.plans.reporting.publishing import partitioned_scan
 from callsheet.plans.reporting.summaries import department_stats, top_three_by_department
 from callsheet.rules import DEPARTMENT
 from callsheet.sources.csv_files import CsvFiles
 from callsheet.sources.departments import replace_by_department
 from callsheet.sources.tables import read_cleaned
+from tests.comparing import assert_matches_sql
+from tests.definitions import DEFINITIONS
 
 ROWS = 60_000
 
@@ -62,18 +68,34 @@ def test_a_large_plain_csv_file_is_split_without_a_shuffle(spark, tmp_path, conf
     configure("spark.sql.files.maxPartitionBytes", "1000")
     (tmp_path / "large.csv").write_text("name\n" + '"Lee, Ann"\n' * 1000)
     records = CsvFiles(spark, str(tmp_path), max_whole_file_bytes=1000).read({"name": "name"})
-    assert "hashpartitioning" not in plan_of(records)
+    assert "Exchange" not in plan_of(records)
     assert largest_share(records, F.spark_partition_id()) < 0.2
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, limit, join):
     long_texts = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 10_000))
-    joined = spark.range(100).join(lookup_table(long_texts, limit), "id")
+    joined = spark.range(100).join(lookup.lookup_table(long_texts, limit), "id")
     assert join in plan_of(joined)
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        alias_clusters,
+        csv_scan,
+        full_popularity_ranking,
+        malformed_record_quarantine,
+        near_duplicate_names,
+        purge_deleted_people,
+    ],
+)
+def test_results_are_the_same_when_no_lookup_is_small(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(lookup, "FIELD_OVERHEAD_BYTES", 2**40)
+    assert_matches_sql(query(spark, awkward), DEFINITIONS[query], awkward)
+
+
 def test_ordered_work_spreads_a_dominant_group(skewed):
     totals = with_running_totals(skewed, [DEPARTMENT], ["id"], "id")
     neighbours = with_previous(skewed, [DEPARTMENT], ["id"], F.col("id"), "previous")
