@@ -94,7 +94,11 @@ def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
     namesakes = (others + 1) * F.col("expected") / (F.col("expected") + 1)
     names = keys.select("text", "key", namesakes)
     entry = F.struct(
-        *("id", "name_key", "namesakes", "original_key", "original_namesakes", "gender"),
+        "id",
+        *NAME_FIELDS,
+        "namesakes",
+        "original_namesakes",
+        "gender",
         F.xxhash64(DEPARTMENT).alias(DEPARTMENT),
         F.asinh(F.coalesce("popularity", F.lit(0.0))).alias("level"),
     )

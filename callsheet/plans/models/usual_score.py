@@ -34,25 +34,10 @@ def fit_effects(cells: DataFrame) -> DataFrame:
     A department's effect is its mean once the label effects are taken off. Putting that into
     the normal equations leaves one equation per label, however many departments there are.
     """
-    label, rows, logs = F.col("gender_label"), F.col("training_rows"), F.col("log_sum")
-    department = Window.partitionBy(DEPARTMENT)
-    share = rows / F.sum(rows).over(department)
-    overlaps = (share * F.sum(F.when(label == other, rows).otherwise(0)).over(department) for other in LABELS)
-    excess = logs - share * F.sum(logs).over(department)
-    equations = cells.select(label, excess, *overlaps).toDF("label", "excess", *LABELS).groupBy("label").sum()
-
-    sums = np.zeros((len(LABELS), 1 + len(LABELS)))
-    for name, *values in equations.collect():
-        sums[LABELS.index(name)] = values
-    overlap = sums[:, 1:]
-    np.fill_diagonal(overlap, 0.0)
-    solution = np.linalg.lstsq(np.diag(overlap.sum(axis=1)) - overlap, sums[:, 0], SINGULAR_RATIO)[0]
-
-    by_label = inline_table(
-        cells.sparkSession, zip(LABELS, solution, strict=True), "gender_label string, effect double"
-    )
+    by_label = _solve_label_effects(cells)
+    rows, logs = F.col("training_rows"), F.col("log_sum")
     by_department = (
-        cells.join(by_label, "gender_label")
+        cells.join(F.broadcast(by_label), "gender_label")
         .groupBy(DEPARTMENT)
         .agg((F.sum(logs - rows * F.col("effect")) / F.sum(rows)).alias("effect"))
     )
@@ -75,3 +60,27 @@ def expected_popularity_model(spark: SparkSession, tables: str) -> DataFrame:
     cells = checkpoint(summarise_cells(read_cleaned(spark, tables)))
     model = replace_table(fit_effects(cells), work_folder(spark, "usual-score-model"))
     return with_expected_popularity(cells.drop("log_sum"), model.read())
+
+
+def _solve_label_effects(cells: DataFrame) -> DataFrame:
+    """One ``effect`` for each of the four labels.
+
+    A label's *excess* is by how much its log scores exceed their departments' means. It must equal
+    the label's lead over each other label, weighted by how much the two *overlap* in departments.
+    """
+    label, rows, logs = F.col("gender_label"), F.col("training_rows"), F.col("log_sum")
+    department = Window.partitionBy(DEPARTMENT)
+    share = rows / F.sum(rows).over(department)
+    terms = {"excess": logs - share * F.sum(logs).over(department)}
+    for other in LABELS:
+        terms[other] = share * F.sum(F.when(label == other, rows).otherwise(0)).over(department)
+
+    sums = np.zeros((len(LABELS), len(terms)))
+    for name, *values in cells.withColumns(terms).groupBy(label).sum(*terms).collect():
+        sums[LABELS.index(name)] = values
+    excess, overlap = sums[:, 0], sums[:, 1:]
+    np.fill_diagonal(overlap, 0.0)
+    effects = np.linalg.lstsq(np.diag(overlap.sum(axis=1)) - overlap, excess, SINGULAR_RATIO)[0]
+    return inline_table(
+        cells.sparkSession, zip(LABELS, effects, strict=True), "gender_label string, effect double"
+    )

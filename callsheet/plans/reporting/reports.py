@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.operators.aggregates import merged_measures
+from callsheet.operators.aggregates import MEASURES_SCHEMA, merged_measures
 from callsheet.operators.checks import CheckFailed, check_agree, enforce
 from callsheet.operators.ranking import largest_first, with_position
 from callsheet.plans.reporting.publishing import stored_cleaned
@@ -51,6 +51,12 @@ REPORTS = {
     """,
 }
 
+# The rows of all standard reports in one table; columns that a report lacks are null.
+LISTING_SCHEMA = (
+    f"report string, position int, group_name string, {MEASURES_SCHEMA}, "
+    "row_number int, name string, original_name string, popularity double"
+)
+
 
 def run_report(cleaned: DataFrame, sql: str) -> DataFrame:
     """Run a query in which ``people`` is ``cleaned``.
@@ -97,16 +103,14 @@ def reconciled_summary(department_report: DataFrame, cleaned_count: int | None)
 def sql_report_set(spark: SparkSession, tables: str) -> DataFrame:
     """Store the standard reports, each in its own folder, and list their rows in report order."""
     reports = store_reports(stored_cleaned(spark, tables), work_folder(spark, "reports"))
-    listing = None
+    listing = inline_table(spark, [], LISTING_SCHEMA)
     for name, report in reports.items():
         print(f"Report {name}: {report.path}")
         group = "gender_label" if name == GENDER_REPORT else DEPARTMENT
         rows = report.read().withColumns({"report": F.lit(name), "group_name": F.col(group)})
-        listing = rows if listing is None else listing.unionByName(rows, allowMissingColumns=True)
-    return with_position(listing, [*largest_first("group_name"), "row_number"], ["report"]).select(
-        *("report", "position", "group_name", "person_count", "avg_popularity"),
-        *("popularity_count", "row_number", "name", "original_name", "popularity"),
-    )
+        listing = listing.unionByName(rows, allowMissingColumns=True).select(listing.columns)
+    # Leaders have no head count, so the same order sorts them by department and place.
+    return with_position(listing, [*largest_first("group_name"), "row_number"], within=["report"])
 
 
 def weighted_summary(spark: SparkSession, tables: str) -> DataFrame:

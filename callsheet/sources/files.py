@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -44,16 +45,24 @@ class Folder:
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry to the path ``target``, taking the place of a file that is there."""
-        rename = self._hadoop("Options$Rename")
-        options = self._jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
-        options[0] = rename.OVERWRITE
+        source, destination = self._entry(name), self._new_path(target)
+        if self._system.exists(destination):
+            self._move_over(source, destination)
+        elif not self._system.rename(source, destination):
+            raise OSError(f"Could not move {self.child(name)} to {target}")
+
+    def _move_over(self, source: JavaObject, destination: JavaObject) -> None:
+        """Of Hadoop's two clients only ``FileContext`` can rename over a file."""
+        overwrite = self._hadoop("Options$Rename").OVERWRITE
+        options = self._jvm.java.lang.reflect.Array.newInstance(overwrite.getClass(), 1)
+        options[0] = overwrite
         context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._settings)
-        context.rename(self._entry(name), self._new_path(target), options)
+        context.rename(source, destination, options)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._new_path(self.child(name))
 
-    def _hadoop(self, class_name: str):
+    def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")
 
 

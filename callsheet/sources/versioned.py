@@ -1,5 +1,6 @@
 """A Parquet table that is updated from its own content without ever being half written."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,33 +9,33 @@ from pyspark.sql.types import StructType
 
 from callsheet.sources.files import Folder, OwnFolder
 
-WHOLE = "whole"
-ADDED = "added"
+# A write holds either the whole content or rows that are added to it.
+WHOLE, ADDED = "whole", "added"
+FOLDER_NAME = re.compile(rf"(?P<version>[0-9]{{12}})-(?P<kind>{WHOLE}|{ADDED})-\w+")
+MARKER = "_COMMITTED"
 
 
 class VersionedTable:
     """Every write goes to a new folder, which counts only once its marker file exists.
 
     A write that stops midway therefore leaves the previous content readable. One writer at a
-    time is assumed. Of the folders that this object wrote, those superseded twice are removed;
-    folders of earlier runs are left to the storage's retention rules.
+    time is assumed. Of the folders that this object wrote, those superseded twice are removed.
+    Folders of earlier runs stay; only those in :meth:`folders` are still needed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self.spark = spark
-        self.root = root
         self.schema = schema
-        self._markers = Folder(spark, f"{root}/_committed")
+        self._root = Folder(spark, root)
         self._written: list[OwnFolder] = []
 
     def version(self) -> int | None:
         """The number of the latest committed write; none for a new table."""
-        committed = self._markers.names()
-        return int(committed[-1].split("-")[0]) if committed else None
+        return next((int(write["version"]) for write in self._committed_newest_first()), None)
 
     def folders(self) -> list[str]:
         """The folders of the current content: the last whole write and all additions since."""
-        return [f"{self.root}/{name}" for name in self._committed_since(whole_writes=1)]
+        return [self._root.child(name) for name in self._names_since(whole_writes=1)]
 
     def read(self) -> DataFrame:
         """Read the current content; a new table is empty."""
@@ -55,16 +56,25 @@ class VersionedTable:
         """Yield a new folder to write and verify, and commit it unless an error is raised."""
         current = self.version() or 0
         if version is not None and version <= current:
-            raise ValueError(f"Version {version} does not follow version {current} of {self.root}")
-        folder = OwnFolder(self.spark, self.root, f"{version or current + 1:012d}-{kind}")
+            raise ValueError(f"Version {version} does not follow version {current} of {self._root.path}")
+        folder = OwnFolder(self.spark, self._root.path, f"{version or current + 1:012d}-{kind}")
         yield folder.path
-        self._markers.touch(folder.name)
+        folder.touch(MARKER)
         self._written.append(folder)
-        needed = self._committed_since(whole_writes=2)
+        needed = self._names_since(whole_writes=2)
         while self._written[0].name not in needed:
             self._written.pop(0).remove()
 
-    def _committed_since(self, whole_writes: int) -> list[str]:
-        names = self._markers.names()
-        starts = [place for place, name in enumerate(names) if name.split("-")[1] == WHOLE]
-        return names[starts[-whole_writes] :] if len(starts) >= whole_writes else names
+    def _committed_newest_first(self) -> Iterator[re.Match]:
+        for name in reversed(self._root.names()):
+            if (write := FOLDER_NAME.fullmatch(name)) and self._root.has(f"{name}/{MARKER}"):
+                yield write
+
+    def _names_since(self, whole_writes: int) -> list[str]:
+        names, kinds = [], []
+        for write in self._committed_newest_first():
+            names.append(write.string)
+            kinds.append(write["kind"])
+            if kinds.count(WHOLE) == whole_writes:
+                break
+        return sorted(names)
