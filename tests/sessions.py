@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """A session that keeps its small shuffles in several partitions, as large ones would be."""
+    """A session that, like a cluster, keeps shuffles in several partitions and retries a failed task."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("callsheet-tests")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
