@@ -7,7 +7,7 @@ is entered twice, against how many namesakes so common a name is bound to have.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import combinations
 
@@ -35,6 +35,10 @@ MIN_NAMESAKES = 0.005
 # Until rare names show otherwise, about one entry in this many is taken to have a repeat.
 ENTRIES_PER_REPEAT = 20
 
+# Sets of fields in which entries must agree to be compared. Each comes with the number of namesakes
+# from which such agreement cannot yield a match, so that commoner names need not be tried.
+type Blockings = Mapping[tuple[str, ...], float]
+
 
 def match_people(people: DataFrame, daily: DataFrame) -> tuple[DataFrame, LinearModel]:
     """Group the distinct entries of ``people`` into persons; also returns the learned model.
@@ -109,17 +113,29 @@ def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _block(fields: Sequence[str]) -> Column:
-    """A number shared by the entries that agree in ``fields``; null without any of its names."""
-    entry = F.col("entry")
-    has_name = F.coalesce(*(entry[field] for field in fields if field in NAME_FIELDS)).isNotNull()
-    return F.when(has_name, F.xxhash64(*(F.xxhash64(F.lit(field), entry[field]) for field in fields)))
+def _namesakes(same_name: Column, same_original: Column) -> Column:
+    """The namesakes to expect of the rarer of the names that an entry shares with another."""
+    rarer = F.least(
+        F.when(same_name, F.col("entry.namesakes")), F.when(same_original, F.col("entry.original_namesakes"))
+    )
+    return F.greatest(rarer, F.lit(MIN_NAMESAKES))
 
 
-def _neighbours(described: DataFrame, blocks: Iterable[Column], order: Sequence[str]) -> DataFrame:
-    """Compare each ``entry`` with the ``other`` just before it in each of its blocks."""
-    entry, other = F.col("entry"), F.col("other")
-    members = described.withColumn("block", F.explode(F.array(*blocks))).dropna(subset="block")
+def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]) -> DataFrame:
+    """Compare each ``entry`` with the ``other`` just before it among those equal in a blocking."""
+    entry, other, blocking = F.col("entry"), F.col("other"), F.col("blocking")
+    options = (
+        F.struct(*(F.lit(field in fields).alias(field) for field in FIELDS), F.lit(limit).alias("limit"))
+        for fields, limit in blockings.items()
+    )
+    compared = {field: F.when(blocking[field], entry[field]) for field in FIELDS}
+    block = F.xxhash64(blocking, *map(F.xxhash64, compared.values()))
+    members = (
+        described.withColumn("blocking", F.explode(F.array(*options)))
+        .where(F.coalesce(*(compared[field] for field in NAME_FIELDS)).isNotNull())
+        .where(_namesakes(*(blocking[field] for field in NAME_FIELDS)) < blocking["limit"])
+        .select(*described.columns, block.alias("block"))
+    )
     pairs = with_previous(members, ["block"], order, entry, "other").dropna(subset="other")
     return pairs.select("entry", "other").distinct().withColumns(_evidence(entry, other))
 
@@ -141,8 +157,8 @@ def _learn_evidence(archived: DataFrame) -> LinearModel:
     In order of ids, neighbours are a person's own two entries or two arbitrary namesakes. How
     often each kind occurs says nothing about the list, so those odds are taken out again.
     """
-    blocks = (_block([field]) for field in NAME_FIELDS)
-    pairs = _neighbours(archived.select("entry", "entry_id"), blocks, ["entry.id", "entry_id"])
+    by_any_name = {(field,): math.inf for field in NAME_FIELDS}
+    pairs = _neighbours(archived.select("entry", "entry_id"), by_any_name, ["entry.id", "entry_id"])
     pairs = checkpoint(pairs.withColumn("same", F.col("entry.id") == F.col("other.id")))
     model = fit_logistic(pairs, [*FIELDS, "telling_original", "closeness"], "same", non_negative=True)
     same, different = pairs.agg(F.count_if("same"), F.count_if(~F.col("same"))).first()
@@ -158,32 +174,25 @@ def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float) ->
     can yield a match therefore loses nothing, and stays linear even for the commonest name.
     """
 
-    def prior(same_name: Column, same_original: Column) -> Column:
-        """The log odds before any evidence, going by the rarer of the names that a pair shares."""
-        namesakes = F.least(
-            F.when(same_name, F.col("entry.namesakes")),
-            F.when(same_original, F.col("entry.original_namesakes")),
-        )
-        return F.log(repeat_rate / F.greatest(namesakes, F.lit(MIN_NAMESAKES)))
-
-    def can_match(fields: Sequence[str]) -> Column:
-        shared = [field in fields for field in NAME_FIELDS]
-        features = [*fields, "telling_original"] if all(shared) else fields
+    def namesakes_outweighed(fields: Sequence[str]) -> float:
+        """Against this many namesakes, agreeing in ``fields`` and in score gives even odds."""
+        features = [*fields, "telling_original"] if set(NAME_FIELDS) <= set(fields) else fields
         best_evidence = model.intercept + sum(model.weights.get(name, 0.0) for name in features)
-        return prior(*map(F.lit, shared)) + best_evidence > 0
+        return repeat_rate * math.exp(best_evidence)
 
-    blocks = [
-        F.when(can_match(fields), _block(fields))
+    blockings = {
+        fields: namesakes_outweighed(fields)
         for count in range(1, len(FIELDS) + 1)
         for fields in combinations(FIELDS, count)
         if fields[0] in NAME_FIELDS
-    ]
+    }
+    prior = F.log(repeat_rate / _namesakes(*map(F.col, NAME_FIELDS)))
     return (
-        _neighbours(entries.select("entry"), blocks, ["entry.level", "entry.id"])
+        _neighbours(entries.select("entry"), blockings, ["entry.level", "entry.id"])
         .select(
             F.col("entry.id").alias("a"),
             F.col("other.id").alias("b"),
-            probability(prior(*map(F.col, NAME_FIELDS)) + model.score()).alias("probability"),
+            probability(prior + model.score()).alias("probability"),
         )
         .where(F.col("probability") > 0.5)
     )
