@@ -107,6 +107,14 @@ def test_a_scratch_folder_goes_and_takes_nothing_else_with_it(spark):
     assert kept.read().count() == 1
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = Mock(conf={}, sparkContext=Mock(master="local[2]", getCheckpointDir=lambda: None))
+    folder = shared_folder(local)
+    assert Path(folder).parent == tmp_path
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
