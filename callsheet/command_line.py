@@ -112,5 +112,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(find_queries().items()):
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in find_queries().items()}
+    sys.stdout.write("".join(f"{name:32}{purpose}\n" for name, purpose in sorted(purposes.items())))
