@@ -25,12 +25,13 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     waiting_time = F.aggregate(
         F.sequence(F.lit(1), "_copy"),
         F.lit(0.0),
-        lambda time, copy: time + _exponential(F.xxhash64("_identity", copy)) / (F.col("_copies") - copy + 1),
+        lambda time, copy: time + exponential(F.xxhash64("_identity", copy)) / (F.col("_copies") - copy + 1),
     )
     timed = contenders.withColumn("_time", waiting_time)
     return top_per_group(timed, keys, ["_time", *rows.columns], size, "_drawn").select(rows.columns)
 
 
-def _exponential(bits: Column) -> Column:
+def exponential(bits: Column) -> Column:
+    """Turn a 64-bit hash into a draw from the exponential distribution with mean 1."""
     uniform = (F.shiftrightunsigned(bits, 64 - MANTISSA_BITS) + 1) / float(2**MANTISSA_BITS)
     return -F.log(uniform)

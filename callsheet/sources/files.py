@@ -21,6 +21,10 @@ class Folder:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Tell whether the entry exists."""
         return self._system.exists(self._entry(name))
