@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.llm.bpe import encode_documents
-from callsheet.llm.inputs import read_documents, vocabulary_file
+from callsheet.llm.embedding_dedup import embedding_classes
+from callsheet.llm.inputs import read_documents, read_embeddings, vocabulary_file
+from callsheet.llm.jaccard_join import jaccard_classes
 from callsheet.llm.language import identify_languages, train_language_model
 from callsheet.llm.mixing import Recipe, measure_documents, plan_mix
+from callsheet.llm.passage_dedup import remove_repeated_passages
 from callsheet.llm.quality import judge_quality, language_references
+from callsheet.llm.suffix_dedup import remove_repeated_bytes
 from callsheet.llm.token_counts import count_tokens
 from callsheet.llm.token_files import read_token_files, write_token_files
+from callsheet.llm.words import words_of
 from callsheet.workspace import checkpoint, work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -18,12 +23,30 @@ TOKEN_LIMIT = 512
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
+def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses to repeated strings of 400 bytes, and a digest of what it keeps."""
+    return remove_repeated_bytes(read_documents(spark, tables).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's bytes and tokens, whether it is over 512 tokens, and how much of it fits."""
     texts = read_documents(spark, tables).select("doc_id", "text")
     return count_tokens(texts, vocabulary_file(TOKENIZER), TOKEN_LIMIT).drop("text")
 
 
+def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses to repeated passages of 35 words, and a digest of the words it keeps."""
+    cut = remove_repeated_passages(read_documents(spark, tables).select("doc_id", "text"))
+    digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     measured = measure_documents(read_documents(spark, tables)).select("doc_id", "source", "size", "quality")
@@ -32,6 +55,16 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(read_documents(spark, tables))
+
+
+def embedding_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.9, and whether it is the one to keep."""
+    return embedding_classes(read_embeddings(spark, tables))
+
+
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
     return encode_with_digests(read_documents(spark, tables)).drop("ids")

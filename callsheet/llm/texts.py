@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from callsheet.llm.arrays import offsets_of, ranges, run_offsets
+from callsheet.llm.arrays import merge_ranges, offsets_of, ranges, run_offsets
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -50,6 +50,17 @@ class Texts:
         """The bytes of these ranges as texts of their own."""
         return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
 
+    def maximal_ranges(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Unite byte ranges that overlap or touch within one text, and return them in order."""
+        starts, ends = merge_ranges(starts, ends)
+        runs = run_offsets(self.owner(starts), starts - offsets_of(ends - starts)[:-1])
+        return starts[runs[:-1]], ends[runs[1:] - 1]
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> Self:
+        """The texts less these ordered ranges, which neither overlap nor cross texts."""
+        removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Texts(np.delete(self.data, ranges(starts, ends - starts)), self.offsets - removed_before)
+
     def to_arrow(self) -> pa.LargeBinaryArray:
         """The texts as a binary column that shares their memory."""
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
