@@ -37,6 +37,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A work folder for a model or table that is meant to be used later, so its path is printed."""
+    folder = work_folder(spark, label)
+    print(f"Storing {label} in {folder}")
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A work folder for data that no result refers to; it is removed when the block ends."""

@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's, or with rows worked out in plain Python."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -50,6 +51,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, tables: str) -> None:
     assert_same_rows(actual, rows_of(expected))
 
 
+def stored_path(printed: str, label: str) -> str:
+    """The folder in which a query said that it stored ``label``."""
+    return re.search(f"^Storing {label} in (.+)$", printed, re.MULTILINE)[1]
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

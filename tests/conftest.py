@@ -25,15 +25,23 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    """The folder that holds the sample tables in their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """The folder of tables with a list of about 10,000 people."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """The folder of tables with a list of about 100,000 people."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
