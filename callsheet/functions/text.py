@@ -1,6 +1,7 @@
 """Fold away differences in spelling that do not change what a text means."""
 
 import string
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,13 +22,14 @@ def fold_label(text: Column) -> Column:
 def fold_name(name: Column) -> Column:
     """Drop accents, case and stray white space, in any script.
 
-    Spark has no Unicode decomposition, so that step runs in Arrow batches. Apply this to
-    distinct names rather than to rows.
+    Spark has no Unicode decomposition, and the JVM does not know the newer marks, so those steps run
+    in Arrow batches. Apply this to distinct names rather than to rows.
     """
 
     @F.pandas_udf("string")
-    def decompose_and_lower(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD").str.lower()
+    def unaccent_and_lower(names: pd.Series) -> pd.Series:
+        decomposed = names.str.normalize("NFD")
+        marks = (ord(found) for found in set(decomposed.str.cat()) if unicodedata.category(found) == "Mn")
+        return decomposed.str.translate(dict.fromkeys(marks)).str.lower()
 
-    unaccented = F.regexp_replace(decompose_and_lower(name), r"\p{Mn}+", "")
-    return F.trim(F.regexp_replace(unaccented, r"\p{IsWhite_Space}+", " "))
+    return F.trim(F.regexp_replace(unaccent_and_lower(name), r"\p{IsWhite_Space}+", " "))

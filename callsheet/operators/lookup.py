@@ -8,7 +8,7 @@ from callsheet.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # For a table with a row per file or block. Each such row saves shuffling a whole task's input.
-MAX_INDEX_BYTES = 512 * 2**20
+MAX_INDEX_BYTES = 128 * 2**20
 FIELD_OVERHEAD_BYTES = 16
 
 

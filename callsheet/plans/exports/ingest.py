@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.operators.aggregates import count_by
+from callsheet.functions.text import is_blank
 from callsheet.operators.checks import CheckFailed, check_agree, check_columns, check_exceeds, enforce
-from callsheet.plans.exports.archive import export_date, restored_files, run_for_each_export
+from callsheet.plans.exports.archive import FILE, cut_archived_lines, run_for_each_export
 from callsheet.plans.exports.loading import extra_columns, open_export, read_people
 from callsheet.rules import DEPARTMENT, EXPORT_RECORD_FLOOR, clean
-from callsheet.sources.csv_files import CsvFiles
+from callsheet.sources.csv_lines import with_quoting
 from callsheet.sources.parquet import StoredTable, replace_table
 from callsheet.sources.tables import inline_table, read_table
 
@@ -57,25 +57,31 @@ def guarded_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return run_for_each_export(spark, tables, _outcome, f"status string, {COUNTS}, cleaned_rows bigint")
 
 
+def count_archived_exports(lines: DataFrame, block_lines: int | None = None) -> DataFrame:
+    """Each export's records and filled lines. No file is restored, and no text is shuffled."""
+    headers, body = cut_archived_lines(lines, block_lines)
+    text = F.col("line_text")
+    marked = with_quoting(body.withColumns({"is_empty": text == "", "is_blank": is_blank(text)}), FILE)
+    counts = marked.groupBy("export_date").agg(
+        F.count_if(~F.col("starts_in_quotes") & ~F.col("is_empty")).alias("validated_rows"),
+        F.count_if(~F.col("is_blank")).alias("loaded_rows"),
+    )
+    return headers.select("export_date").distinct().join(counts, "export_date", "left").fillna(0)
+
+
 def min_rows_check(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every due export whether it has enough records to be loaded."""
-    counts = _validated_rows(restored_files(spark, tables))
+    counts = count_archived_exports(read_table(spark, tables, "export_lines")).drop("loaded_rows")
     due = read_table(spark, tables, "export_schedule").join(counts, "export_date", "left")
     return check_exceeds(due.fillna(0), "validated_rows", EXPORT_RECORD_FLOOR)
 
 
 def load_count_check(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every delivered export whether its record count and its line count agree."""
-    files = restored_files(spark, tables)
-    lines = files.headers.groupBy(export_date()).agg(F.sum("filled_lines").alias("loaded_rows"))
-    counts = _validated_rows(files).join(lines, "export_date", "right").fillna(0)
+    counts = count_archived_exports(read_table(spark, tables, "export_lines"))
     return check_agree(counts, "validated_rows", "loaded_rows")
 
 
-def _validated_rows(files: CsvFiles) -> DataFrame:
-    return count_by(files.records(export_date()), "export_date", name="validated_rows")
-
-
 def _outcome(spark: SparkSession, csv_folder: str, output_root: str) -> tuple:
     try:
         done = run_guarded_ingest(spark, csv_folder, output_root)

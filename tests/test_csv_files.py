@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callsheet.plans.exports import sql
 from callsheet.plans.exports.archive import export_date, file_id, restore_exports
+from callsheet.plans.exports.ingest import count_archived_exports
 from callsheet.plans.exports.inspection import find_malformed_records
 from callsheet.plans.exports.loading import extra_columns, open_export, read_people
 from callsheet.sources.csv_files import MAX_WHOLE_FILE_BYTES, CsvFiles
@@ -45,6 +46,40 @@ def test_files_read_the_same_whole_or_cut(spark, tmp_path, configure, texts, max
     assert_same_rows(files.read(COLUMNS), [row for text in texts for row in parsed_by_python(text)])
 
 
+def loosely_written(chance, length):
+    """Quotes, commas and line ends in any order, ended in a way that closes any open quote."""
+    marks = chance.choices(['"', '""', ",", "\n", "\r", "\r\n", "a", "b c"], k=length)
+    return "name,gender,note\n" + "".join(marks) + 'end"\n'
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [MAX_WHOLE_FILE_BYTES, 2000, 0])
+def test_stray_quotes_mixed_line_ends_and_surplus_fields(spark, tmp_path, configure, max_whole_file_bytes):
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    chance = random.Random(4)
+    texts = [
+        "name,gender\n" + "Ann,1\n" * 10 + "Tom 6'5\" Lee,2\n" + "Bo,2\n" * 500,
+        "name,gender\r\n" + "Ann,1\n" * 8 + "Bo,2\r\nCy,3\rDi,1",
+        "name,gender\n" + "Ann,2\r\n" * 5,
+        "name,gender\nAnn,1" + ",x" * 21_000 + '\n"Bo",2' + "," * 21_000,
+        'name,note\r\n"Ann"s,"two\r\nlines\rand\n"\r\n',
+        *(loosely_written(chance, length) for length in (300, 300, 5000)),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    files = CsvFiles(spark, str(tmp_path), max_whole_file_bytes=max_whole_file_bytes)
+    expected = [row for text in texts for row in parsed_by_python(text)]
+    assert_same_rows(files.read(COLUMNS), expected)
+    assert files.record_count() == len(expected)
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [MAX_WHOLE_FILE_BYTES, 0])
+@pytest.mark.parametrize("text", ['name\nAnn\n"Bo\nCy\n', '"na\nme"\nAnn\n'])
+def test_a_quote_that_stays_open_is_refused_at_every_size(spark, tmp_path, text, max_whole_file_bytes):
+    (tmp_path / "cut.csv").write_text(text)
+    with pytest.raises(Exception, match=r"not closed in .*cut\.csv"):
+        CsvFiles(spark, str(tmp_path), max_whole_file_bytes=max_whole_file_bytes).record_count()
+
+
 @pytest.mark.parametrize("max_whole_file_bytes", [MAX_WHOLE_FILE_BYTES, 0])
 def test_windows_line_ends_compression_and_subfolders(spark, tmp_path, max_whole_file_bytes):
     text = 'gender,name\r\n1,Ann\r\n\r\n2,"Bo, Jr."\r\n#3,#Cy\r\n'
@@ -113,3 +148,8 @@ def test_gaps_in_line_numbers_do_not_multiply_the_parts(spark, tmp_path, archive
 def test_malformed_records_are_found_across_blocks(spark, archived, block_lines):
     faulty = find_malformed_records(read_table(spark, archived, "export_lines"), block_lines)
     assert_matches_sql(faulty, sql.MALFORMED_RECORD_QUARANTINE, archived)
+
+
+def test_archived_records_are_counted_across_blocks(spark, archived):
+    counts = count_archived_exports(read_table(spark, archived, "export_lines"), block_lines=3)
+    assert_matches_sql(counts, f"SELECT * EXCLUDE passed FROM ({sql.LOAD_COUNT_CHECK})", archived)

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from callsheet.functions.csv import field_value, header_names, raw_fields, toggles_quoting
+from callsheet.functions.csv import ends_in_quotes, field_value, header_names, raw_fields
 from callsheet.functions.labels import decode, tier_of
 from callsheet.functions.numbers import fixed_decimal, parse_integer, parse_number, plain_decimal
 from callsheet.functions.text import fold_label, fold_name
@@ -78,9 +78,11 @@ def test_header_names_lose_only_the_byte_order_mark_and_quotes(spark):
     assert_maps(spark, header_names, "string", names)
 
 
-def test_an_odd_number_of_quotes_toggles_quoting(spark):
-    toggles = {"": False, '"a","b"': False, 'a,"b': True, '""': False, 'é""",1': True}
-    assert_maps(spark, toggles_quoting, "string", toggles)
+def test_only_a_quote_that_starts_a_field_opens_it(spark):
+    opens = {"": False, '"a","b"': False, 'a,"b': True, '""': False, '"""': True, 'é""",1': False}
+    assert_maps(spark, ends_in_quotes, "string", opens)
+    stays_open = {"": True, 'a""b': True, 'é""",1': False, 'a","b': True, '",6\'5"': False}
+    assert_maps(spark, lambda line: ends_in_quotes(line, starts_in_quotes=True), "string", stays_open)
 
 
 def test_labels_fold_only_plain_spaces_and_plain_letters(spark):
@@ -91,3 +93,4 @@ def test_labels_fold_only_plain_spaces_and_plain_letters(spark):
 def test_names_fold_accents_case_and_all_white_space(spark):
     folded = {" ÁNN\N{NO-BREAK SPACE}\t Lee\n": "ann lee", "BØ": "bø", "ΟΔΌΣ Σ": "οδος σ", "İ": "i"}
     assert_maps(spark, fold_name, "string", folded | {"\N{COMBINING ACUTE ACCENT}": "", None: None})
+    assert_maps(spark, fold_name, "string", {"A\u1ac1nn\u0898": "ann"})
