@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler. A missing input or a failed check exits with 1."""
 
 import argparse
+import datetime
 import inspect
 import json
 import sys
@@ -10,7 +11,9 @@ from pathlib import Path
 from callsheet.catalog import find_queries
 from callsheet.operators.checks import CheckFailed
 from callsheet.plans.exports.ingest import run_guarded_ingest
+from callsheet.plans.exports.preflight import run_preflight
 from callsheet.plans.reporting.job import ReportSettings, run_daily_report
+from callsheet.plans.reporting.run_history import DailyRuns
 from callsheet.rules import EXPORT_RECORD_FLOOR, REPORT_ROW_FLOOR
 from callsheet.session import get_session
 from callsheet.sources.parquet import replace_table
@@ -49,16 +52,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callsheet", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    export = argparse.ArgumentParser(add_help=False)
-    export.add_argument("csv_path", help="a CSV file or a folder of them")
-    export.add_argument("output_root", help="the folder below which the outputs are replaced")
-    export.add_argument(
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("csv_path", help="a CSV file or a folder of them")
+    files.add_argument(
         "--record-floor", type=int, default=EXPORT_RECORD_FLOOR, help="refuse an export with no more records"
     )
+    export = argparse.ArgumentParser(add_help=False, parents=[files])
+    export.add_argument("output_root", help="the folder below which the outputs are replaced")
+
+    check = commands.add_parser("check", parents=[files], help="profile and check an export, writing nothing")
+    check.set_defaults(run=_check)
 
     report = commands.add_parser("report", parents=[export], help="check, clean and report on an export")
     report.add_argument("--success-floor", type=int, default=REPORT_ROW_FLOOR, help="warn with no more rows")
-    report.add_argument("--run-id", help="a rerun with the same id keeps the outputs that were finished")
+    report.add_argument("--run-id", help="a rerun with the same id and files keeps the finished outputs")
+    report.add_argument("--date", type=datetime.date.fromisoformat, help="record the run in the history")
     report.add_argument("--wording", type=Path, help="a JSON file of phrases that replace the English ones")
     report.set_defaults(run=_report)
 
@@ -82,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(options: argparse.Namespace) -> None:
+    run_preflight(get_session(), options.csv_path, options.record_floor).enforce()
+
+
 def _report(options: argparse.Namespace) -> None:
     phrases = json.loads(options.wording.read_text(encoding="utf-8")) if options.wording else {}
     settings = ReportSettings(
@@ -90,7 +102,12 @@ def _report(options: argparse.Namespace) -> None:
         run_id=options.run_id,
         wording=Wording(**phrases),
     )
-    run_daily_report(get_session(), options.csv_path, options.output_root, settings)
+    if options.date is None:
+        run_daily_report(get_session(), options.csv_path, options.output_root, settings)
+        return
+    status = DailyRuns(get_session(), options.output_root, settings).run(options.date, options.csv_path)
+    if status != "ok":
+        raise CheckFailed(status, {"csv_path": options.csv_path})
 
 
 def _ingest(options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ Rows equal in keys and order cannot be told apart by a sort: aggregate them firs
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -54,20 +54,28 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the group's earlier rows."""
+    return with_previous_values(rows, keys, order, {name: value})
+
+
+def with_previous_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Like :func:`with_previous` for several named values, each on its own, in one sort."""
     sliced = _slice(rows, keys, order)
     group = F.struct(*keys)
-    offer = F.struct(group.alias("group"), value.alias("value"))
-    last_offer = F.max_by(offer, F.when(value.isNotNull(), F.struct(*keys, *order)))
-    carried = F.last("_last", ignorenulls=True).over(_before(Window.orderBy(SLICE)))
-    carries = sliced.groupBy(SLICE).agg(last_offer.alias("_last")).select(SLICE, carried.alias("_carried"))
-
     inside = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    from_earlier_slice = F.when(F.col("_carried.group") == group, F.col("_carried.value"))
-    return (
-        sliced.withColumn(name, F.last(value, ignorenulls=True).over(_before(inside)))
-        .join(F.broadcast(carries), SLICE)
-        .select(*rows.columns, F.coalesce(name, from_earlier_slice).alias(name))
-    )
+    last_offers, carried, local, previous = [], [], [], []
+    for name, value in values.items():
+        carry, own = f"_carried_{name}", f"_local_{name}"
+        offer = F.struct(group.alias("group"), value.alias("value"))
+        last_offers.append(F.max_by(offer, F.when(value.isNotNull(), F.struct(*keys, *order))).alias(carry))
+        carried.append(F.last(carry, ignorenulls=True).over(_before(Window.orderBy(SLICE))).alias(carry))
+        local.append(F.last(value, ignorenulls=True).over(_before(inside)).alias(own))
+        from_earlier_slice = F.when(F.col(carry)["group"] == group, F.col(carry)["value"])
+        previous.append(F.coalesce(own, from_earlier_slice).alias(name))
+
+    carries = sliced.groupBy(SLICE).agg(*last_offers).select(SLICE, *carried)
+    return sliced.select("*", *local).join(F.broadcast(carries), SLICE).select(*rows.columns, *previous)
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -157,3 +157,25 @@ SELECT person_id, {PERSON}, min(snapshot_date) OVER person AS first_seen,
 FROM people_daily WINDOW person AS (PARTITION BY person_id)
 QUALIFY row_number() OVER (person ORDER BY snapshot_date DESC, entry_id DESC) = 1
 """
+
+FILLED_ARCHIVE = f"""
+WITH known AS (
+    SELECT *, nullif(known_for_department, '') AS department,
+           last_value(name IGNORE NULLS) OVER past AS last_name,
+           last_value(gender IGNORE NULLS) OVER past AS last_gender,
+           last_value(department IGNORE NULLS) OVER past AS last_department,
+           last_value(original_name IGNORE NULLS) OVER past AS last_original,
+           last_value(popularity IGNORE NULLS) OVER past AS last_score
+    FROM people_daily WINDOW past AS (PARTITION BY person_id ORDER BY snapshot_date, entry_id)
+)
+SELECT entry_id, snapshot_date, person_id, last_name AS name, last_gender AS gender,
+       coalesce(last_department, known_for_department) AS known_for_department,
+       last_original AS original_name, last_score AS popularity,
+       concat_ws(',', if(name IS DISTINCT FROM last_name, 'name', NULL),
+                 if(gender IS DISTINCT FROM last_gender, 'gender', NULL),
+                 if(department IS DISTINCT FROM last_department, 'known_for_department', NULL),
+                 if(original_name IS DISTINCT FROM last_original, 'original_name', NULL),
+                 if(popularity IS DISTINCT FROM last_score, 'popularity', NULL)) AS filled_columns,
+       ({IS_COMPLETE}) IS NOT TRUE AND last_name IS NOT NULL AND last_department IS NOT NULL AS rescued
+FROM known
+"""

@@ -1,5 +1,7 @@
 """The results about CSV exports, defined in DuckDB SQL."""
 
+import pyspark
+
 from callsheet.plans.sql import IS_COMPLETE, LABELS, PERSON
 
 _REQUIRED = "['gender', 'known_for_department', 'name', 'original_name', 'popularity']"
@@ -54,6 +56,17 @@ numbered AS (
                FROM raw WHERE {IS_COMPLETE} GROUP BY ALL) USING (export_date)
 )"""
 
+# Follows CSV_TABLES: each export's header names by first appearance.
+LAYOUTS = """
+layouts AS (
+    SELECT export_date, string_agg(name, ', ' ORDER BY first) AS column_names
+    FROM (SELECT export_date, name, min([file_id, place]) AS first
+          FROM (SELECT export_date, file_id, unnest(names) AS name, generate_subscripts(names, 1) AS place
+                FROM headers)
+          GROUP BY ALL)
+    GROUP BY ALL
+)"""
+
 CSV_SCAN = f"WITH {CSV_TABLES} SELECT export_date, file_id, {PERSON} FROM raw"
 
 CLEAN_AND_ENRICH = f"""
@@ -75,6 +88,39 @@ FROM offered LEFT JOIN (FROM raw WHERE len(missing) = 0 AND {IS_COMPLETE}) USING
 GROUP BY export_date, column_name, file_count
 """
 
+TYPED_EXTRA_COLUMNS = rf"""
+WITH {CSV_TABLES}, cells AS (
+    SELECT export_date, name, known_for_department, unnest(names) AS column_name, unnest(fields) AS text
+    FROM raw WHERE len(missing) = 0
+), typed AS (
+    SELECT *, text ~ '^-?[0-9]+$' AS is_integer,
+           CASE WHEN bool_and(is_integer AND try_cast(text AS INTEGER) IS NOT NULL) OVER same THEN 'int'
+                WHEN bool_and(is_integer AND try_cast(text AS BIGINT) IS NOT NULL) OVER same THEN 'bigint'
+                WHEN bool_and(text ~ '^-?[0-9]+(\.[0-9]+)?$') OVER same THEN 'double'
+                ELSE 'string' END AS stored_type
+    FROM cells WHERE text IS NOT NULL AND NOT list_contains({_REQUIRED}, column_name)
+    WINDOW same AS (PARTITION BY export_date, column_name)
+)
+SELECT export_date, name, column_name, stored_type,
+       if(stored_type IN ('int', 'bigint'), try_cast(text AS BIGINT), NULL) AS integer_value,
+       if(stored_type = 'double', try_cast(text AS DOUBLE), NULL) AS double_value,
+       if(stored_type = 'string', text, NULL) AS text_value
+FROM typed WHERE {IS_COMPLETE}
+"""
+
+EXPORT_PREFLIGHT = f"""
+WITH {CSV_TABLES}, {LAYOUTS}
+SELECT export_date, coalesce(files, 0) AS file_count, coalesce(raw_rows, 0) AS row_count,
+       coalesce(column_names, '') AS column_names,
+       coalesce(array_to_string(list_sort(list_distinct(lacking)), ', '), '') AS missing_columns,
+       if(file_count = 0, 'missing_file',
+          concat_ws(', ', if(missing_columns <> '', 'missing_columns', NULL),
+                    if(row_count <= 9000, 'too_few_rows', NULL))) AS failed_checks,
+       failed_checks = '' AS passed, '{pyspark.__version__}' AS engine_version
+FROM export_schedule FULL JOIN exports USING (export_date) LEFT JOIN layouts USING (export_date)
+LEFT JOIN (SELECT export_date, count(*) AS files FROM headers GROUP BY ALL) USING (export_date)
+"""
+
 GUARDED_INGEST = f"""
 WITH {CSV_TABLES}
 SELECT export_date,

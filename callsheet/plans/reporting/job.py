@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from callsheet.operators.checks import CheckFailed, check_agree, check_columns, check_exceeds, enforce
+from callsheet.operators.checks import CheckFailed, check_agree, enforce
 from callsheet.plans.exports.archive import run_for_each_export
 from callsheet.plans.exports.loading import extra_columns, open_export, read_people
+from callsheet.plans.exports.preflight import ExportProfile, profile_export
 from callsheet.plans.reporting.reports import (
     DEPARTMENT_REPORT,
     GENDER_REPORT,
@@ -20,9 +21,9 @@ from callsheet.plans.reporting.reports import (
     REPORTS,
     store_report,
 )
-from callsheet.plans.reporting.text import REPORT_FILE, TextReport, write_text_report
+from callsheet.plans.reporting.text import REPORT_FILE, TextReport, withdraw_text_report, write_text_report
 from callsheet.plans.reporting.verdict import with_verdict
-from callsheet.rules import EXPORT_RECORD_FLOOR, PERSON_COLUMNS, REPORT_ROW_FLOOR, clean
+from callsheet.rules import EXPORT_RECORD_FLOOR, REPORT_ROW_FLOOR, clean
 from callsheet.session import run_together
 from callsheet.sources.departments import open_by_department, replace_by_department
 from callsheet.sources.files import Folder
@@ -41,8 +42,8 @@ class ReportSettings:
         record_floor: an export needs more records than this to be loaded.
         success_floor: a report needs more rows than this to count as a success.
         created_at: the time shown in the text; by default the local time of the run.
-        run_id: names the input, for example by its date. Started again with the same id, a run
-            keeps the outputs it had finished. Without an id, everything is rewritten.
+        run_id: names the run, for example by its date. Started again with the same id on the same
+            files, a run keeps the outputs it had finished. Otherwise everything is rewritten.
     """
 
     record_floor: int = EXPORT_RECORD_FLOOR
@@ -67,19 +68,31 @@ class PublishedReport:
 class ReportRun:
     """Publishes a list below one output root, in stages that a restart need not repeat.
 
-    A finished stage leaves a marker with the run's id in its folder. A folder without that
-    marker, whether half written or left by another run, is replaced.
+    A finished stage leaves a marker in its folder, made of the run's id and the ``fingerprint`` of
+    its input. A folder without that marker, whether half written or left by another run, is
+    replaced. Before the first table is, the old text report is withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: ReportSettings = ReportSettings()):
+    def __init__(
+        self, spark: SparkSession, root: str, settings: ReportSettings = ReportSettings(), fingerprint: str = ""
+    ):
         self.spark = spark
         self.root = root
         self.settings = settings
-        self._marker = "_FINISHED_" + quote(settings.run_id or uuid.uuid4().hex, safe="")
+        self._marker = f"_FINISHED_{quote(settings.run_id or uuid.uuid4().hex, safe='')}_{fingerprint}"
 
-    def store_cleaned(self, people: DataFrame) -> StoredTable:
-        """Store ``cleaned``."""
-        return self._stage("cleaned", partial(replace_table, clean(people)))
+    def store_cleaned(self, people: DataFrame, counted_rows: int | None = None) -> StoredTable:
+        """Store ``cleaned``. The stage fails unless it read ``counted_rows``, if those are given."""
+
+        def write(path: str) -> StoredTable:
+            withdraw_text_report(self.spark, f"{self.root}/{REPORT_FILE}", self.settings.wording)
+            parsed = Observation()
+            table = replace_table(clean(people.observe(parsed, F.count("*").alias("parsed_rows"))), path)
+            if counted_rows not in (None, parsed.get["parsed_rows"]):
+                raise CheckFailed("count_mismatch", {"raw_rows": counted_rows, **parsed.get})
+            return table
+
+        return self._stage("cleaned", write)
 
     def store_report(self, cleaned: StoredTable, name: str) -> StoredTable:
         """Store ``reports/<name>``."""
@@ -90,9 +103,9 @@ class ReportRun:
         reopen = partial(open_by_department, schema=cleaned.schema)
         return self._stage("partitioned", partial(replace_by_department, cleaned.read()), reopen)
 
-    def complete(self, people: DataFrame) -> PublishedReport:
+    def complete(self, people: DataFrame, counted_rows: int | None = None) -> PublishedReport:
         """Run every unfinished stage; then write the text and print the verdict's message."""
-        cleaned = self.store_cleaned(people)
+        cleaned = self.store_cleaned(people, counted_rows)
         report_stages = [partial(self.store_report, cleaned, name) for name in REPORTS]
         partitioned, *stored = run_together(
             self.spark, [partial(self.store_partitioned, cleaned), *report_stages]
@@ -125,24 +138,22 @@ class ReportRun:
 
 def run_daily_report(
     spark: SparkSession, csv_path: str, output_root: str, settings: ReportSettings = ReportSettings()
-) -> tuple[int, PublishedReport]:
+) -> tuple[ExportProfile, PublishedReport]:
     """Check the CSV file or folder at ``csv_path`` and publish it below ``output_root``.
 
-    Returns the number of records read and what was published.
+    Returns the profile of what was loaded, and what was published.
 
     Raises:
         FileNotFoundError: if there are no files.
         CheckFailed: with status ``missing_columns`` or ``too_few_rows`` before anything is
-            written, or ``total_mismatch`` before the text report.
+            written, or ``count_mismatch`` or ``total_mismatch`` before the text report.
     """
     files = open_export(spark, csv_path)
-    raw_rows = files.record_count()
-    enforce(check_columns(files.headers, PERSON_COLUMNS), "missing_columns", raw_rows=raw_rows)
-    counted = inline_table(spark, [(raw_rows,)], "raw_rows bigint")
-    enforce(check_exceeds(counted, "raw_rows", settings.record_floor), "too_few_rows")
-
-    people = read_people(files, extras=extra_columns(files.column_names()))
-    return raw_rows, ReportRun(spark, output_root, settings).complete(people)
+    profile = profile_export(files, settings.record_floor)
+    profile.enforce()
+    people = read_people(files, extras=extra_columns(profile.column_names))
+    run = ReportRun(spark, output_root, settings, files.fingerprint)
+    return profile, run.complete(people, profile.row_count)
 
 
 def audit_outputs(published: PublishedReport) -> DataFrame:
@@ -198,11 +209,11 @@ def report_job_restart(spark: SparkSession, tables: str) -> DataFrame:
 
 def _outcome(spark: SparkSession, csv_folder: str, output_root: str) -> tuple:
     try:
-        raw_rows, published = run_daily_report(spark, csv_folder, output_root)
+        profile, published = run_daily_report(spark, csv_folder, output_root)
     except FileNotFoundError:
         return "missing_file", 0, None, None, None, None
     except CheckFailed as failure:
         return failure.status, failure.observed.get("raw_rows"), None, None, None, None
     departments = published.reports[DEPARTMENT_REPORT].row_count
     mean = published.text.summary["avg_popularity"]
-    return "ok", raw_rows, published.cleaned.row_count, departments, mean, published.verdict
+    return "ok", profile.row_count, published.cleaned.row_count, departments, mean, published.verdict

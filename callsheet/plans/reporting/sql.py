@@ -1,6 +1,6 @@
 """The results of the daily report, defined in DuckDB SQL."""
 
-from callsheet.plans.exports.sql import CSV_TABLES
+from callsheet.plans.exports.sql import CSV_TABLES, EXPORT_PREFLIGHT
 from callsheet.plans.sql import CLEANED, IS_COMPLETE, LEADER_ORDER, MEASURES, VERDICT
 
 _REPORTS = f"""
@@ -137,6 +137,15 @@ SELECT export_date,
 FROM export_schedule LEFT JOIN exports USING (export_date)
 """
 
+RUN_HISTORY_WITHOUT_TIMES = f"""
+SELECT export_date, status, if(passed, raw_rows, NULL) AS raw_rows,
+       if(passed, column_names, NULL) AS column_names, if(passed, engine_version, NULL) AS engine_version,
+       max(export_date) FILTER (passed) OVER so_far AS published_date,
+       last_value(cleaned_rows IGNORE NULLS) OVER so_far AS published_rows
+FROM ({DAILY_REPORT_JOB}) JOIN ({EXPORT_PREFLIGHT}) USING (export_date)
+WINDOW so_far AS (ORDER BY export_date)
+"""
+
 REPORT_JOB_RESTART = f"""
 WITH {_REPORTS}
 SELECT unnest(['cleaned', 'partitioned']) AS output_name, count(*) AS row_count,

@@ -18,6 +18,7 @@ from callsheet.plans.reporting.reports import (
     store_reports,
 )
 from callsheet.rules import DEPARTMENT, LARGEST_DEPARTMENTS
+from callsheet.sources.files import Folder
 from callsheet.sources.parquet import StoredTable
 from callsheet.sources.tables import inline_table
 from callsheet.sources.text import read_text_file, replace_text_file
@@ -34,9 +35,10 @@ OVERVIEW, DEPARTMENTS, GENDERS, LEADERS = range(4)
 
 @dataclass(frozen=True)
 class TextReport:
-    """A written report: its file, its overall figures and its ``position`` and ``line`` rows."""
+    """A written report: its file, the time that it shows, its overall figures and its numbered lines."""
 
     path: str
+    created_at: str
     summary: Row
     lines: DataFrame
 
@@ -50,9 +52,23 @@ def write_text_report(
 ) -> TextReport:
     """Replace the text file at ``path``, unless the reports and ``cleaned_count`` disagree."""
     summary = reconciled_summary(reports[DEPARTMENT_REPORT].read(), cleaned_count).first()
-    lines = _render(reports, summary, created_at, wording)
+    shown_time = created_at.isoformat(timespec="seconds")
+    lines = _render(reports, summary, shown_time, wording)
     replace_text_file(lines, path)
-    return TextReport(path, summary, lines)
+    return TextReport(path, shown_time, summary, lines)
+
+
+def withdraw_text_report(spark: SparkSession, path: str, wording: Wording = Wording()) -> None:
+    """Put a notice in the place of the report at ``path``, if there is one."""
+    if Folder(spark, path).matches_anything():
+        replace_text_file(inline_table(spark, [(1, wording.withdrawn)], "position int, line string"), path)
+
+
+def read_creation_time(spark: SparkSession, path: str, wording: Wording = Wording()) -> str | None:
+    """The time that the report at ``path`` shows; none if it was withdrawn."""
+    before, _, after = wording.created_at.partition("%s")
+    found = read_text_file(spark, path).where(F.col("line").startswith(before)).first()
+    return found and found["line"].removeprefix(before).removesuffix(after)
 
 
 def text_report(
@@ -74,9 +90,7 @@ def _report_on_list(spark: SparkSession, tables: str, created_at: datetime.datet
     return write_text_report(reports, cleaned.row_count, f"{root}/{REPORT_FILE}", created_at)
 
 
-def _render(
-    reports: Mapping[str, StoredTable], summary: Row, created_at: datetime.datetime, wording: Wording
-) -> DataFrame:
+def _render(reports: Mapping[str, StoredTable], summary: Row, created_at: str, wording: Wording) -> DataFrame:
     largest = reports[DEPARTMENT_REPORT].read().orderBy(*largest_first(DEPARTMENT))
     mean = fixed_decimal(F.coalesce("avg_popularity", F.lit(0.0)), MEAN_DECIMALS)
     score = F.coalesce(plain_decimal(F.col("popularity")), F.lit(wording.no_score))
@@ -108,14 +122,12 @@ def _section(rows: DataFrame, sort_key: tuple[Column | int, ...], line: Column)
     return rows.select(*map(F.lit, sort_key), line)
 
 
-def _fixed_lines(
-    spark: SparkSession, summary: Row, created_at: datetime.datetime, wording: Wording
-) -> DataFrame:
+def _fixed_lines(spark: SparkSession, summary: Row, created_at: str, wording: Wording) -> DataFrame:
     """The overview and the headings. Their null sort keys put them first in their sections."""
     by_section = {
         OVERVIEW: [
             wording.title,
-            wording.created_at % created_at.isoformat(timespec="seconds"),
+            wording.created_at % created_at,
             wording.total_rows % summary["row_count"],
             wording.cleaned_rows % summary["cleaned_count"],
             wording.average % f"{summary['avg_popularity']:.{MEAN_DECIMALS}f}",

@@ -19,5 +19,6 @@ class Wording:
     leaders_heading: str = "Top 3 in each department:"
     leader_line: str = "%s | %s | %s | %s"  # department, rank, name, score
     no_score: str = "None"
+    withdrawn: str = "No report: the tables are being replaced, or the last run did not finish"
     success: str = "Pipeline finished successfully: %s rows processed"  # count
     warning: str = "WARNING: fewer rows than expected — %s"  # count

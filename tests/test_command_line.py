@@ -34,6 +34,27 @@ def test_a_report_in_another_language(run, tmp_path, export):
     assert (output / "final_report.txt").read_text(encoding="utf-8").startswith("Übersicht\n")
 
 
+def test_a_check_prints_the_profile_and_every_failure(run, spark, tmp_path, export):
+    code, printed = run("check", export, "--record-floor", 2)
+    assert code == 0
+    assert f"3 records in 1 files, read with Spark {spark.version}" in printed
+    assert "Columns: name, gender, known_for_department, original_name, popularity" in printed
+
+    (export.parent / "short.csv").write_text("popularity,name,note\n")
+    code, printed = run("check", export.parent)
+    assert code == 1
+    assert "Missing columns: gender, known_for_department, original_name" in printed
+    assert "Failed checks: missing_columns, too_few_rows" in printed
+
+    assert run("check", tmp_path / "absent")[0] == 1
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["csv", "people.csv", "short.csv"]
+
+
+def test_a_refused_report_with_a_date_fails_and_is_recorded(run, spark, tmp_path, export):
+    assert run("report", export, tmp_path / "output", "--date", "2024-03-01")[0] == 1
+    assert spark.read.parquet(str(tmp_path / "output" / "history")).first().status == "too_few_rows"
+
+
 def test_an_ingest_fails_or_succeeds_with_its_reason(run, tmp_path, export):
     output = tmp_path / "output"
     for arguments, code, text in [

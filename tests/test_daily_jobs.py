@@ -10,11 +10,14 @@ from callsheet.operators.checks import CheckFailed
 from callsheet.plans.exports.ingest import run_guarded_ingest
 from callsheet.plans.reporting.job import ReportSettings, audit_outputs, run_daily_report
 from callsheet.plans.reporting.reports import GENDER_REPORT, LEADER_REPORT, REPORTS, store_reports
+from callsheet.plans.reporting.run_history import DailyRuns, daily_run_history
+from callsheet.plans.reporting.sql import RUN_HISTORY_WITHOUT_TIMES
 from callsheet.plans.reporting.text import write_text_report
 from callsheet.plans.reporting.verdict import with_verdict
+from callsheet.sources.csv_files import CsvFiles
 from callsheet.sources.tables import inline_table
-from tests.building import files_below
-from tests.comparing import assert_same_rows
+from tests.building import day, files_below
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 HEADER = "name,gender,known_for_department,original_name,popularity\n"
 RECORD = "Ann,1,Acting,Ann,40\n"
@@ -77,8 +80,10 @@ def output_root(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def published(spark, export, output_root):
-    records, published = run_daily_report(spark, export, str(output_root), SETTINGS)
-    assert records == 9
+    profile, published = run_daily_report(spark, export, str(output_root), SETTINGS)
+    assert (profile.row_count, profile.engine_version) == (9, spark.version)
+    assert profile.column_names == [*HEADER.strip().split(","), "note"]
+    assert published.text.created_at == "2024-03-01T06:30:00"
     return published
 
 
@@ -150,6 +155,52 @@ def test_a_restart_keeps_finished_outputs_and_a_new_run_replaces_all(spark, tmp_
     assert (following.partitioned.read().count(), following.verdict) == (3, "notify_warning")
 
 
+def test_corrected_files_are_published_under_the_same_run_id(spark, tmp_path):
+    root, settings = str(tmp_path / "output"), replace(SETTINGS, run_id="2024-03-01")
+    export = deliver(tmp_path / "csv", {"a.csv": HEADER + RECORD * 3})
+    run_daily_report(spark, export, root, settings)
+    (tmp_path / "csv" / "a.csv").write_text(HEADER + RECORD.replace("40", "41") * 3)
+    _, corrected = run_daily_report(spark, export, root, settings)
+    assert corrected.text.summary["avg_popularity"] == 41
+
+
+def test_a_parsed_count_that_differs_stops_the_run_and_leaves_no_old_report(
+    spark, tmp_path, export, monkeypatch, capsys
+):
+    (tmp_path / "final_report.txt").write_text(TEXT)
+    monkeypatch.setattr(CsvFiles, "record_count", lambda _: 10)
+    for _ in range(2):
+        with pytest.raises(CheckFailed, match="count_mismatch: raw_rows=10, parsed_rows=9"):
+            run_daily_report(spark, export, str(tmp_path), replace(SETTINGS, run_id="2024-03-01"))
+    assert (tmp_path / "final_report.txt").read_text() == f"{SETTINGS.wording.withdrawn}\n"
+    assert "success" not in capsys.readouterr().out
+
+
+def test_the_history_keeps_refused_days_and_takes_a_correction(spark, tmp_path):
+    runs = DailyRuns(spark, str(tmp_path / "output"), SETTINGS)
+    first, short, corrected = (deliver(tmp_path / f"{n}", {"a.csv": HEADER + RECORD * n}) for n in (3, 1, 4))
+    shown = "export_date", "status", "raw_rows", "published_date", "published_rows"
+    monday = day(1), "ok", 3, day(1), 3
+
+    assert [runs.run(day(1), first), runs.run(day(2), short)] == ["ok", "too_few_rows"]
+    assert_same_rows(runs.history.read().select(*shown), [monday, (day(2), "too_few_rows", None, day(1), 3)])
+    runs.run(day(2), corrected)
+    assert_same_rows(runs.history.read().select(*shown), [monday, (day(2), "ok", 4, day(2), 4)])
+    with pytest.raises(CheckFailed, match="late_day"):
+        runs.run(day(1), first)
+
+
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+def test_the_history_of_all_due_exports(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    history = daily_run_history(spark, folder)
+    assert_matches_sql(history.drop("created_at", "published_created_at"), RUN_HISTORY_WITHOUT_TIMES, folder)
+    runs = history.collect()
+    created = {run.export_date: run.created_at for run in runs}
+    assert all((run.created_at is not None) == (run.status == "ok") for run in runs)
+    assert all(run.published_created_at == created.get(run.published_date) for run in runs)
+
+
 def test_a_verdict_needs_more_than_a_hundred_rows(spark):
     assert_same_rows(
         with_verdict(inline_table(spark, [(0,), (100,), (101,)], "row_count bigint")),
