@@ -1,58 +1,98 @@
 """Daily appends leave many small files in each department's folder; compaction merges them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsheet.operators.aggregates import distinct_dates
 from callsheet.operators.checks import check_agree, enforce
 from callsheet.operators.lookup import lookup_table
 from callsheet.plans.archive.snapshots import DAY
 from callsheet.rules import DEPARTMENT, is_complete
 from callsheet.sources.departments import stored_schema, with_folder_names, with_spellings
+from callsheet.sources.files import LISTING_SCHEMA, Folder
 from callsheet.sources.tables import read_table
-from callsheet.sources.versioned import VersionedTable
+from callsheet.sources.versioned import ADDED, VersionedTable
 from callsheet.workspace import checkpoint, work_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
 ROWS_PER_LOADING_TASK = 2_000_000
-
-
-def department_archive(spark: SparkSession, root: str, schema: StructType) -> VersionedTable:
-    """A table of rows with ``schema`` in which every version has one folder per department."""
-    return VersionedTable(spark, root, stored_schema(schema))
-
-
-def append_days(rows: DataFrame, archive: VersionedTable) -> None:
-    """Add the rows of any number of days to the archive; days never share a file."""
-    tasks = rows.groupBy(DAY).agg(F.ceil(F.count("*") / ROWS_PER_LOADING_TASK).alias("tasks"))
-    arranged = _deal_out(with_folder_names(rows), DAY, tasks, F.xxhash64("entry_id"))
-    writer = arranged.write.partitionBy(DEPARTMENT).mode("append")
-    if current := archive.folders():
-        writer.parquet(current[0])
-    else:
-        with archive.draft() as folder:
-            writer.parquet(folder)
-
-
-def compact(archive: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each department's folder as evenly filled files of up to about ``target_bytes``.
-
-    The new files take over only after every department's row count and checksum proved equal.
-    Returns ``files_before`` and ``files_after`` for each folder name.
-
-    Raises:
-        CheckFailed: if the copy differs; the old files then stay in force.
-    """
-    stored = archive.read()
-    before = checkpoint(_measure_folders(stored, "before"))
-    tasks = before.select(DEPARTMENT, F.ceil(F.col("bytes_before") / target_bytes).alias("tasks"))
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    with archive.draft() as folder:
-        _deal_out(stored, DEPARTMENT, tasks, place).write.partitionBy(DEPARTMENT).parquet(folder)
-        after = _measure_folders(archive.spark.read.schema(archive.schema).parquet(folder), "after")
-        folders = checkpoint(before.join(after, DEPARTMENT, "full"))
-        enforce(check_agree(folders, "content_before", "content_after"), "rows_changed")
-    return folders.select(DEPARTMENT, "files_before", "files_after")
+# In the folder that a compaction wrote: the files whose place its own files take, one to a line.
+REPLACES = "_REPLACES"
+
+
+class DepartmentArchive:
+    """Rows with ``schema`` below ``root``. Every committed write has one folder per department."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self._writes = VersionedTable(spark, root, stored_schema(schema))
+
+    def read(self) -> DataFrame:
+        """The rows as stored; see :func:`with_spellings`. Replaced files are not opened."""
+        return self._scan(self._writes.folders()).where(self._is_current())
+
+    def files(self) -> DataFrame:
+        """From the listing alone: each current ``file``, its department's ``folder`` and its ``bytes``."""
+        listing = self._reader().format("binaryFile").option("recursiveFileLookup", True)
+        current = listing.schema(LISTING_SCHEMA).load(self._writes.folders()).where(self._is_current())
+        return current.select(_file().alias("file"), _folder(), F.col("length").alias("bytes"))
+
+    def append_days(self, rows: DataFrame) -> None:
+        """Add the days that are not stored yet, all or none of them. Days never share a file."""
+        stored = self._writes.days()
+        if not (days := set(distinct_dates(rows, DAY)) - stored):
+            return
+        rows = rows.where(F.col(DAY).isin(days))
+        tasks = rows.groupBy(DAY).agg(F.ceil(F.count("*") / ROWS_PER_LOADING_TASK).alias("tasks"))
+        arranged = _deal_out(with_folder_names(rows), DAY, tasks, F.xxhash64("entry_id"))
+        with self._writes.draft(kind=ADDED, days=stored | days) as folder:
+            arranged.write.partitionBy(DEPARTMENT).parquet(folder)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge each department's files of under half ``target_bytes`` into files of up to about that size.
+
+        Larger files are not even read, and neither are departments without a new small file. The new
+        files take over only after every department's row count and checksum proved equal.
+
+        Raises:
+            CheckFailed: if the copy differs; the old files then stay in force.
+        """
+        compactions = [folder.path.rpartition("/")[2] for folder in self._compactions()]
+        is_new = ~F.substring_index("file", "/", 1).isin(compactions)
+        small = checkpoint(self.files().where(F.col("bytes") < target_bytes / 2))
+        is_due = ((F.count("*") > 1) & F.bool_or(is_new)).alias("is_due")
+        sizes = small.groupBy("folder").agg(F.ceil(F.sum("bytes") / target_bytes).alias("tasks"), is_due)
+        tasks = sizes.where("is_due")
+        # These are some of the names that listing the table has already brought to this process.
+        chosen = [name for (name,) in small.join(tasks, "folder").select("file").collect()]
+        if not chosen:
+            return
+
+        rows = self._scan(self._writes.folders()).where(_file().isin(chosen))
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        arranged = _deal_out(rows.select("*", _folder()), "folder", tasks, place).drop("folder")
+        with self._writes.draft(kind=ADDED, days=self._writes.days()) as folder:
+            arranged.write.partitionBy(DEPARTMENT).parquet(folder)
+            contents = _content(rows, "before").join(_content(self._scan([folder]), "after"), DEPARTMENT, "full")
+            enforce(check_agree(contents, "before", "after"), "rows_changed")
+            Folder(self.spark, folder).write_lines(REPLACES, chosen)
+
+    def _reader(self) -> DataFrameReader:
+        """Spark would take department folders below several parents for a mistake."""
+        return self.spark.read.option("ignoreInvalidPartitionPaths", True)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._reader().schema(self._writes.schema).parquet(*folders)
+
+    def _compactions(self) -> list[Folder]:
+        folders = (Folder(self.spark, path) for path in self._writes.folders())
+        return [folder for folder in folders if folder.has(REPLACES)]
+
+    def _is_current(self) -> Column:
+        return ~_file().isin([name for folder in self._compactions() for name in folder.read_lines(REPLACES)])
 
 
 def partition_compaction(
@@ -60,32 +100,36 @@ def partition_compaction(
 ) -> DataFrame:
     """Store the cleaned archive day by day, compact it, and describe each department's folder."""
     cleaned = read_table(spark, tables, "people_daily").where(is_complete())
-    archive = department_archive(spark, work_folder(spark, "archive"), cleaned.schema)
-    append_days(cleaned, archive)
-    files = compact(archive, target_bytes).withColumnRenamed(DEPARTMENT, "folder")
+    archive = DepartmentArchive(spark, work_folder(spark, "archive"), cleaned.schema)
+    archive.append_days(cleaned)
+    before = archive.files().groupBy("folder").agg(F.count("*").alias("files_before"))
+    archive.compact(target_bytes)
+    after = archive.files().groupBy("folder").agg(F.count("*").alias("files_after"))
     return (
-        with_spellings(archive.read().withColumn("folder", F.col(DEPARTMENT)))
+        with_spellings(archive.read().select("*", _folder()))
         .groupBy("folder", DEPARTMENT)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(DAY).alias("day_count"),
             F.avg("popularity").alias("avg_popularity"),
         )
-        .join(files, "folder")
+        .join(before.join(after, "folder"), "folder")
         .drop("folder")
     )
 
 
-def _measure_folders(stored: DataFrame, when: str) -> DataFrame:
+def _file() -> Column:
+    """A file's path from the table's root: its write, its department's folder and its name."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
+def _folder() -> Column:
+    return F.split_part(_file(), F.lit("/"), F.lit(2)).alias("folder")
+
+
+def _content(stored: DataFrame, name: str) -> DataFrame:
     checksum = F.sum(F.xxhash64(*stored.columns).cast("decimal(20, 0)"))
-    files = stored.groupBy(DEPARTMENT, "_metadata.file_name", "_metadata.file_size").agg(
-        F.count("*").alias("rows"), checksum.alias("checksum")
-    )
-    return files.groupBy(DEPARTMENT).agg(
-        F.count("*").alias(f"files_{when}"),
-        F.sum("file_size").alias(f"bytes_{when}"),
-        F.struct(F.sum("rows"), F.sum("checksum")).alias(f"content_{when}"),
-    )
+    return stored.groupBy(DEPARTMENT).agg(F.struct(F.count("*"), checksum).alias(name))
 
 
 def _deal_out(rows: DataFrame, key: str, tasks: DataFrame, draw: Column) -> DataFrame:

@@ -1,6 +1,5 @@
 """Two ways to keep up with the daily lists: replace everything, or merge into a master table."""
 
-import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +39,16 @@ def refresh_published(cleaned: DataFrame, path: str) -> Refresh:
 
 
 def master_table(spark: SparkSession, root: str) -> VersionedTable:
-    """Everyone ever listed, with their latest values. Its version is the last merged date."""
+    """Everyone ever listed, with their latest values."""
     return VersionedTable(spark, root, MASTER_SCHEMA)
 
 
 def merge_snapshots(daily: DataFrame, master: VersionedTable) -> None:
-    """Merge all snapshots later than the last merged one, in one pass; others are ignored."""
-    if (merged := master.version()) is not None:
-        daily = daily.where(F.col(DAY) > datetime.date.fromordinal(merged))
-    latest_day = daily.agg(F.max(DAY)).first()[0]
-    if latest_day is None:
+    """Merge the snapshots that are not merged yet, in one pass. They may come in any order."""
+    merged = master.days()
+    if not (new := set(distinct_dates(daily, DAY)) - merged):
         return
-    sightings = one_entry_per_day(daily, *PERSON_COLUMNS).withColumns(
+    sightings = one_entry_per_day(daily.where(F.col(DAY).isin(new)), *PERSON_COLUMNS).withColumns(
         {"first_seen": F.col(DAY), "last_seen": F.col(DAY), "days_listed": F.lit(1)}
     )
     persons = (
@@ -64,7 +61,8 @@ def merge_snapshots(daily: DataFrame, master: VersionedTable) -> None:
             F.sum("days_listed").alias("days_listed"),
         )
     )
-    master.replace(persons.withColumn("is_listed", F.col("last_seen") == latest_day), latest_day.toordinal())
+    days = merged | new
+    master.replace(persons.withColumn("is_listed", F.col("last_seen") == max(days)), days=days)
 
 
 def daily_full_refresh(spark: SparkSession, tables: str) -> DataFrame:

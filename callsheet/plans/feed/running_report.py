@@ -12,6 +12,7 @@ from callsheet.operators.aggregates import (
     merged_measures,
     score_stats,
 )
+from callsheet.operators.checks import CheckFailed
 from callsheet.plans.feed.messages import UPDATE_ORDER, is_countable, received_on
 from callsheet.rules import DEPARTMENT
 from callsheet.sources.daily import DailyTable
@@ -34,17 +35,24 @@ class RunningDepartmentReport:
         self.reports = DailyTable(spark, f"{root}/reports", "batch_date", report)
 
     def apply(self, updates: DataFrame) -> None:
-        """Apply one or more whole days of messages; days up to the last applied are ignored."""
-        state = [*UPDATE_ORDER, DEPARTMENT, "popularity"]
-        messages = updates.withColumn(DEPARTMENT, F.when(is_countable(), F.col(DEPARTMENT))).select(
-            "person_id", *state, received_on().alias("batch_date")
-        )
-        if (applied := self._persons.version()) is not None:
-            messages = messages.where(F.col("batch_date") > datetime.date.fromordinal(applied))
-        days = distinct_dates(messages, "batch_date")
-        if not days:
+        """Apply one or more whole days of messages; days that were applied before are ignored.
+
+        Raises:
+            CheckFailed: with status ``late_day`` for a new day before the last applied one. The
+                reports since then would be wrong, and have to be rebuilt below a new root.
+        """
+        applied = self._persons.days()
+        if not (days := sorted(set(distinct_dates(updates, received_on())) - applied)):
             return
+        if days[0] < max(applied, default=days[0]):
+            raise CheckFailed("late_day", {"batch_date": str(days[0]), "latest": str(max(applied))})
 
+        state = [*UPDATE_ORDER, DEPARTMENT, "popularity"]
+        messages = (
+            updates.where(received_on() >= days[0])
+            .withColumn(DEPARTMENT, F.when(is_countable(), F.col(DEPARTMENT)))
+            .select("person_id", *state, received_on().alias("batch_date"))
+        )
         known = self._persons.read().withColumn("batch_date", F.lit(days[0]))
         per_day = latest_per_key(messages.unionByName(known), ["person_id", "batch_date"], UPDATE_ORDER)
         by_day = Window.partitionBy("person_id").orderBy("batch_date")
@@ -58,7 +66,7 @@ class RunningDepartmentReport:
 
         self.reports.replace_days(_reports_on(days, spans), days)
         current = spans.where(F.col("until").isNull()).drop("since", "until")
-        self._persons.replace(current, days[-1].toordinal())
+        self._persons.replace(current, days=applied.union(days))
 
 
 def incremental_department_stats(spark: SparkSession, tables: str) -> DataFrame:

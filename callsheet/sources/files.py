@@ -1,10 +1,15 @@
 """Folder operations through Spark's own file-system client: local, HDFS or object store."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# The schema of Spark's ``binaryFile`` source, which opens no file unless ``content`` is asked for.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
@@ -47,6 +52,18 @@ class Folder:
         """Create an empty marker file."""
         self._system.create(self._entry(name)).close()
 
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Create a small text file, such as a note on what a table holds."""
+        with closing(self._system.create(self._entry(name))) as stream:
+            stream.write("".join(f"{line}\n" for line in lines).encode())
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file; none if it does not exist."""
+        if not self.has(name):
+            return []
+        with closing(self._system.open(self._entry(name))) as stream:
+            return stream.readAllBytes().decode().split("\n")[:-1]
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry to the path ``target``, taking the place of a file that is there."""
         source, destination = self._entry(name), self._new_path(target)

@@ -1,7 +1,8 @@
 """A Parquet table that is updated from its own content without ever being half written."""
 
+import datetime
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from callsheet.sources.files import Folder, OwnFolder
 WHOLE, ADDED = "whole", "added"
 FOLDER_NAME = re.compile(rf"(?P<version>[0-9]{{12}})-(?P<kind>{WHOLE}|{ADDED})-\w+")
 MARKER = "_COMMITTED"
+DAYS = "_DAYS"
 
 
 class VersionedTable:
@@ -33,6 +35,12 @@ class VersionedTable:
         """The number of the latest committed write; none for a new table."""
         return next((int(write["version"]) for write in self._committed_newest_first()), None)
 
+    def days(self) -> set[datetime.date]:
+        """The days of input that the content covers, as the latest committed write stated them."""
+        latest = next(self._committed_newest_first(), None)
+        stated = self._root.read_lines(f"{latest.string}/{DAYS}") if latest else []
+        return set(map(datetime.date.fromisoformat, stated))
+
     def folders(self) -> list[str]:
         """The folders of the current content: the last whole write and all additions since."""
         return [self._root.child(name) for name in self._names_since(whole_writes=1)]
@@ -41,9 +49,9 @@ class VersionedTable:
         """Read the current content; a new table is empty."""
         return self.spark.read.schema(self.schema).parquet(*self.folders())
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, days: Collection[datetime.date] = ()) -> None:
         """Make ``rows``, which may be derived from :meth:`read`, the whole content."""
-        with self.draft(version) as folder:
+        with self.draft(version, days=days) as folder:
             rows.write.parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
@@ -52,13 +60,17 @@ class VersionedTable:
             rows.write.parquet(folder)
 
     @contextmanager
-    def draft(self, version: int | None = None, kind: str = WHOLE) -> Iterator[str]:
+    def draft(
+        self, version: int | None = None, kind: str = WHOLE, days: Collection[datetime.date] = ()
+    ) -> Iterator[str]:
         """Yield a new folder to write and verify, and commit it unless an error is raised."""
         current = self.version() or 0
         if version is not None and version <= current:
             raise ValueError(f"Version {version} does not follow version {current} of {self._root.path}")
         folder = OwnFolder(self.spark, self._root.path, f"{version or current + 1:012d}-{kind}")
         yield folder.path
+        if days:
+            folder.write_lines(DAYS, map(str, sorted(days)))
         folder.touch(MARKER)
         self._written.append(folder)
         needed = self._names_since(whole_writes=2)

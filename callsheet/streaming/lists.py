@@ -15,7 +15,7 @@ from callsheet.plans.exports.loading import has_person_columns, read_people
 from callsheet.rules import DEPARTMENT, PERSON_COLUMNS, clean, is_complete
 from callsheet.sources.csv_files import CsvFiles
 from callsheet.sources.departments import read_by_department, with_folder_names
-from callsheet.sources.files import Folder
+from callsheet.sources.files import LISTING_SCHEMA, Folder
 from callsheet.sources.tables import SCHEMAS, read_table
 from callsheet.sources.versioned import VersionedTable
 from callsheet.streaming.job import STATE_STORES, StreamJob
@@ -49,8 +49,7 @@ class CsvIngest(StreamJob):
         return self.spark.read.schema(schema).parquet(self._refused.path)
 
     def _writer(self, landing: str) -> DataStreamWriter:
-        listing = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self._watcher().format("binaryFile").schema(listing).load(landing)
+        files = self._watcher().format("binaryFile").schema(LISTING_SCHEMA).load(landing)
         return files.select("path").writeStream.foreachBatch(self._load)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:

@@ -52,6 +52,20 @@ def test_snapshots_merge_in_any_steps_and_only_once(spark, tmp_path, awkward, da
     assert_matches_sql(master.read(), archive_sql.SNAPSHOT_MERGE, awkward)
 
 
+def test_a_snapshot_that_arrives_after_later_ones_is_merged(spark, tmp_path, awkward, daily):
+    master = master_table(spark, str(tmp_path))
+    merge_snapshots(daily.where(F.col(DAY) != day(4)), master)
+    merge_snapshots(daily.where(F.col(DAY) == day(4)), master)
+    assert_matches_sql(master.read(), archive_sql.SNAPSHOT_MERGE, awkward)
+
+
+def test_the_running_report_refuses_a_day_that_arrives_after_later_ones(spark, tmp_path, updates):
+    running = RunningDepartmentReport(spark, str(tmp_path))
+    running.apply(updates.where(received_on() != day(6)))
+    with pytest.raises(CheckFailed, match="late_day: batch_date='2024-03-06'"):
+        running.apply(updates)
+
+
 def test_the_feed_can_be_merged_out_of_order_and_twice(spark, tmp_path, awkward, daily, updates):
     people = PeopleTable(spark, str(tmp_path))
     people.load(daily)
@@ -103,25 +117,45 @@ def test_compaction_leaves_one_file_in_each_small_folder(spark, request, tables)
 
 def test_compaction_splits_a_large_folder_evenly_and_changes_no_row(spark, tmp_path, sample):
     cleaned = read_table(spark, sample, "people_daily").where(is_complete())
-    archive = compaction.department_archive(spark, str(tmp_path), cleaned.schema)
-    compaction.append_days(cleaned.where(F.col(DAY) < day(1)), archive)
-    compaction.append_days(cleaned.where(F.col(DAY) >= day(1)), archive)
+    archive = compaction.DepartmentArchive(spark, str(tmp_path), cleaned.schema)
+    archive.append_days(cleaned.where(F.col(DAY) < day(1)))
+    archive.append_days(cleaned.where(F.col(DAY) >= day(1)))
 
     def sizes():
         files = archive.read().where(F.col(DEPARTMENT) == "Acting").select("_metadata.*")
         return [size for _, size in files.select("file_path", "file_size").distinct().collect()]
 
-    compaction.compact(archive, target_bytes=sum(sizes()) // 3 + 1)
+    archive.compact(target_bytes=sum(sizes()) // 3 + 1)
     assert len(sizes()) == 3
     assert max(sizes()) < 1.2 * min(sizes())
     assert_same_rows(with_spellings(archive.read()).select(cleaned.columns), rows_of(cleaned))
 
 
+def test_repeated_upkeep_writes_nothing_and_large_files_stay(spark, tmp_path, sample):
+    cleaned = read_table(spark, sample, "people_daily").where(F.col(DEPARTMENT) == "Acting")
+    cleaned = cleaned.where((F.col(DAY) < day(4)) | (F.col("entry_id") % 100 == 0))
+    archive = compaction.DepartmentArchive(spark, str(tmp_path), cleaned.schema)
+    archive.append_days(cleaned.where(F.col(DAY) < day(4)))
+    archive.compact()
+    [large] = archive.files().collect()
+
+    archive.append_days(cleaned)
+    archive.compact(target_bytes=large.bytes)
+    assert archive.files().count() == 2
+    assert large in archive.files().collect()
+
+    before = files_below(tmp_path)
+    archive.append_days(cleaned)
+    archive.compact(target_bytes=large.bytes)
+    assert files_below(tmp_path) == before
+    assert_same_rows(with_spellings(archive.read()).select(cleaned.columns), rows_of(cleaned))
+
+
 def test_a_compaction_that_loses_rows_does_not_take_over(spark, tmp_path, daily, monkeypatch):
     cleaned = daily.where(F.col(DEPARTMENT) == "Acting")
-    archive = compaction.department_archive(spark, str(tmp_path), cleaned.schema)
-    compaction.append_days(cleaned, archive)
+    archive = compaction.DepartmentArchive(spark, str(tmp_path), cleaned.schema)
+    archive.append_days(cleaned)
     monkeypatch.setattr(compaction, "_deal_out", lambda rows, *_: rows.where(F.col(DAY) != day(4)))
     with pytest.raises(CheckFailed, match="rows_changed"):
-        compaction.compact(archive)
+        archive.compact()
     assert archive.read().count() == cleaned.count()
