@@ -39,12 +39,13 @@ class MergedTable:
         else:
             self._table.replace(self._latest(self._table.read().unionByName(rows)))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Read all rows, or those that agree with a row of ``matching`` in its key columns."""
-        stored = self._table.read()
-        if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi").select(stored.columns)
-        return self._latest(stored)
+    def read(self) -> DataFrame:
+        """Each key's last row."""
+        return self._latest(self._table.read())
+
+    def revisions(self) -> DataFrame:
+        """Each key's last row and perhaps some earlier ones, which spares the shuffle."""
+        return self._table.read()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order)

@@ -2,7 +2,8 @@
 
 Lateness has no bound, so a streaming ``dropDuplicates`` would have to keep every id in its state
 store for ever. But a copy equals its original in every column and therefore belongs to the same
-day: a batch need only be compared with the stored ids of the days that it touches.
+day. A batch scans only the stored ids of the days that it touches, and shuffles only those that it
+holds itself.
 """
 
 import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import distinct_dates
+from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ranking import top_per_group
 from callsheet.sources.daily import DailyTable
 
@@ -39,8 +41,10 @@ class MessageLog(DailyTable):
 
         A batch that is repeated after a stop replaces whatever its first attempt had stored.
         """
-        known = self.read(days).where(F.col("batch_id") < batch_id).select("update_id", "batch_id")
-        arrived = batch.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
-        sightings = arrived.unionByName(known, allowMissingColumns=True)
+        sightings = batch.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
+        if not set(days).isdisjoint(self.days()):
+            stored = self.read(days).where(F.col("batch_id") < batch_id).select("update_id", "batch_id")
+            known = stored.join(lookup_table(batch.select("update_id")), "update_id", "left_semi")
+            sightings = sightings.unionByName(known, allowMissingColumns=True)
         first = top_per_group(sightings, ["update_id"], ["batch_id"], 1)
         self.replace_parts(first.where(F.col("batch_id") == batch_id).select(self.schema.names), "batch_id")

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from callsheet.operators.aggregates import latest_per_key
+from callsheet.operators.lookup import lookup_table
 from callsheet.plans.feed.messages import is_countable, is_delete, is_late
 from callsheet.rules import DEPARTMENT, LABEL_COLUMNS, clean, is_complete
 from callsheet.session import run_together
-from callsheet.sources.daily import DailyTable
+from callsheet.sources.merged import MergedTable
 from callsheet.sources.tables import SCHEMAS
 from callsheet.streaming.job import StreamJob
-from callsheet.streaming.log import CHANGED_ON, MessageLog, touched_days
+from callsheet.streaming.log import MessageLog, touched_days
 from callsheet.streaming.replay import replay_feed
+from callsheet.workspace import checkpoint
+
+HOUR = ["hour_start", DEPARTMENT]
+HOUR_SUMS = ("on_time_count", "late_count", "score_count", "score_sum")
 
 
 class MessageRouter(StreamJob):
@@ -52,19 +58,20 @@ class MessageRouter(StreamJob):
 class HourlyActivity(StreamJob):
     """Counts updates per department and hour of change; late ones are counted apart, not lost.
 
-    No watermark ever closes an hour: a batch recounts the days that it touches and no others.
+    No watermark ever closes an hour: a batch adds its own counts and sums to the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         hour = f"hour_start timestamp_ntz, {DEPARTMENT} string"
-        counts = "on_time_count bigint, late_count bigint, avg_popularity double"
+        sums = "on_time_count bigint, late_count bigint, score_count bigint, score_sum double"
         update = f"update_id bigint, changed_at timestamp_ntz, {DEPARTMENT} string, popularity double"
         self._updates = MessageLog(spark, f"{root}/updates", f"{update}, is_late boolean")
-        self._hours = DailyTable(spark, f"{root}/hours", CHANGED_ON, f"{hour}, {counts}, {CHANGED_ON} date")
+        self._hours = MergedTable(spark, f"{root}/hours", f"{hour}, {sums}, batch_id bigint", HOUR, ["batch_id"])
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop(CHANGED_ON)
+        mean = F.try_divide("score_sum", "score_count").alias("avg_popularity")
+        return self._hours.read().select(*HOUR, "on_time_count", "late_count", mean)
 
     def _writer(self, landing: str) -> DataStreamWriter:
         return (
@@ -75,20 +82,26 @@ class HourlyActivity(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one batch and bring the hours of its days up to date."""
+        """Log one batch and add its new messages to their hours, unless an earlier attempt has."""
         days = touched_days(batch)
         self._updates.add(batch, batch_id, days)
-        late = F.col("is_late")
-        hours = (
+        late, score = F.col("is_late"), F.when(~F.col("is_late"), F.col("popularity"))
+        added = checkpoint(
             self._updates.read(days)
-            .groupBy(CHANGED_ON, F.window("changed_at", "1 hour")["start"].alias("hour_start"), DEPARTMENT)
-            .agg(
-                F.count_if(~late).alias("on_time_count"),
-                F.count_if(late).alias("late_count"),
-                F.avg(F.when(~late, F.col("popularity"))).alias("avg_popularity"),
-            )
+            .where(F.col("batch_id") == batch_id)
+            .groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start"), DEPARTMENT)
+            .agg(F.count_if(~late), F.count_if(late), F.count(score), F.sum(score))
+            .toDF(*HOUR, *HOUR_SUMS)
+        )
+        touched = self._hours.revisions().join(lookup_table(added.select(*HOUR)), HOUR, "left_semi")
+        totals = (
+            latest_per_key(touched, HOUR, ["batch_id"])
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*HOUR)
+            .agg(*(F.sum(name).alias(name) for name in HOUR_SUMS), F.max("batch_id").alias("batch_id"))
+            .where(~F.col("batch_id").eqNullSafe(batch_id))
         )
-        self._hours.replace_days(hours)
+        self._hours.merge(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def stream_update_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """A stream that records each moment at which a person rises or falls into another tier."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_previous
-from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete, last_updates
+from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete
 from callsheet.rules import popularity_tier
 from callsheet.sources.merged import MergedTable
 from callsheet.streaming.job import StreamJob
@@ -15,32 +15,27 @@ from callsheet.streaming.replay import replay_feed
 
 SCORE_COLUMNS = ("update_id", "person_id", "changed_at", "popularity")
 SCORE_SCHEMA = "update_id bigint, person_id bigint, changed_at timestamp_ntz, popularity double"
+SLOT_MINUTES = 10
 
 
 class TierChanges(StreamJob):
     """Records each update that takes a person into another tier.
 
-    A late update can add or cancel changes after it. So all scores are logged by day of change,
-    and a batch reopens, for each of its persons, the days from their earliest new score on. The
-    changes of those days are withdrawn and worked out again. The tier that a person had until
-    then is taken from their earlier changes, not from the log.
+    A new score, however late, bears only on itself and on the person's next score. So all scores
+    are logged by day of change, and a batch revises just those two for each of its messages. It
+    scans the log from its earliest day on; the tier that a person had until then is that of their
+    last recorded change.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._scores = MessageLog(spark, f"{root}/scores", SCORE_SCHEMA)
-        # Also holds each person's first score, with a null from_tier. Within a batch, a change
-        # that is found again outranks its own withdrawal.
-        self._changes = MergedTable(
-            spark,
-            f"{root}/changes",
-            f"{SCORE_SCHEMA}, from_tier string, to_tier string, holds boolean, batch_id bigint",
-            keys=["person_id", "update_id"],
-            order=["batch_id", "holds"],
-        )
+        # Also holds each person's first score, and the scores that a late one showed to be no change.
+        changes = f"{SCORE_SCHEMA}, from_tier string, to_tier string, batch_id bigint"
+        self._changes = MergedTable(spark, f"{root}/changes", changes, keys=["update_id"], order=["batch_id"])
 
     def read(self) -> DataFrame:
-        changes = self._changes.read().where(F.col("holds") & F.col("from_tier").isNotNull())
+        changes = self._changes.read().where(F.col("from_tier") != F.col("to_tier"))
         return changes.select("update_id", "person_id", "changed_at", "from_tier", "to_tier", "popularity")
 
     def _writer(self, landing: str) -> DataStreamWriter:
@@ -56,18 +51,11 @@ class TierChanges(StreamJob):
         if not (touched := touched_days(batch)):
             return
         self._scores.add(batch, batch_id, touched)
-        days = [day for day in self._scores.days() if day >= touched[0]]
-        persons = lookup_table(batch.groupBy("person_id").agg(F.min(changed_on()).alias("since")))
-        is_reopened = changed_on() >= F.col("since")
-
-        recorded = self._changes.read(persons.select("person_id")).where("holds").join(persons, "person_id")
-        standing = last_updates(recorded.where(~is_reopened).select(*SCORE_COLUMNS, "since"))
-        reopened = self._scores.read(days).join(persons, "person_id").where(is_reopened)
-        found = _find_changes(standing.union(reopened.select(standing.columns))).where(is_reopened)
-
-        withdrawn = recorded.where(is_reopened).drop("batch_id").withColumn("holds", F.lit(False))
-        revisions = withdrawn.unionByName(found.withColumn("holds", F.lit(True))).drop("since")
-        self._changes.merge(revisions.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        logged = self._scores.read([day for day in self._scores.days() if day >= touched[0]])
+        earlier = self._changes.revisions().where(changed_on() < touched[0])
+        columns = *SCORE_COLUMNS, (F.col("batch_id") == batch_id).alias("is_new")
+        nearby = _around(batch, logged.select(*columns).union(earlier.select(*columns)))
+        self._changes.merge(_revisions(nearby).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
 
 def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,10 +63,38 @@ def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
     return replay_feed(spark, tables, TierChanges)
 
 
-def _find_changes(scores: DataFrame) -> DataFrame:
-    """The scores whose tier is not that of the person's score before."""
+def _slot() -> Column:
+    minute = (F.unix_date(changed_on()).cast("bigint") * 24 + F.hour("changed_at")) * 60 + F.minute("changed_at")
+    return F.floor(minute / SLOT_MINUTES)
+
+
+def _around(batch: DataFrame, scores: DataFrame) -> DataFrame:
+    """Of the batch's persons: the scores in its time slots, and the first and last of each gap between.
+
+    The gaps are reduced before the shuffle, so a person's long history costs two rows each. With a
+    struct for a key, Spark does not group in the join's tasks, and is free to split a hot person there.
+    """
+    slots = lookup_table(batch.groupBy("person_id").agg(F.collect_set(_slot()).alias("slots")))
+    slots_before = F.size(F.filter("slots", lambda other: other < F.col("slot")))
+    is_touched = F.array_contains("slots", F.col("slot"))
+    stretch = F.struct("person_id", F.when(is_touched, F.col("update_id")), F.when(~is_touched, slots_before))
+    score = F.struct(*UPDATE_ORDER, "popularity", "is_new")
+    return (
+        scores.withColumn("slot", _slot())
+        .join(slots, "person_id")
+        .groupBy(stretch.alias("stretch"))
+        .agg(F.array_distinct(F.array(F.min(score), F.max(score))).alias("ends"))
+        .select("stretch.person_id", F.inline("ends"))
+    )
+
+
+def _revisions(scores: DataFrame) -> DataFrame:
+    """The new scores that change a tier, and the older scores that now follow a new one."""
+    state = F.struct(popularity_tier().alias("tier"), "is_new")
+    is_change = ~F.col("to_tier").eqNullSafe(F.col("from_tier"))
     return (
-        with_previous(scores, ["person_id"], UPDATE_ORDER, popularity_tier(), "from_tier")
-        .withColumn("to_tier", popularity_tier())
-        .where(~F.col("to_tier").eqNullSafe(F.col("from_tier")))
+        with_previous(scores, ["person_id"], UPDATE_ORDER, state, "previous")
+        .withColumns({"from_tier": F.col("previous.tier"), "to_tier": popularity_tier()})
+        .where(F.when(F.col("is_new"), is_change).otherwise(F.col("previous.is_new")))
+        .select(*SCORE_COLUMNS, "from_tier", "to_tier")
     )
