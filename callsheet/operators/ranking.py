@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+CUT_BEFORE_SHUFFLE_UP_TO = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "row_number"
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1; ties take separate numbers.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle, so even a dominant
-    group sends only ``n`` rows per task.
+    Spark applies the limit in every task before the shuffle, so even a dominant group sends only
+    ``n`` rows per task. By default it does so up to 1,000; a greater ``n`` raises that for the session.
     """
+    settings = rows.sparkSession.conf
+    if n > int(settings.get(CUT_BEFORE_SHUFFLE_UP_TO)):
+        settings.set(CUT_BEFORE_SHUFFLE_UP_TO, n)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= n)
 

@@ -1,37 +1,50 @@
-"""Samples of exact size that depend only on the rows and a seed, not on how rows are stored."""
+"""Samples of exact size that depend only on the rows and a seed, not on how they are partitioned."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import count_by
+from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ranking import top_per_group
 
 MANTISSA_BITS = 53
+# A group's candidates fall short of its sample with a probability below e to the minus this.
+SAFETY = 50
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int, place: Column) -> DataFrame:
     """Draw ``size`` rows from each group, with equal chances and without replacement.
 
-    Every row gets a pseudo-random waiting time, and the earliest rows win. Copies of a row need
-    independent times, yet there may be billions of them and no more than ``size`` can win. So
-    only the earliest are drawn: among ``n`` copies the next one is an exponential step divided
-    by ``n`` away (Rényi, 1953).
+    Adds the group's size as ``group_rows``. ``place`` tells copies of a row apart, so that each has
+    its own chance: an id, or :func:`place_in_files`.
+
+    Every row gets a pseudo-random number, and the least ones win. The group's size tells how small a
+    winning number must be, so few more than the winners are shuffled.
     """
-    identity = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
-    copies = count_by(rows, *rows.columns, name="_copies").withColumn("_identity", identity)
-    contenders = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    waiting_time = F.aggregate(
-        F.sequence(F.lit(1), "_copy"),
-        F.lit(0.0),
-        lambda time, copy: time + exponential(F.xxhash64("_identity", copy)) / (F.col("_copies") - copy + 1),
+    group = F.struct(*keys).alias("_group")
+    draw = uniform(F.xxhash64(F.lit(seed), place, *rows.columns)).alias("_draw")
+    wanted = size + SAFETY + math.sqrt(SAFETY * (SAFETY + 2 * size))
+    candidates = (
+        rows.select("*", group, draw)
+        .join(lookup_table(count_by(rows, group, name="group_rows")), "_group")
+        .where(F.col("_draw") * F.col("group_rows") <= wanted)
     )
-    timed = contenders.withColumn("_time", waiting_time)
-    return top_per_group(timed, keys, ["_time", *rows.columns], size, "_drawn").select(rows.columns)
+    return top_per_group(candidates, keys, ["_draw"], size, "_drawn").select(*rows.columns, "group_rows")
+
+
+def place_in_files() -> Column:
+    """The name of a row's Parquet file and its position there."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+
+def uniform(bits: Column) -> Column:
+    """Turn a 64-bit hash into a draw from the interval (0, 1]."""
+    return (F.shiftrightunsigned(bits, 64 - MANTISSA_BITS) + 1) / float(2**MANTISSA_BITS)
 
 
 def exponential(bits: Column) -> Column:
     """Turn a 64-bit hash into a draw from the exponential distribution with mean 1."""
-    uniform = (F.shiftrightunsigned(bits, 64 - MANTISSA_BITS) + 1) / float(2**MANTISSA_BITS)
-    return -F.log(uniform)
+    return -F.log(uniform(bits))

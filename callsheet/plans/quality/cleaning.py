@@ -14,7 +14,7 @@ from callsheet.rules import DEPARTMENT, clean, gender_label, popularity_tier
 from callsheet.session import run_together
 from callsheet.sources.parquet import StoredTable, replace_table
 from callsheet.sources.tables import inline_table, read_cleaned, read_table
-from callsheet.workspace import work_folder
+from callsheet.workspace import output_folder
 
 
 def rejected_rows(people: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def threshold_tiers(spark: SparkSession, tables: str) -> DataFrame:
 def rejected_rows_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the list and return its quarantine, so that no row goes missing unexplained."""
     people = read_table(spark, tables, "people")
-    _, quarantine = clean_with_quarantine(people, work_folder(spark, "cleaning"))
+    _, quarantine = clean_with_quarantine(people, output_folder(spark, "cleaning"))
     return quarantine.read()
 
 
@@ -111,5 +111,5 @@ def department_spelling_repair(spark: SparkSession, tables: str) -> DataFrame:
     """Store the list with departments' case and spacing repaired, and show what was mapped."""
     cleaned = read_cleaned(spark, tables)
     spellings = lookup_table(match_spellings(cleaned, read_table(spark, tables, "departments")))
-    replace_table(repair_spellings(cleaned, spellings), work_folder(spark, "repaired"))
+    replace_table(repair_spellings(cleaned, spellings), output_folder(spark, "repaired"))
     return spellings

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField
 from callsheet.functions.sketches import distinct_sketch
 from callsheet.functions.text import is_blank
 from callsheet.operators.aggregates import count_by
-from callsheet.operators.sampling import sample_per_group
+from callsheet.operators.sampling import place_in_files, sample_per_group
 from callsheet.rules import DEPARTMENT, PERSON_COLUMNS
 from callsheet.sources.tables import inline_table, read_cleaned, read_table
 
@@ -76,9 +76,8 @@ def stratified_review_sample(
 ) -> DataFrame:
     """An equal-sized random sample of every department, so that the largest swamps no other."""
     cleaned = read_cleaned(spark, tables).select(*PERSON_COLUMNS)
-    sample = sample_per_group(cleaned, [DEPARTMENT], rows_per_department, seed)
-    sizes = count_by(cleaned, DEPARTMENT, name="department_rows")
-    return sample.join(sizes, DEPARTMENT).select(*PERSON_COLUMNS, "department_rows")
+    sample = sample_per_group(cleaned, [DEPARTMENT], rows_per_department, seed, place_in_files())
+    return sample.withColumnRenamed("group_rows", "department_rows")
 
 
 def _cell(field: StructField) -> Column:

@@ -13,8 +13,9 @@ from callsheet.sources.parquet import StoredTable, replace_table
 # Holds the department of the rare rows whose folder has a digest for a name; otherwise null.
 SPELLING = "_department_spelling"
 
-# Escaping can triple a value, and most file systems allow 255 bytes in a name.
-MAX_FOLDER_BYTES = 75
+# Most file systems allow 255 bytes in a name. Spark writes each of these characters as three.
+MAX_FOLDER_BYTES = 255 - len(f"{DEPARTMENT}=")
+ESCAPED_CHARACTERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # Spark reads the first folder name as null and hides folders that end in the second.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 HIDDEN_SUFFIX = "._COPYING_"
@@ -82,8 +83,11 @@ def _folder_name(department: Column) -> Column:
 
 
 def _is_unfit(department: Column) -> Column:
+    size = F.octet_length(department)
+    escaped_size = size + 2 * F.regexp_count(department, F.lit(ESCAPED_CHARACTERS))
     return (
-        ~F.octet_length(department).between(1, MAX_FOLDER_BYTES)
-        | (department == NULL_FOLDER)
+        ((3 * size > MAX_FOLDER_BYTES) & (escaped_size > MAX_FOLDER_BYTES))
+        | department.isin("", NULL_FOLDER)
         | department.endswith(HIDDEN_SUFFIX)
+        | department.contains("\0")
     )

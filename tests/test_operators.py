@@ -112,7 +112,8 @@ def test_all_pairs_one_edit_apart_are_found_once(spark):
 def test_a_sample_gives_every_copy_of_a_row_its_own_chance(spark):
     groups = 1500
     rows = [(group, value) for group in range(groups) for value in [*"aaaaaabbb", None]]
-    sample = rows_of(sample_per_group(inline_table(spark, rows, "key int, value string"), ["key"], 4, seed=7))
+    numbered = inline_table(spark, [(n, *row) for n, row in enumerate(rows)], "n int, key int, value string")
+    sample = rows_of(sample_per_group(numbered, ["key"], 4, seed=7, place=F.col("n")).select("key", "value"))
 
     assert Counter(group for group, _ in sample) == dict.fromkeys(range(groups), 4)
     assert Counter(sample) <= Counter(rows)
@@ -122,9 +123,9 @@ def test_a_sample_gives_every_copy_of_a_row_its_own_chance(spark):
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_partitioning(spark):
     rows = spark.range(1000).withColumn("key", F.lit(0))
-    sample = rows_of(sample_per_group(rows, ["key"], 10, seed=1))
-    assert sample == rows_of(sample_per_group(rows.repartition(7), ["key"], 10, seed=1))
-    assert sample != rows_of(sample_per_group(rows, ["key"], 10, seed=2))
+    sample = rows_of(sample_per_group(rows, ["key"], 10, seed=1, place=F.col("id")))
+    assert sample == rows_of(sample_per_group(rows.repartition(7), ["key"], 10, seed=1, place=F.col("id")))
+    assert sample != rows_of(sample_per_group(rows, ["key"], 10, seed=2, place=F.col("id")))
 
 
 def test_missing_counts_fail_their_checks(spark):

@@ -14,14 +14,18 @@ from callsheet.plans.exports.loading import csv_scan
 from callsheet.plans.feed.erasure import purge_deleted_people
 from callsheet.plans.identity.names import alias_clusters, near_duplicate_names
 from callsheet.plans.popularity.rankings import full_popularity_ranking, top_people_overall
+from callsheet.plans.quality.profiling import stratified_review_sample
 from callsheet.plans.reporting.publishing import partitioned_scan
 from callsheet.plans.reporting.summaries import department_stats, top_three_by_department
 from callsheet.rules import DEPARTMENT
 from callsheet.sources.csv_files import CsvFiles
 from callsheet.sources.departments import replace_by_department
 from callsheet.sources.tables import read_cleaned
+from callsheet.streaming.messages import HourlyActivity, MessageRouter
+from callsheet.streaming.tiers import TierChanges
 from tests.comparing import assert_matches_sql
 from tests.definitions import DEFINITIONS
+from tests.measuring import shuffle_reads
 
 ROWS = 60_000
 
@@ -107,3 +111,47 @@ def test_a_dominant_department_is_written_by_many_tasks(tmp_path, configure, ske
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32KB")
     table = replace_by_department(skewed, str(tmp_path / "table"))
     assert largest_share(table.read(), F.input_file_name()) < 0.25
+
+
+def test_a_large_sample_shuffles_only_candidates(spark, large_sample):
+    sample = stratified_review_sample(spark, large_sample, rows_per_department=5000)
+    assert "row_number(), 5000, Partial" in plan_of(sample)
+    with shuffle_reads(spark) as stages:
+        drawn = len(sample.collect())
+    assert drawn <= sum(map(sum, stages)) < 1.2 * drawn
+
+
+def messages(spark, first, end):
+    """Made-up messages, one a second from the same midnight on; every other one is for one person."""
+    return spark.range(first, end, numPartitions=16).selectExpr(
+        "id AS update_id",
+        "if(id % 2 = 0, 0, id % 1000) AS person_id",
+        "'upsert' AS change_type",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-03-01 00:00:00') AS changed_at",
+        "changed_at AS received_at",
+        *("'Ann' AS name", "1 AS gender", f"'Acting' AS {DEPARTMENT}", "'Ann' AS original_name"),
+        "double(pmod(hash(id), 50)) AS popularity",
+        "false AS is_late",
+    )
+
+
+@pytest.mark.parametrize("job_type", [MessageRouter, HourlyActivity, TierChanges])
+def test_a_small_batch_does_not_shuffle_the_stored_log(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    job.process(messages(spark, 10, ROWS), 0)
+    with shuffle_reads(spark) as stages:
+        job.process(messages(spark, 9, 12).union(messages(spark, ROWS, ROWS + 10)).coalesce(1), 1)
+    assert max(map(sum, stages)) < ROWS / 100
+
+
+def test_tier_changes_split_the_hot_person_when_no_lookup_is_small(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32KB")
+    job = TierChanges(spark, str(tmp_path))
+    job.process(messages(spark, 1000, ROWS), 0)
+
+    monkeypatch.setattr(lookup, "FIELD_OVERHEAD_BYTES", 2**40)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32KB")
+    with shuffle_reads(spark) as stages:
+        job.process(messages(spark, 0, 1000), 1)
+    assert max(map(max, stages)) < 0.15 * ROWS

@@ -37,6 +37,13 @@ def test_every_department_reads_back_as_the_same_text(spark, tmp_path):
         assert_same_rows(table.read(department), [row for row in people if row[2] == department])
 
 
+def test_a_long_department_reads_back_with_plain_spark(spark, tmp_path):
+    departments = [("x" * 100,), ("y" * 234,), ("/" * 78,), ("ә" * 117,)]
+    people = [person(department=department) for (department,) in departments]
+    replace_by_department(inline_table(spark, people, SCHEMAS["people"]), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("known_for_department"), departments)
+
+
 def test_vanished_departments_go_whatever_the_session_prefers(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     path = str(tmp_path / "table")
