@@ -4,6 +4,9 @@ Two entries that share a name key or an original-name key are either one person
 The archive has examples of both, from which a logistic model learns how much each agreement
 says. That evidence is weighed against the odds that the list itself gives: how often a person
 is entered twice, against how many namesakes so common a name is bound to have.
+
+Names agree only as a whole. One with a hyphenated addition also agrees with the name without it,
+but never with one that has another addition: Lind-Berg may be Lind, while Min-jun is not Min-ho.
 """
 
 import math
@@ -19,11 +22,10 @@ from callsheet.operators.components import connected_components
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_previous
 from callsheet.operators.regression import LinearModel, fit_logistic, probability
-from callsheet.plans.archive.snapshots import ENTRY_ORDER
 from callsheet.plans.identity.name_keys import name_keys
 from callsheet.rules import DEPARTMENT, PERSON_COLUMNS
 from callsheet.sources.tables import read_table
-from callsheet.workspace import checkpoint, work_folder
+from callsheet.workspace import checkpoint, output_folder
 
 NAME_FIELDS = ("name_key", "original_key")
 FIELDS = (*NAME_FIELDS, "gender", DEPARTMENT)
@@ -48,10 +50,9 @@ def match_people(people: DataFrame, daily: DataFrame) -> tuple[DataFrame, Linear
     """
     digest = F.unhex(F.md5(F.to_json(F.struct(*PERSON_COLUMNS))))
     entries = checkpoint(count_by(people, *PERSON_COLUMNS).withColumn("id", digest))
-    archived = checkpoint(_first_and_last_entries(daily))
-    keys = lookup_table(name_keys(entries, archived))
+    keys = lookup_table(name_keys(entries, daily))
 
-    model = _learn_evidence(_describe(archived, keys))
+    model = _learn_evidence(_describe(daily.withColumnRenamed("person_id", "id"), keys))
     links = checkpoint(_likely_links(_describe(entries, keys), model, _repeat_rate(keys)))
     surest = (
         links.select(F.explode(F.array("a", "b")).alias("id"), "probability")
@@ -68,17 +69,10 @@ def same_person_matching(spark: SparkSession, tables: str) -> DataFrame:
     """Give every distinct entry of the list a key that it shares with the same person's others."""
     people, daily = read_table(spark, tables, "people"), read_table(spark, tables, "people_daily")
     persons, model = match_people(people, daily)
-    model.save(spark, work_folder(spark, "matching-model"))
+    model.save(spark, output_folder(spark, "matching-model"))
     return persons
 
 
-def _first_and_last_entries(daily: DataFrame) -> DataFrame:
-    """Each person's two entries that lie furthest apart, and so differ most; or their only one."""
-    entry = F.struct(*ENTRY_ORDER, *PERSON_COLUMNS)
-    ends = daily.groupBy("person_id").agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
-    return ends.select(F.col("person_id").alias("id"), F.inline(F.array_distinct("ends")))
-
-
 def _repeat_rate(keys: DataFrame) -> float:
     """How many other entries an entry's person has on average.
 
@@ -92,37 +86,54 @@ def _repeat_rate(keys: DataFrame) -> float:
 
 
 def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``entry``, a struct of all that a comparison looks at. Hashes keep it narrow."""
+    """Add ``entry``, a struct of all that a comparison looks at. Hashes keep it narrow.
+
+    A row whose names have an addition comes a second time, ``is_shortened`` by it.
+    """
     # The bearers of a common name can be counted; for a rare one its words are the better guide.
     others = F.greatest("as_name", "as_original", F.lit(2)) - 2
     namesakes = (others + 1) * F.col("expected") / (F.col("expected") + 1)
-    names = keys.select("text", "key", namesakes)
+    names = keys.select("text", F.struct("key", "shorter_key", namesakes.alias("namesakes")))
+    is_shortened = F.col("is_shortened")
+
+    def key(role: str) -> Column:
+        return F.coalesce(F.when(is_shortened, F.col(f"{role}.shorter_key")), f"{role}.key")
+
     entry = F.struct(
         "id",
-        *NAME_FIELDS,
-        "namesakes",
-        "original_namesakes",
+        F.xxhash64("id").alias("number"),
+        is_shortened,
+        key("current").alias("name_key"),
+        key("original").alias("original_key"),
+        F.col("current.namesakes"),
+        F.col("original.namesakes").alias("original_namesakes"),
         "gender",
         F.xxhash64(DEPARTMENT).alias(DEPARTMENT),
         F.asinh(F.coalesce("popularity", F.lit(0.0))).alias("level"),
     )
     return (
-        rows.join(names.toDF("name", "name_key", "namesakes"), "name", "left")
-        .join(names.toDF("original_name", "original_key", "original_namesakes"), "original_name", "left")
+        rows.join(names.toDF("name", "current"), "name", "left")
+        .join(names.toDF("original_name", "original"), "original_name", "left")
+        .withColumn("is_shortened", F.explode(F.lit([False, True])))
+        .where(~is_shortened | F.coalesce("current.shorter_key", "original.shorter_key").isNotNull())
         .withColumn("entry", entry)
     )
 
 
-def _namesakes(same_name: Column, same_original: Column) -> Column:
-    """The namesakes to expect of the rarer of the names that an entry shares with another."""
-    rarer = F.least(
-        F.when(same_name, F.col("entry.namesakes")), F.when(same_original, F.col("entry.original_namesakes"))
-    )
-    return F.greatest(rarer, F.lit(MIN_NAMESAKES))
+def _namesakes(entry: Column, same_name: Column, same_original: Column) -> Column:
+    """The namesakes to expect of the rarer of the names that an entry shares with another.
+
+    A shortened entry does not know how common its shorter name is; the other entry does.
+    """
+    rarer = F.least(F.when(same_name, entry["namesakes"]), F.when(same_original, entry["original_namesakes"]))
+    return F.greatest(F.when(~entry["is_shortened"], rarer), F.lit(MIN_NAMESAKES))
 
 
 def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]) -> DataFrame:
-    """Compare each ``entry`` with the ``other`` just before it among those equal in a blocking."""
+    """Compare each ``entry`` with the unshortened ``other`` just before it among those equal in a blocking.
+
+    Blocks that hold shortened entries are also walked backwards. ``order`` names numeric columns.
+    """
     entry, other, blocking = F.col("entry"), F.col("other"), F.col("blocking")
     options = (
         F.struct(*(F.lit(field in fields).alias(field) for field in FIELDS), F.lit(limit).alias("limit"))
@@ -130,14 +141,18 @@ def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]
     )
     compared = {field: F.when(blocking[field], entry[field]) for field in FIELDS}
     block = F.xxhash64(blocking, *map(F.xxhash64, compared.values()))
-    members = (
+    members = checkpoint(
         described.withColumn("blocking", F.explode(F.array(*options)))
         .where(F.coalesce(*(compared[field] for field in NAME_FIELDS)).isNotNull())
-        .where(_namesakes(*(blocking[field] for field in NAME_FIELDS)) < blocking["limit"])
+        .where(_namesakes(entry, *(blocking[field] for field in NAME_FIELDS)) < blocking["limit"])
         .select(*described.columns, block.alias("block"))
     )
-    pairs = with_previous(members, ["block"], order, entry, "other").dropna(subset="other")
-    return pairs.select("entry", "other").distinct().withColumns(_evidence(entry, other))
+    two_way = lookup_table(members.where(entry["is_shortened"]).select("block").distinct())
+    backwards = members.join(two_way, "block", "left_semi").withColumn("step", F.lit(-1))
+    walks = members.withColumn("step", F.lit(1)).unionByName(backwards)
+    places = [F.col("step") * F.col(column).cast("double") for column in order]
+    pairs = with_previous(walks, ["block", "step"], places, F.when(~entry["is_shortened"], entry), "other")
+    return pairs.dropna(subset="other").select("entry", "other").distinct().withColumns(_evidence(entry, other))
 
 
 def _evidence(entry: Column, other: Column) -> dict[str, Column]:
@@ -154,7 +169,7 @@ def _evidence(entry: Column, other: Column) -> dict[str, Column]:
 def _learn_evidence(archived: DataFrame) -> LinearModel:
     """Learn the log of how much likelier a pair's evidence is for one person than for namesakes.
 
-    In order of ids, neighbours are a person's own two entries or two arbitrary namesakes. How
+    In order of ids, neighbours are two of a person's own entries or two arbitrary namesakes. How
     often each kind occurs says nothing about the list, so those odds are taken out again.
     """
     by_any_name = {(field,): math.inf for field in NAME_FIELDS}
@@ -186,13 +201,18 @@ def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float) ->
         for fields in combinations(FIELDS, count)
         if fields[0] in NAME_FIELDS
     }
-    prior = F.log(repeat_rate / _namesakes(*map(F.col, NAME_FIELDS)))
+    pairs = _neighbours(entries.select("entry"), blockings, ["entry.level", "entry.number"])
+    return _likely(pairs, model, repeat_rate)
+
+
+def _likely(pairs: DataFrame, model: LinearModel, repeat_rate: float) -> DataFrame:
+    """Of pairs with their evidence, those that share a name and are likelier one person than not."""
+    entry, other = F.col("entry"), F.col("other")
+    shares_name = F.greatest(*(entry[field] == other[field] for field in NAME_FIELDS))
+    namesakes = F.greatest(*(_namesakes(side, *map(F.col, NAME_FIELDS)) for side in (entry, other)))
+    chance = probability(F.log(repeat_rate / namesakes) + model.score())
     return (
-        _neighbours(entries.select("entry"), blockings, ["entry.level", "entry.id"])
-        .select(
-            F.col("entry.id").alias("a"),
-            F.col("other.id").alias("b"),
-            probability(prior + model.score()).alias("probability"),
-        )
+        pairs.where(shares_name & ~other["is_shortened"] & (entry["id"] != other["id"]))
+        .select(entry["id"].alias("a"), other["id"].alias("b"), chance.alias("probability"))
         .where(F.col("probability") > 0.5)
     )

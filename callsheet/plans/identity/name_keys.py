@@ -1,6 +1,6 @@
-"""Reduce the ways of writing a name to one key, and tell how common each key is."""
+"""Reduce the ways of writing a whole name to one key, and tell how common each key is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.functions.text import fold_name
@@ -8,10 +8,11 @@ from callsheet.operators.lookup import lookup_table
 from callsheet.operators.typos import edit_keys
 from callsheet.workspace import checkpoint
 
-# A word, unless a hyphen ties it to the one before: such parts come and go with marriages.
-WORD_PATTERN = r"(?<![\p{L}\p{N}]-?)[\p{L}\p{N}]+"
-# In shorter words one edit more often gives another name than a typo.
-MIN_RESPELLED_LENGTH = 4
+WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word that a hyphen ties to the end of a name, or of a surname before a comma, as a marriage does.
+ADDITION_PATTERN = r"(?<=[\p{L}\p{N}])-[\p{L}\p{N}]++(?=,|\z)"
+# In a shorter name, as most Chinese and Korean ones are, one edit gives another name, not a typo.
+MIN_RESPELLED_LENGTH = 6
 # A word found in this many different original names is taken to be spelled right.
 TRUSTED_SUPPORT = 2
 
@@ -19,30 +20,48 @@ TRUSTED_SUPPORT = 2
 def name_keys(listed: DataFrame, archived: DataFrame) -> DataFrame:
     """Give every ``text`` that either table uses as a name or original name its ``key``.
 
-    The key ignores case, accents, punctuation, word order, hyphenated additions and single
-    typos. Texts without a word, such as a lone hyphen, get no row. ``as_name`` and
-    ``as_original`` count the key's uses in ``listed``, and ``expected`` is how many there would
-    be if words combined at random.
+    The key covers all words of the name. It ignores case, accents, punctuation, word order and one
+    typo, which may be a lost space. A name with a hyphenated addition also has the ``shorter_key``
+    that it had without it. Texts without a word, such as a lone hyphen, get no row.
+
+    ``as_name`` and ``as_original`` count the key's uses in ``listed``, and ``expected`` is how many
+    there would be if words combined at random.
     """
     texts = checkpoint(_count_uses(listed, archived).withColumn("folded", fold_name(F.col("text"))))
-    words = texts.withColumn("word", F.explode(F.regexp_extract_all("folded", F.lit(WORD_PATTERN), 0)))
+    texts = texts.withColumn("spelling", F.array_join(_words(F.col("folded")), " "))
+    words = texts.withColumn("word", F.explode(_words(F.col("folded"))))
     vocabulary = words.groupBy("word").agg(
         F.count_if("is_original").alias("support"),
         F.greatest(F.sum("as_name"), F.sum("as_original")).alias("bearers"),
     )
 
     size = listed.count()
-    share = F.least((F.col("meant.bearers") + 1) / (size + 1), F.lit(1.0))
-    keyed = checkpoint(
-        words.join(lookup_table(_respell(checkpoint(vocabulary))), "word")
-        .groupBy("text", "as_name", "as_original")
-        .agg(
-            F.xxhash64(F.sum(F.xxhash64("meant.word").cast("decimal(20, 0)"))).alias("key"),
-            (size * F.product(share)).alias("expected"),
-        )
+    shorter = F.regexp_replace("folded", ADDITION_PATTERN, "")
+    reading = F.struct(
+        F.min("support").alias("support"),
+        F.round(F.sum(F.log(F.least((F.col("bearers") + 1) / (size + 1), F.lit(1.0)))), 6).alias("log_share"),
+        _key(F.col("folded")).alias("key"),
+        F.when(shorter != F.col("folded"), _key(shorter)).alias("shorter_key"),
+    )
+    readings = checkpoint(
+        words.join(lookup_table(vocabulary), "word")
+        .groupBy("text", "folded", "spelling", "as_name", "as_original")
+        .agg(reading.alias("meant"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    uses = keyed.groupBy("key").agg(*(F.sum(role).alias(role) for role in ("as_name", "as_original")))
-    return keyed.select("text", "key", "expected").join(lookup_table(uses), "key")
+    meant = F.coalesce("corrected", "meant")
+    keyed = readings.join(lookup_table(_corrections(readings)), "number", "left").withColumn("meant", meant)
+    uses = keyed.groupBy("meant.key").agg(*(F.sum(role).alias(role) for role in ("as_name", "as_original")))
+    expected = (size * F.exp("meant.log_share")).alias("expected")
+    return keyed.select("text", "meant.key", "meant.shorter_key", expected).join(lookup_table(uses), "key")
+
+
+def _words(folded: Column) -> Column:
+    return F.regexp_extract_all(folded, F.lit(WORD_PATTERN), 0)
+
+
+def _key(folded: Column) -> Column:
+    return F.xxhash64(F.sort_array(_words(folded)))
 
 
 def _count_uses(listed: DataFrame, archived: DataFrame) -> DataFrame:
@@ -63,16 +82,14 @@ def _count_uses(listed: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def _respell(vocabulary: DataFrame) -> DataFrame:
-    """The word ``meant`` by each word: itself, or the best-attested word that it is a typo of.
+def _corrections(readings: DataFrame) -> DataFrame:
+    """For names with a doubtful word: the better-attested whole name that they are a typo of.
 
-    Words that share a key differ by one letter or by two swapped ones. Each key elects its best
-    word, so no pairs of words are formed.
+    Names that share an edit key differ by one character or by two swapped ones. Each key elects its
+    best name, so no pairs of names are formed.
     """
-    words = vocabulary.select("word", "support", F.struct("support", "bearers", "word").alias("meant"))
-    keys = edit_keys(words.where(F.length("word") >= MIN_RESPELLED_LENGTH), "word")
-    elected = keys.groupBy("key").agg(F.max("meant").alias("meant"))
-    doubtful = keys.where(F.col("support") < TRUSTED_SUPPORT).select("word", "key")
-    corrections = doubtful.join(elected.hint("merge"), "key").select("word", "meant")
-    options = corrections.union(words.select("word", "meant"))
-    return options.groupBy("word").agg(F.max("meant").alias("meant"))
+    names = readings.where(F.length("spelling") >= MIN_RESPELLED_LENGTH).select("number", "spelling", "meant")
+    doubtful = edit_keys(names.where(F.col("meant.support") < TRUSTED_SUPPORT), "spelling")
+    elected = edit_keys(names, "spelling").groupBy("key").agg(F.max("meant").alias("corrected"))
+    better = doubtful.join(elected.hint("merge"), "key").where(F.col("corrected") > F.col("meant"))
+    return better.groupBy("number").agg(F.max("corrected").alias("corrected"))

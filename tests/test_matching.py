@@ -4,25 +4,55 @@ import itertools
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from callsheet.plans.identity.matching import same_person_matching
+from callsheet.operators.regression import LinearModel
+from callsheet.plans.identity import matching
+from callsheet.plans.identity.matching import match_people, same_person_matching
 from callsheet.plans.identity.name_keys import name_keys
 from callsheet.rules import PERSON_COLUMNS
 from callsheet.sources.tables import SCHEMAS, inline_table, read_table
 from tests.building import day, person, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, stored_path
 
 DAMAGES = {
     "none": lambda name: name,
     "typo": lambda name: name[:-3] + "x" + name[-2:],
+    "lost space": lambda name: name.replace(" ", ""),
     "swapped words": lambda name: " ".join(reversed(name.split())),
     "case and spaces": lambda name: f" {name.upper()}",
     "married": lambda name: f"{name}-Quist",
     "renamed": lambda name: name[::-1],
 }
 
+STRANGERS = [
+    ("Gwak Min-jun", "Gwak Min-ho"),
+    ("Jean-Luc Vexin", "Jean-Paul Vexin"),
+    ("Omar Al-Qadri", "Omar Al-Zubaidi"),
+]
+SAME_PERSONS = [
+    ("Quillon Brastock", "QuillonBrastock"),
+    ("Wyn Oxley", "Wyn Oxley-Chivers"),
+    ("Zev Wyx", "Zev Wix"),
+]
+
+
+def alike_but_for_names(names):
+    return frozenset(person(name, "Sound", 5 + place / 100, 2, name) for place, name in enumerate(names))
+
+
+def pairs_within(groups):
+    return {frozenset(pair) for group in groups for pair in itertools.combinations(group, 2)}
+
+
+def matched_pairs(persons):
+    entries = defaultdict(list)
+    for row in persons.collect():
+        entries[row.person_key].append(row[: len(PERSON_COLUMNS)])
+    return pairs_within(entries.values())
+
 
 def made_up_persons(chance, count):
     """Persons with a few very common names and a long tail of rare ones."""
@@ -51,15 +81,12 @@ def outcome(spark, tmp_path_factory):
         daily += [(2 * person_id, day(1), person_id, *entry), (2 * person_id + 1, day(9), person_id, *later)]
     repeats = [
         (entry, seen_again(chance, entry, damage), damage)
-        for entry, damage in zip(listed[:180], itertools.cycle(DAMAGES))
+        for entry, damage in zip(listed[: 30 * len(DAMAGES)], itertools.cycle(DAMAGES))
     ]
     people = [*listed, *(repeat for _, repeat, _ in repeats), person(None), person("-"), person(" ")]
+    people += [entry for names in STRANGERS + SAME_PERSONS for entry in alike_but_for_names(names)]
     tables = write_tables(tmp_path_factory.mktemp("matching"), people=people, people_daily=daily)
-
-    entries = defaultdict(list)
-    for row in same_person_matching(spark, tables).collect():
-        entries[row.person_key].append(row[: len(PERSON_COLUMNS)])
-    matched = {frozenset(pair) for group in entries.values() for pair in itertools.combinations(group, 2)}
+    matched = matched_pairs(same_person_matching(spark, tables))
     return {frozenset(pair): damage for *pair, damage in repeats}, matched
 
 
@@ -75,17 +102,72 @@ def test_most_repeats_are_found_whatever_the_damage(outcome, damage):
     assert len(wanted & matched) / len(wanted) > 0.5
 
 
+@pytest.mark.parametrize("names", STRANGERS + SAME_PERSONS)
+def test_whole_names_decide(outcome, names):
+    _, matched = outcome
+    assert (alike_but_for_names(names) in matched) == (names in SAME_PERSONS)
+
+
+def test_precision_and_recall_on_persons_held_out_of_the_archive(spark, sample):
+    archive = pd.read_parquet(f"{sample}/people_daily.parquet").sort_values(["snapshot_date", "entry_id"])
+    ends = archive[archive.person_id % 2 == 1].groupby("person_id").entry_id.agg(["first", "last"])
+    daily = read_table(spark, sample, "people_daily")
+    listed = daily.where(F.col("entry_id").isin([*ends["first"].tolist(), *ends["last"].tolist()[::4]]))
+    entries = defaultdict(set)
+    for person_id, *entry in listed.select("person_id", *PERSON_COLUMNS).collect():
+        entries[person_id].add(tuple(entry))
+
+    persons, _ = match_people(listed.select(*PERSON_COLUMNS), daily.where(F.col("person_id") % 2 == 0))
+    true_pairs, matched = pairs_within(entries.values()), matched_pairs(persons)
+    precision, recall = (len(matched & true_pairs) / len(pairs) for pairs in (matched, true_pairs))
+    print(f"Precision {precision:.2f} and recall {recall:.2f} on {len(true_pairs)} pairs")
+    assert precision > 0.9
+    assert recall > 0.8
+
+
+def test_comparing_neighbours_connects_what_comparing_all_pairs_does(spark):
+    chance = random.Random(1)
+    names = [f"{first} {last}" for first in ("Marta", "Oleg") for last in ("Lind", "Lind-Berg", "Lind-Quist", "Ek")]
+    rows = [
+        (number, *person(name, chance.choice("AS"), chance.lognormvariate(2, 2), chance.choice([1, 2]), original))
+        for number, name in enumerate(chance.choices(names, range(1, 9), k=120))
+        for original in [chance.choice([name, name, None, chance.choice(names)])]
+    ]
+    people = inline_table(spark, rows, f"id bigint, {SCHEMAS['people']}")
+    entries = matching._describe(people, name_keys(people, people)).select("entry").checkpoint()
+    weights = {"name_key": 3, "original_key": 2, "gender": 1, "known_for_department": 1, "closeness": 5}
+    model = LinearModel(-2.5, weights | {"telling_original": 1})
+
+    everyone = entries.crossJoin(entries.toDF("other"))
+    all_pairs = everyone.withColumns(matching._evidence(F.col("entry"), F.col("other")))
+
+    def groups(links):
+        found = {number: frozenset([number]) for number in range(len(rows))}
+        for one, other, _ in links.collect():
+            found |= dict.fromkeys(united := found[one] | found[other], united)
+        return set(found.values())
+
+    expected = groups(matching._likely(all_pairs, model, 0.5))
+    assert 20 < len(expected) < 110
+    assert groups(matching._likely_links(entries, model, 0.5)) == expected
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_distinct_entry_gets_one_key(spark, request, tables):
+def test_every_distinct_entry_gets_one_key(spark, request, capsys, tables):
     folder = request.getfixturevalue(tables)
     entries = read_table(spark, folder, "people").groupBy(*PERSON_COLUMNS).count()
     keyed = same_person_matching(spark, folder).dropna(subset="person_key")
     assert_same_rows(keyed.select(*PERSON_COLUMNS, "row_count"), rows_of(entries))
+    stored = LinearModel.load(spark, stored_path(capsys.readouterr().out, "matching-model"))
+    assert ("name_key" in stored.weights) == (tables == "awkward")
 
 
 def test_ways_of_writing_a_name_share_one_key(spark):
-    variants = ["Marta Lind", "LIND, Márta", "Marta Lind-Berg", "Matra Lind", "Marta Lindd"]
-    rows = [person(name, original="Marta Lind") for name in [*variants, "Marta Berg", "-"]]
+    variants = ["Marta Lind", "LIND, Márta", "MartaLind", "Matra Lind", "Marta Lindd"]
+    rows = [person(name, original="Marta Lind") for name in [*variants, "Marta Berg", "Marta Lind-Berg", "-"]]
     people = inline_table(spark, rows, SCHEMAS["people"])
-    groups = name_keys(people, people).groupBy("key", "as_name").agg(F.sort_array(F.collect_list("text")))
-    assert_same_rows(groups.drop("key"), [(5, sorted(variants)), (1, ["Marta Berg"])])
+    keys = name_keys(people, people)
+    groups = keys.groupBy("key", "as_name").agg(F.sort_array(F.collect_list("text")))
+    assert_same_rows(groups.drop("key"), [(5, sorted(variants)), (1, ["Marta Berg"]), (1, ["Marta Lind-Berg"])])
+    by_text = {row.text: row for row in keys.collect()}
+    assert by_text["Marta Lind-Berg"].shorter_key == by_text["Marta Lind"].key
