@@ -3,46 +3,50 @@
 The model starts from the departments of rows with the same *profile* (gender label and size of
 score), and moves towards those of the row's *namesakes*: complete rows with the same name,
 original name and gender. How much the profile should weigh against them is learned by leaving
-each complete row out in turn, which for a model made of counts is a mere subtraction.
+each complete row out in turn, which for a model made of counts is a mere subtraction. One person
+in five takes no part in learning the profiles or that weight, and serves to measure the model.
 
-Where one department dominates it is nearly always the best guess. The confidence and the
-runner-up then tell which suggestions deserve a second look.
+Where one department dominates it is nearly always the best guess. The confidence, the runner-up
+and ``prior_only`` then tell which suggestions deserve a second look.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import count_by
 from callsheet.operators.lookup import lookup_table
 from callsheet.plans.quality.cleaning import match_spellings, rejected_rows
 from callsheet.rules import DEPARTMENT, gender_label, is_complete
+from callsheet.sources.parquet import replace_table
 from callsheet.sources.tables import SCHEMAS, inline_table, read_settings, read_table
-from callsheet.workspace import checkpoint
+from callsheet.workspace import checkpoint, output_folder
 
 # The weights tried for a profile, in namesakes; and that of the whole list in a profile, in rows.
 PROFILE_WEIGHTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
 LIST_WEIGHT = 50.0
+PERSONS_PER_HELD_OUT = 5
 
 
 class Evaluation(NamedTuple):
-    """How well left-out rows were predicted, beside going by the departments' sizes alone."""
+    """How well held-out persons were predicted, beside going by the departments' sizes alone."""
 
     log_loss: float
     baseline_log_loss: float
     accuracy: float
     baseline_accuracy: float
+    recall: dict[str, float]
 
 
 @dataclass(frozen=True)
 class DepartmentModel:
     """Counts by department, as arrays in the order of ``departments``.
 
-    A model that had no rows to learn from has no ``evaluation``.
+    A model that had no persons to hold out has no ``evaluation``.
     """
 
     departments: Sequence[str]
@@ -53,7 +57,11 @@ class DepartmentModel:
     evaluation: Evaluation | None = None
 
     def suggest(self, rows: DataFrame) -> DataFrame:
-        """Add ``suggested_department``, its ``confidence``, the ``runner_up`` and the ``namesake_rows``."""
+        """Add ``suggested_department``, its ``confidence``, the ``runner_up`` and the ``namesake_rows``.
+
+        ``prior_only`` marks a suggestion that no namesake supports and that is merely the largest department.
+        """
+        largest = max(zip(self.list_shares, self.departments, strict=True), default=(0, None))[1]
         nothing = F.lit([0] * len(self.departments))
         profile, namesakes = F.coalesce("profile_counts", nothing), F.coalesce("person_counts", nothing)
         options = F.arrays_zip(
@@ -72,9 +80,24 @@ class DepartmentModel:
                 best["share"].alias("confidence"),
                 second["department"].alias("runner_up"),
                 _total(namesakes).cast("bigint").alias("namesake_rows"),
+                (F.col("person_counts").isNull() & (best["department"] == largest)).alias("prior_only"),
             )
         )
 
+    def save(self, path: str) -> None:
+        """Replace the model stored at ``path``."""
+        settings = [(list(self.departments), list(self.list_shares), self.profile_weight)]
+        schema = "departments array<string>, list_shares array<double>, profile_weight double"
+        replace_table(inline_table(self.by_person.sparkSession, settings, schema), f"{path}/settings")
+        replace_table(self.by_profile, f"{path}/by_profile")
+        replace_table(self.by_person, f"{path}/by_person")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        counts = {name: lookup_table(spark.read.parquet(f"{path}/{name}")) for name in ("by_profile", "by_person")}
+        return cls(**spark.read.parquet(f"{path}/settings").first().asDict(), **counts)
+
 
 def fit_department_model(people: DataFrame, departments: Sequence[str]) -> DepartmentModel:
     """Learn from the distinct complete rows whose department is, up to spelling, an accepted one."""
@@ -82,24 +105,31 @@ def fit_department_model(people: DataFrame, departments: Sequence[str]) -> Depar
     counts = F.array(*(F.count_if(F.col("place") == place) for place in range(len(departments))))
     counts = counts.cast("array<bigint>")
     by_person = lookup_table(examples.groupBy("person").agg(counts.alias("person_counts")))
-    by_profile = lookup_table(examples.groupBy("profile").agg(counts.alias("profile_counts")))
-    (sizes,) = examples.agg(counts).first()
-    total = sum(sizes)
-    list_shares = [(size + 1) / (total + len(sizes)) for size in sizes]
-    if total == 0:
-        return DepartmentModel(departments, list_shares, by_profile, by_person)
-
-    cases = count_by(examples.join(by_person, "person"), "profile", "place", "person_counts", name="rows")
-    best = _try_weights(cases.join(by_profile, "profile"), list_shares).orderBy("log_loss", "weight").first()
-    baseline_log_loss = -math.sumprod(sizes, map(math.log, list_shares)) / total
-    evaluation = Evaluation(best["log_loss"], baseline_log_loss, best["accuracy"], max(sizes) / total)
-    return DepartmentModel(departments, list_shares, by_profile, by_person, best["weight"], evaluation)
+    training = examples.where(~F.col("held_out"))
+    by_profile = lookup_table(training.groupBy("profile").agg(counts.alias("profile_counts")))
+    (sizes,) = training.agg(counts).first()
+    list_shares = [(size + 1) / (sum(sizes) + len(sizes)) for size in sizes]
+    model = DepartmentModel(departments, list_shares, by_profile, by_person)
+    if sum(sizes) == 0:
+        return model
+
+    kinds = "held_out", "profile", "place", "person_counts"
+    cases = count_by(examples.join(by_person, "person"), *kinds, name="rows")
+    # A few numbers for each department and weight.
+    trials = _try_weights(cases.join(by_profile, "profile", "left"), list_shares).collect()
+    losses = dict.fromkeys(PROFILE_WEIGHTS, 0.0)
+    for trial in trials:
+        losses[trial["weight"]] += 0.0 if trial["held_out"] else trial["loss"]
+    weight = min(losses, key=losses.get)
+    held_out = [trial for trial in trials if trial["held_out"] and trial["weight"] == weight]
+    return replace(model, profile_weight=weight, evaluation=_evaluate(held_out, model) if held_out else None)
 
 
 def missing_department_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every named row without a department, with a suggested one and how sure the model is."""
     people = read_table(spark, tables, "people")
     model = fit_department_model(people, [name for (name,) in read_settings(spark, tables, "departments")])
+    model.save(output_folder(spark, "department-model"))
     print(f"Held-out quality: {model.evaluation}")
     return model.suggest(rejected_rows(people).where(F.col("name").isNotNull()).drop("reason"))
 
@@ -115,28 +145,41 @@ def _examples(people: DataFrame, departments: Sequence[str]) -> DataFrame:
         .select(_person().alias("person"), "gender", "popularity", "place")
         .distinct()
         .select("person", _profile().alias("profile"), "place")
+        .withColumn("held_out", F.pmod("person", F.lit(PERSONS_PER_HELD_OUT)) == 0)
     )
 
 
 def _try_weights(cases: DataFrame, list_shares: Sequence[float]) -> DataFrame:
-    """For each profile ``weight``, the ``log_loss`` and ``accuracy`` on rows left out of the counts."""
+    """Per profile ``weight`` and department: the ``loss`` and the ``hits`` on rows left out of the counts."""
     own, rows, shares = F.col("place"), F.col("rows"), F.col("shares")
-    profile, namesakes = (
-        F.transform(counts, lambda count, place: count - (place == own).cast("int"))
-        for counts in ("profile_counts", "person_counts")
-    )
+
+    def without_own(counts: Column, is_counted: Column) -> Column:
+        return F.transform(counts, lambda count, place: count - (is_counted & (place == own)).cast("int"))
+
+    profile = without_own(F.coalesce("profile_counts", F.lit([0] * len(list_shares))), ~F.col("held_out"))
+    namesakes = without_own(F.col("person_counts"), F.lit(True))
     is_right = F.array_position(shares, F.array_max(shares)) - 1 == own
     return (
         cases.withColumn("weight", F.explode(F.lit(list(PROFILE_WEIGHTS))))
         .withColumn("shares", _shares(list_shares, profile, namesakes, F.col("weight")))
-        .groupBy("weight")
+        .groupBy("held_out", "weight", "place")
         .agg(
-            (-F.sum(rows * F.log(F.get(shares, own))) / F.sum(rows)).alias("log_loss"),
-            (F.sum(rows * is_right.cast("int")) / F.sum(rows)).alias("accuracy"),
+            F.sum(rows).alias("rows"),
+            (-F.sum(rows * F.log(F.get(shares, own)))).alias("loss"),
+            F.sum(rows * is_right.cast("int")).alias("hits"),
         )
     )
 
 
+def _evaluate(trials: Sequence[Row], model: DepartmentModel) -> Evaluation:
+    rows, loss, hits = (sum(trial[total] for trial in trials) for total in ("rows", "loss", "hits"))
+    shares = model.list_shares
+    baseline_loss = -sum(trial["rows"] * math.log(shares[trial["place"]]) for trial in trials)
+    baseline_hits = sum(trial["rows"] for trial in trials if trial["place"] == shares.index(max(shares)))
+    recall = {model.departments[trial["place"]]: trial["hits"] / trial["rows"] for trial in sorted(trials)}
+    return Evaluation(loss / rows, baseline_loss / rows, hits / rows, baseline_hits / rows, recall)
+
+
 def _profile() -> Column:
     return F.struct(gender_label().alias("label"), F.floor(F.log2("popularity")).alias("size"))
 

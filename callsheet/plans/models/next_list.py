@@ -15,9 +15,8 @@ from callsheet.operators.aggregates import distinct_dates
 from callsheet.operators.regression import LinearModel, fit_least_squares, fit_logistic, probability
 from callsheet.plans.archive.snapshots import DAY, one_entry_per_day, with_calendar
 from callsheet.sources.tables import read_table
-from callsheet.workspace import checkpoint, work_folder
+from callsheet.workspace import checkpoint, output_folder
 
-LOOKBACK_SNAPSHOTS = 28
 # A double overflows a little above e^709.
 MAX_LOG_SCORE = 700.0
 
@@ -34,16 +33,16 @@ def person_days(daily: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     """
     number, log = F.col("snapshot_no"), F.when(F.col("popularity") > 0, F.log("popularity"))
     in_order = Window.partitionBy("person_id").orderBy(number)
-    recent = in_order.rangeBetween(1 - LOOKBACK_SNAPSHOTS, Window.currentRow)
-    mean, stays = F.avg(log).over(recent), F.lead(number).over(in_order).eqNullSafe(number + 1)
+    past = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    mean, stays = F.avg(log).over(past), F.lead(number).over(in_order).eqNullSafe(number + 1)
     features = {
         "log_score": F.coalesce(log, mean),
         "mean_log_score": mean,
         "gap_to_mean": mean - log,
-        "gap_if_new": F.try_divide(mean - log, F.count(log).over(recent)),
+        "gap_if_new": F.try_divide(mean - log, F.count(log).over(past)),
         "last_step": log - F.lag(log).over(in_order),
         "never_scored": mean.isNull(),
-        "presence": F.count("*").over(recent) / F.least(number + 1, F.lit(LOOKBACK_SNAPSHOTS)),
+        "presence": F.count("*").over(past) / (number + 1),
         "just_joined": ~F.lag(number).over(in_order).eqNullSafe(number - 1),
     }
     return with_calendar(one_entry_per_day(daily, "popularity"), days).select(
@@ -75,7 +74,7 @@ def next_day_popularity_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast each score in the latest list from the earlier lists, and print the error."""
     history, held_out = _hold_out_latest(read_table(spark, tables, "people_daily"))
     model = fit_score_model(history)
-    model.save(spark, work_folder(spark, "score-model"))
+    model.save(spark, output_folder(spark, "score-model"))
 
     forecasts = checkpoint(
         history.where(F.col("leaves").isNull() & (F.col("popularity") > 0))
@@ -100,7 +99,7 @@ def list_dropout_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's risk of missing from the latest list, judged from the earlier lists."""
     history, held_out = _hold_out_latest(read_table(spark, tables, "people_daily"))
     model = fit_dropout_model(history)
-    model.save(spark, work_folder(spark, "dropout-model"))
+    model.save(spark, output_folder(spark, "dropout-model"))
 
     risks = checkpoint(
         history.where(F.col("leaves").isNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsheet.rules import DEPARTMENT, GENDER_LABELS, UNKNOWN
 from callsheet.sources.parquet import replace_table
 from callsheet.sources.tables import inline_table, read_cleaned
-from callsheet.workspace import checkpoint, work_folder
+from callsheet.workspace import checkpoint, output_folder
 
 LABELS = (*GENDER_LABELS.values(), UNKNOWN)
 # Directions in which the equations are this much weaker than in the strongest are undetermined.
@@ -58,7 +58,7 @@ def with_expected_popularity(rows: DataFrame, effects: DataFrame) -> DataFrame:
 def expected_popularity_model(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and store the model, and show its score for each department and label it has seen."""
     cells = checkpoint(summarise_cells(read_cleaned(spark, tables)))
-    model = replace_table(fit_effects(cells), work_folder(spark, "usual-score-model"))
+    model = replace_table(fit_effects(cells), output_folder(spark, "usual-score-model"))
     return with_expected_popularity(cells.drop("log_sum"), model.read())
 
 

@@ -1,20 +1,27 @@
 """The models, against a direct solution or on held-out rows. The lists built here are made up."""
 
+import datetime
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from callsheet.operators.regression import LinearModel
-from callsheet.plans.models.departments import fit_department_model, missing_department_model
-from callsheet.plans.models.next_list import list_dropout_risk, next_day_popularity_forecast
+from callsheet.plans.models.departments import DepartmentModel, fit_department_model, missing_department_model
+from callsheet.plans.models.next_list import (
+    DROPOUT_FEATURES,
+    list_dropout_risk,
+    next_day_popularity_forecast,
+    person_days,
+)
 from callsheet.plans.models.usual_score import expected_popularity_model
 from callsheet.rules import DEPARTMENT, GENDER_LABELS, UNKNOWN
-from callsheet.sources.tables import read_settings, read_table
+from callsheet.sources.tables import SCHEMAS, inline_table, read_settings, read_table
 from tests.building import awkward_tables, day, person, write_tables
-from tests.comparing import assert_same_rows, complete_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, complete_rows, rows_of, run_sql, stored_path
 
 LAST_TWO_SNAPSHOTS = """
 WITH entries AS (
@@ -38,8 +45,9 @@ def least_squares_on_all_rows(tables):
     ]
 
 
-def test_usual_scores_are_the_least_squares_fit(spark, awkward):
+def test_usual_scores_are_the_least_squares_fit(spark, awkward, capsys):
     assert_same_rows(expected_popularity_model(spark, awkward), least_squares_on_all_rows(awkward))
+    assert not spark.read.parquet(stored_path(capsys.readouterr().out, "usual-score-model")).isEmpty()
 
 
 def test_usual_scores_where_departments_share_no_label(spark, tmp_path):
@@ -56,20 +64,37 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("tables", "share_of_error"), [("sample", 1.0), ("large_sample", 0.95)])
-def test_forecasts_beat_repeating_the_last_score(spark, request, tables, share_of_error):
+def test_forecasts_beat_repeating_the_last_score(spark, request, capsys, tables, share_of_error):
     forecasts = next_day_popularity_forecast(spark, request.getfixturevalue(tables))
     logs = np.log(forecasts.drop("person_id").toPandas())
     errors = logs.sub(logs.actual_popularity, axis="index").pow(2).mean()
     assert errors.predicted_popularity < share_of_error * errors.previous_popularity
 
+    printed = capsys.readouterr().out
+    figures = re.search(r"log error: (\S+); repeating the last score: (\S+)", printed).groups()
+    assert list(map(float, figures)) == pytest.approx([errors.predicted_popularity, errors.previous_popularity])
+    assert LinearModel.load(spark, stored_path(printed, "score-model")).weights["gap_to_mean"] > 0
+
 
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
-def test_dropout_risks_rank_well_and_are_calibrated(spark, request, tables):
+def test_dropout_risks_rank_well_and_are_calibrated(spark, request, capsys, tables):
     risks = list_dropout_risk(spark, request.getfixturevalue(tables)).toPandas()
     left, stayed = risks.dropout_probability[risks.dropped], risks.dropout_probability[~risks.dropped]
-    assert np.greater.outer(left.to_numpy(), stayed.to_numpy()).mean() > 0.75
+    area = np.greater.outer(left.to_numpy(), stayed.to_numpy()).mean()
+    assert area > 0.75
     assert risks.dropout_probability.mean() == pytest.approx(risks.dropped.mean(), abs=0.05)
 
+    printed = capsys.readouterr().out
+    assert float(re.search(r"ROC curve: (\S+)", printed)[1]) == pytest.approx(area, abs=0.02)
+    assert tuple(LinearModel.load(spark, stored_path(printed, "dropout-model")).weights) == DROPOUT_FEATURES
+
+
+def test_features_cover_the_whole_past(spark):
+    days = [day(1) + datetime.timedelta(number) for number in range(100)]
+    entries = [(n, listed, 7, *person(score=math.exp(100 if n == 0 else 0))) for n, listed in enumerate(days)]
+    history = person_days(inline_table(spark, entries, SCHEMAS["people_daily"]), days)
+    assert history.where("leaves IS NULL").first().mean_log_score == pytest.approx(1.0)
+
 
 def test_everyone_scored_in_the_last_two_lists_gets_a_forecast(spark, awkward):
     expected = f"""{LAST_TWO_SNAPSHOTS}
@@ -108,7 +133,7 @@ def test_a_short_archive_of_one_unchanging_person(spark, tmp_path, predict, days
     assert predict(spark, write_tables(tmp_path, people_daily=entries)).dropna().count() == predictions
 
 
-def test_hidden_departments_are_recovered_from_profiles_and_namesakes(spark, tmp_path):
+def test_hidden_departments_are_recovered_from_profiles_and_namesakes(spark, tmp_path, capsys):
     chance = random.Random(0)
     people, hidden = [], {}
     for number in range(600):
@@ -124,6 +149,13 @@ def test_hidden_departments_are_recovered_from_profiles_and_namesakes(spark, tmp
     suggestions = missing_department_model(spark, tables)
     assert_same_rows(suggestions.select("name", "suggested_department"), hidden.items())
 
+    printed = capsys.readouterr().out
+    assert "recall={'Acting': 1.0, 'Sound': 1.0, 'Stunts': 1.0}" in printed
+    stored = DepartmentModel.load(spark, stored_path(printed, "department-model"))
+    strangers = inline_table(spark, [person("New", None, score) for score in (1.5, 100.5)], SCHEMAS["people"])
+    suggested = stored.suggest(strangers).select("suggested_department", "prior_only")
+    assert_same_rows(suggested, [("Acting", True), ("Stunts", False)])
+
 
 def test_department_chances_beat_the_departments_sizes(spark, large_sample):
     departments = [name for (name,) in read_settings(spark, large_sample, "departments")]
