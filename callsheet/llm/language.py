@@ -38,7 +38,7 @@ class NgramHasher:
 
         Texts are padded with spaces, so no n-gram sees two texts and no row is empty.
         """
-        padded = [f" {text.lower()}{' ' * self.longest}" for text in texts.to_pylist()]
+        padded = [f"{' ' * (self.longest - 1)}{text.lower()} " for text in texts.to_pylist()]
         characters = np.frombuffer("".join([*padded, " " * self.longest]).encode("utf-32-le"), np.uint32)
         size = len(characters) - self.longest
         buckets, state = np.empty((size, self.longest), np.intp), np.ones(size, np.uint32)

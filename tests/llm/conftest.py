@@ -4,6 +4,6 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def small_sample(sample):
+def small_sample(samples):
     """The folder of tables with about 200 documents."""
-    return os.path.join(os.path.dirname(sample), "sf0.001")
+    return os.path.join(samples, "sf0.001")

@@ -31,6 +31,10 @@ ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d", "r", "l"]
 tricky_texts = strategies.lists(strategies.sampled_from(FRAGMENTS + ENDINGS), max_size=14).map("".join)
 
 
+def fragment_soup(seed: int, count: int) -> str:
+    return "".join(random.Random(seed).choices([*FRAGMENTS, *ENDINGS, "'", "'", " "], k=count))
+
+
 def prose(seed: int, count: int, letters: str = "abcdeéfghij") -> str:
     """So many random words; texts with different seeds share no longer passage."""
     draw = random.Random(seed)
