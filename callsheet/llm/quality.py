@@ -23,20 +23,21 @@ MAX_REPEAT_PERCENT = 20
 COMMON_WORDS = 16
 MAX_COMMON_WORD_LENGTH = 4
 MAX_REFERENCE_SYMBOL_SHARE = 0.02
+CHANCE_DEVIATIONS = 3
 
-# Character classes. The bulk of prose is small or caseless letters and the spaces between them; then
-# come capitals, digits and sentence punctuation. All other characters form a last class.
-BULK_CLASS = rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}]"
-RARE_CLASSES = (r"\p{L}", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
+# Character classes. The bulk of prose is small or caseless letters, digits and white space; then come
+# capitals and sentence punctuation. All other characters form a last class.
+BULK_CLASS = rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}\p{{N}}]"
+RARE_CLASSES = (r"\p{L}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
 
 
 @dataclass(frozen=True)
 class Limits:
     """The distances (0 to 1) above which a document fails, and the lengths from which they count."""
 
-    max_char_distance: float = 0.25
-    min_chars: int = 100
-    max_word_distance: float = 0.28
+    max_char_distance: float = 0.12
+    min_chars: int = 200
+    max_word_distance: float = 0.2
     min_words: int = 40
 
 
@@ -169,7 +170,10 @@ def _word_counts(words: Column, common_words: Column) -> Column:
 
 
 def _distance(counts: Column, reference_counts: Column, n_words: Column) -> Column:
-    """The Jensen-Shannon distance, less the divergence that chance gives a text of so many words."""
+    """The Jensen-Shannon distance, less the divergence that chance can give a text of so many words.
+
+    That follows a chi-squared distribution, of which the mean and ``CHANCE_DEVIATIONS`` are allowed for.
+    """
 
     def shares(histogram: Column) -> Column:
         return _let(_total(histogram), lambda total: F.transform(histogram, lambda n: F.try_divide(n, total)))
@@ -179,7 +183,8 @@ def _distance(counts: Column, reference_counts: Column, n_words: Column) -> Colu
 
     def measure(own: Column) -> Column:
         terms = F.zip_with(shares(own), shares(reference_counts), lambda p, q: term(p, q) + term(q, p))
-        chance = F.try_divide(F.size(own) - 1, 8 * math.log(2) * n_words)
+        freedom = F.size(own) - 1
+        chance = F.try_divide(freedom + CHANCE_DEVIATIONS * F.sqrt(2 * freedom), 8 * math.log(2) * n_words)
         return _total(terms, "double") - chance
 
     return _let(_let(counts, measure), lambda excess: F.when(excess < 0, 0.0).otherwise(F.sqrt(excess)))
