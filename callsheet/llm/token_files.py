@@ -39,8 +39,6 @@ IDS_PER_BATCH = 2**20
 _DOCUMENTS = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _FILES = "file string, first_id bigint, n_ids bigint"
 
-_load_vocabulary = lru_cache(maxsize=1)(ByteLevelVocabulary)
-
 
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: Path | str, end_id: int = 0, chunk_ids: int = CHUNK_IDS
@@ -87,6 +85,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(partial(_read_documents, stored.uri()), "doc_id bigint, start bigint, ids binary")
 
 
+@lru_cache(maxsize=1)
+def _load_vocabulary(tokenizer_file: bytes) -> ByteLevelVocabulary:
+    return ByteLevelVocabulary(tokenizer_file)
+
+
 def _write_file(
     folder: str, tokenizer: Broadcast, end_id: int, chunk_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
