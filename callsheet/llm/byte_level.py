@@ -74,7 +74,8 @@ def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
         or tokenizer.normalizer is not None
         or splitting.add_prefix_space
         or not splitting.use_regex
-        or any((model.dropout, model.ignore_merges, model.end_of_word_suffix, model.continuing_subword_prefix))
+        or any((model.dropout, model.ignore_merges))
+        or any((model.end_of_word_suffix, model.continuing_subword_prefix))
         or any(token.lstrip or token.rstrip or token.single_word for token in added)
         or None in map(model.token_to_id, _SPELLING)
     ):

@@ -11,7 +11,7 @@ cut by rank, so a crowded cell is shared among tasks like any other.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -36,6 +36,8 @@ FAN_OUT = 16
 # Added to the squared epsilon, so that rounding can never rule a pair out.
 SLACK = 1e-9
 
+_POINTS = "id bigint, copies bigint, vector array<double>, point array<double>"
+
 
 def embedding_classes(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int = BLOCK_VECTORS
@@ -73,7 +75,7 @@ def embedding_classes(
 
 
 def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
-    """The pairs of ``block`` numbers, ``one <= other``, whose ``point`` boxes are within squared ``reach``."""
+    """The ``block`` numbers ``one <= other`` whose boxes of ``point`` are within the squared ``reach``."""
     axes = range(1 + GRID_AXES)
     lows = F.array(*(F.min(F.col("low")[axis]) for axis in axes)).alias("low")
     highs = F.array(*(F.max(F.col("high")[axis]) for axis in axes)).alias("high")
@@ -91,7 +93,8 @@ def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
         pairs = pairs.repartition("one", "other")
         for side in ("one", "other"):
             parts = F.explode(F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1))
-            pairs = pairs.withColumn(side, parts).join(intervals.toDF(side, f"{side}_low", f"{side}_high"), side)
+            boxed = intervals.toDF(side, f"{side}_low", f"{side}_high")
+            pairs = pairs.withColumn(side, parts).join(boxed, side)
         near = (F.col("one") <= F.col("other")) & (sum(gap * gap for gap in gaps) <= reach)
         pairs = pairs.where(near).select("one", "other")
     return pairs
@@ -100,8 +103,9 @@ def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
 def _in_grid_order(vectors: DataFrame, epsilon: float, block_vectors: int) -> DataFrame:
     """Add each vector's projected ``point``, its ``place`` in the order and its ``block``."""
     project = partial(_project, _principal_axes(vectors))
-    points = vectors.mapInArrow(project, "id bigint, copies bigint, vector array<double>, point array<double>")
-    cells = points.withColumns({"cell": F.transform("point", lambda x: F.floor(x / epsilon)), "row": F.lit(1)})
+    points = vectors.mapInArrow(project, _POINTS)
+    cell = F.transform("point", lambda x: F.floor(x / epsilon))
+    cells = points.withColumns({"cell": cell, "row": F.lit(1)})
     place = F.col("running_row") - 1
     ranked = with_running_totals(cells, [], ["cell", "id"], "row")
     return checkpoint(
@@ -140,8 +144,10 @@ def _project(axes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     """A point's first coordinate puts vectors of different lengths further apart than any epsilon."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
-        points = np.column_stack([4.0 * lengths, _unit_rows(batch["vector"], len(axes))[:, : len(axes)] @ axes])
-        yield batch.append_column("point", as_lists(points.ravel(), np.arange(len(batch) + 1) * (1 + GRID_AXES)))
+        projected = _unit_rows(batch["vector"], len(axes))[:, : len(axes)] @ axes
+        points = np.column_stack([4.0 * lengths, projected])
+        offsets = np.arange(len(batch) + 1) * points.shape[1]
+        yield batch.append_column("point", as_lists(points.ravel(), offsets))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -153,7 +159,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.nd
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _tile_joiner(min_cosine: float, reach: float):
+def _tile_joiner(min_cosine: float, reach: float) -> Callable[[pa.Table], pa.Table]:
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("place")
         units = _unit_rows(tile["vector"])
@@ -171,7 +177,9 @@ def _tile_joiner(min_cosine: float, reach: float):
     return join
 
 
-def _near_leaves(coordinates: np.ndarray, one: slice, other: slice, reach: float) -> Iterator[tuple[slice, slice]]:
+def _near_leaves(
+    coordinates: np.ndarray, one: slice, other: slice, reach: float
+) -> Iterator[tuple[slice, slice]]:
     """Halve two intervals until they are provably distant, or small enough to multiply."""
     left, right = coordinates[:, one], coordinates[:, other]
     gaps = np.maximum(left.min(axis=1) - right.max(axis=1), right.min(axis=1) - left.max(axis=1)).clip(0)

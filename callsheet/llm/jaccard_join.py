@@ -13,8 +13,9 @@ No node is capped. A group of n different near copies costs n * n comparisons, a
 demands, but they are spread over many tasks and never become rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from callsheet.llm.arrays import as_lists, owners, run_offsets
+from callsheet.llm.arrays import as_lists, offsets_of, owners, run_offsets
 from callsheet.llm.links import TALLIES, LinkTally, link_classes, with_representatives
 from callsheet.llm.lsh_forest import Forest
 from callsheet.llm.texts import Texts, blocks, valid_text
 from callsheet.operators.lookup import lookup_table
 from callsheet.workspace import checkpoint
 
+# One side of a tile has about so many documents or so many shingles, whichever is less.
 TILE_DOCUMENTS = 256
+TILE_SHINGLES = 2**20
 SHINGLES_PER_PRODUCT = 2**14
 
+_SIGNED = "id bigint, digest binary, size bigint, nodes array<bigint>"
+_DESCRIBED = "id bigint, digest binary, labels binary, shingles binary"
+
 
 def jaccard_classes(
     documents: DataFrame, forest: Forest = Forest(), tile_documents: int = TILE_DOCUMENTS
@@ -48,7 +54,7 @@ def jaccard_classes(
     texts = documents.where(F.col("doc_id").isNotNull())
     texts = texts.select(F.col("doc_id").cast("bigint").alias("id"), valid_text().alias("text"))
     for length in forest.prefix_lengths():
-        signed = texts.mapInArrow(partial(_sign, forest, length), "id bigint, digest binary, nodes array<bigint>")
+        signed = texts.mapInArrow(partial(_sign, forest, length), _SIGNED)
         members = with_representatives(checkpoint(_one_per_id(signed)), "digest")
         neighbourhoods = checkpoint(_neighbourhoods(members.where(F.col("id") == F.col("item"))))
         tiles = _tiles(neighbourhoods, texts, forest, tile_documents).groupBy("home", "low", "high")
@@ -72,7 +78,8 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
         .where(~is_first | (F.col("rows") > 1))
         .select("doc_id", is_first.alias("keep_one"))
     )
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(lookup_table(exceptions), "doc_id", "left")
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    rows = packed.join(lookup_table(exceptions), "doc_id", "left")
     chosen = rows.where("keep_one").groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return rows.where(F.col("keep_one").isNull()).select("row.*").union(chosen.select("row.*"))
 
@@ -84,20 +91,19 @@ def _one_per_id(signed: DataFrame) -> DataFrame:
 
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """Per ``home``, the least member of a shared node: its members, and a bit for each of those ``trees``."""
-    leaves = distinct.select("id", "copies", F.posexplode("nodes").alias("tree", "node"))
-    nodes = leaves.groupBy("node").agg(F.min("id").alias("home"), F.count("*").alias("size"))
-    shared = checkpoint(nodes.where(F.col("size") > 1).drop("size")).hint("merge")
+    leaves = distinct.select("id", "copies", "size", F.posexplode("nodes").alias("tree", "node"))
+    nodes = leaves.groupBy("node").agg(F.min("id").alias("home"), F.count("*").alias("members"))
+    shared = checkpoint(nodes.where(F.col("members") > 1).drop("members")).hint("merge")
     trees = F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees")
-    return leaves.join(shared, "node").groupBy("home", "id", "copies").agg(trees)
+    return leaves.join(shared, "node").groupBy("home", "id", "copies", "size").agg(trees)
 
 
 def _tiles(neighbourhoods: DataFrame, texts: DataFrame, forest: Forest, tile_documents: int) -> DataFrame:
     """Deal a home's members into blocks, and send each block to its tile with every block."""
     wanted = texts.join(lookup_table(neighbourhoods.select("id").distinct()), "id")
-    described = wanted.mapInArrow(
-        partial(_describe, forest), "id bigint, digest binary, labels binary, shingles binary"
-    )
-    sizes = neighbourhoods.groupBy("home").agg(F.ceil(F.count("*") / tile_documents).alias("blocks"))
+    described = wanted.mapInArrow(partial(_describe, forest), _DESCRIBED)
+    needed = F.greatest(F.count("*") / tile_documents, F.sum("size") / TILE_SHINGLES)
+    sizes = neighbourhoods.groupBy("home").agg(F.ceil(needed).alias("blocks"))
     count = F.coalesce("blocks", F.lit(1))
     return (
         neighbourhoods.join(lookup_table(sizes.where(F.col("blocks") > 1)), "home", "left")
@@ -105,7 +111,7 @@ def _tiles(neighbourhoods: DataFrame, texts: DataFrame, forest: Forest, tile_doc
         .withColumn("block", F.pmod(F.xxhash64("id"), count))
         .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("digest", "blocks", "other")
+        .drop("digest", "size", "blocks", "other")
     )
 
 
@@ -121,8 +127,9 @@ def _sign(forest: Forest, length: int, batches: Iterable[pa.RecordBatch]) -> Ite
     for block in blocks(batches):
         sets = forest.shingle_sets(Texts.of(block["text"]))
         keys = forest.node_keys(forest.labels([shingles for shingles in sets if len(shingles)]), length)
-        offsets = forest.trees * np.cumsum([0, *(len(shingles) > 0 for shingles in sets)])
-        yield pa.record_batch({"id": block["id"], "digest": _digests(sets), "nodes": as_lists(keys.ravel(), offsets)})
+        sizes = np.array([len(shingles) for shingles in sets])
+        nodes = as_lists(keys.ravel(), forest.trees * offsets_of(sizes > 0))
+        yield pa.record_batch({"id": block["id"], "digest": _digests(sets), "size": sizes, "nodes": nodes})
 
 
 def _describe(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +149,7 @@ def _as_binary(arrays: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([array.tobytes() for array in arrays], pa.binary())
 
 
-def _tile_comparer(forest: Forest, length: int):
+def _tile_comparer(forest: Forest, length: int) -> Callable[[pa.Table], pa.Table]:
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         block = tile["block"].to_numpy()
@@ -160,7 +167,9 @@ def _tile_comparer(forest: Forest, length: int):
     return compare
 
 
-def _own_meetings(forest: Forest, length: int, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _own_meetings(
+    forest: Forest, length: int, tile: pa.Table, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     """For the pairs that this tile answers for, the number of trees in which they meet; else 0."""
     labels = Texts.of(tile["labels"]).data.view(np.uint16).reshape(len(tile), forest.trees, forest.depth)
     trees_here = tile["trees"].to_numpy()[left, None]
@@ -186,8 +195,7 @@ def _similarities(sets: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarra
     holders = np.diff(run_offsets(shingles[order]))
     rows, columns = owners(sizes)[order][np.repeat(holders > 1, holders)], owners(holders[holders > 1])
     common = np.zeros((len(left), len(right)))
-    parts = run_offsets(columns // SHINGLES_PER_PRODUCT)
-    for first, end in zip(parts[:-1], parts[1:], strict=True):
+    for first, end in pairwise(run_offsets(columns // SHINGLES_PER_PRODUCT)):
         incidence = np.zeros((len(sets), columns[end - 1] - columns[first] + 1), np.float32)
         incidence[rows[first:end], columns[first:end] - columns[first]] = 1
         common += incidence[left] @ incidence[right].T

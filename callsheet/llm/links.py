@@ -57,9 +57,9 @@ def link_classes(members: DataFrame, tallies: DataFrame) -> DataFrame:
     """
     components = connected_components(tallies.select(F.col("item").alias("a"), F.col("joined_to").alias("b")))
     least = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    classes = components.join(lookup_table(least), "component").select(F.col("node").alias("item"), "class_id")
+    classes = components.withColumnRenamed("node", "item").join(lookup_table(least), "component")
     linked = tallies.groupBy("item").agg(F.sum("links").alias("links")).join(classes, "item")
-    return members.join(lookup_table(linked), "item", "left").select(
+    return members.join(lookup_table(linked.drop("component")), "item", "left").select(
         "id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("class_id", "item").alias("class_id"),

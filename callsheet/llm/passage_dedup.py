@@ -112,7 +112,8 @@ def _occurrences(words: Words, examples: np.ndarray, lengths: np.ndarray) -> Ite
         for start, end in bounds[first:last].tolist():
             automaton.add_word(stream[start:end])
         automaton.make_automaton()
-        last_letters, sizes = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2).T
+        matches = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64)
+        last_letters, sizes = matches.reshape(-1, 2).T
         ends = words_before[(last_letters + 1) // LETTERS_PER_WORD]
         yield np.array(merge_ranges(ends - sizes // LETTERS_PER_WORD, ends))
 

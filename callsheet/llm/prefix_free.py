@@ -89,7 +89,8 @@ def sort_suffixes(texts: Texts, counts: np.ndarray, triggers: Triggers) -> Sorte
     anchors = found[first[:-1]]
     needed = triggers.min_length - (anchors[text] - texts.offsets[text] - offset)
     same = phrase_rest[:-1] == phrase_rest[1:]
-    shared = _shared_lengths(texts.data, anchors[text[:-1][same]], anchors[text[1:][same]], triggers.min_length)
+    ones, others = anchors[text[:-1][same]], anchors[text[1:][same]]
+    shared = _shared_lengths(texts.data, ones, others, triggers.min_length)
     same[same] = shared >= needed[:-1][same]
     return SortedSuffixes(text, offset, same)
 

@@ -43,7 +43,9 @@ class Shards:
 
         return self._shards.applyInArrow(work, f"{schema}, shard int")
 
-    def revisit(self, notes: DataFrame, visit: Callable[[Texts, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def revisit(
+        self, notes: DataFrame, visit: Callable[[Texts, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """Like :meth:`scan`, but ``visit`` also gets the ``notes`` that name its shard."""
 
         def work(key: tuple, rows: pa.Table, own_notes: pa.Table) -> pa.Table:

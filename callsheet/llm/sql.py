@@ -21,5 +21,6 @@ SELECT doc_id, len(words) AS n_words,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(repeated, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM split LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS repeated FROM covered GROUP BY ALL) USING (doc_id)
+FROM split
+LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS repeated FROM covered GROUP BY ALL) USING (doc_id)
 """

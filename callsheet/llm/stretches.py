@@ -91,13 +91,14 @@ def compare_stretches(surveyed: DataFrame) -> DataFrame:
     family = Window.partitionBy("anchor", "salt")
     ordered = family.orderBy("content", "shard")
     content, is_copy = F.col("content"), F.col("is_copy")
+    has_copy = content.eqNullSafe(F.lead(content).over(ordered))
     variants = F.count_if(~is_copy).over(family)
     return (
         surveyed.withColumn("salt", F.when(F.col("aside"), F.col("shard")))
         .withColumn("members", F.count("*").over(family))
         .where((F.col("members") > 1) | F.col("repeated") | F.col("crowded"))
         .withColumn("is_copy", content.eqNullSafe(F.lag(content).over(ordered)))
-        .withColumn("repeated", F.col("repeated") | is_copy | content.eqNullSafe(F.lead(content).over(ordered)))
+        .withColumn("repeated", F.col("repeated") | is_copy | has_copy)
         .withColumn("crowded", F.max("crowded").over(family) | (variants > MAX_VARIANTS))
         .withColumn("examine", ~is_copy & (F.col("crowded") | (variants > 1)))
         .drop("aside", "salt", "members", "is_copy")

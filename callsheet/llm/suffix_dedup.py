@@ -32,6 +32,7 @@ from callsheet.llm.texts import Texts, block_bounds
 MIN_LENGTH = 400
 EXCERPTS_PER_SORT = 256
 
+_REPEATS = "shard int, start bigint, windows bigint"
 _ADDED = "text string, kept binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -54,7 +55,7 @@ def remove_repeated_bytes(
     parse = compare_stretches(shards.scan(partial(_parse, triggers), SURVEYED))
     excerpts = shards.revisit(parse, partial(_fetch, min_length), f"{STRETCHES}, excerpt binary")
     by_phrase = with_a_match(excerpts).sortWithinPartitions("anchor")
-    repeats = by_phrase.mapInArrow(partial(_find_repeats, triggers), "shard int, start bigint, windows bigint")
+    repeats = by_phrase.mapInArrow(partial(_find_repeats, triggers), _REPEATS)
     return shards.finish(repeats, partial(_cut, min_length))
 
 

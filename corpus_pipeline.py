@@ -18,7 +18,6 @@ from callsheet.llm.mixing import mix_documents
 from callsheet.llm.passage_dedup import remove_repeated_passages
 from callsheet.llm.queries import RECIPE, encode_with_digests
 from callsheet.session import get_session
-from callsheet.sources.parquet import replace_table
 from callsheet.workspace import scratch_folder, work_folder
 
 
@@ -34,7 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that recur, and drop the documents that held nothing else."""
-    cut = remove_repeated_passages(docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text"))
+    others = F.struct("*").dropFields("text").alias("row")
+    cut = remove_repeated_passages(docs.select(others, "doc_id", "text"))
     remaining = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return remaining.select(*(renewed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
@@ -65,13 +65,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     with scratch_folder(spark, "corpus-stages") as scratch:
         paths = [*(f"{scratch}/{name}" for name, _ in STAGES[:-1]), output or work_folder(spark, "corpus")]
         for (_, stage), path in zip(STAGES, paths, strict=True):
-            docs = replace_table(stage(spark, docs, sf_dir), path).read()
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="the Parquet table to replace with the encoded documents")
+    parser.add_argument("output", help="a new folder for the encoded documents")
     options = parser.parse_args()
     print(f"Wrote {run(get_session(), options.tables, options.output).count()} rows to {options.output}")

@@ -13,7 +13,7 @@ from tests.llm.brute_force import library_encoding
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, fragment_soup, prose
 
 LONG_WORDS = [
-    *(f"{start}{unit * count}" for start in ("", " ") for unit in ("a", "ab", "-", "漢") for count in (97, 5001)),
+    *(start + unit * n for start in ("", " ") for unit in ("a", "ab", "-", "漢") for n in (97, 5001)),
     *("=" * 300, " " * 1000, "\n" * 1001, prose(2, 3000).replace(" ", "")),
 ]
 
@@ -21,8 +21,9 @@ LONG_WORDS = [
 @pytest.mark.parametrize("ranks", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, ranks):
     texts = [*ODD_TEXTS, *LONG_WORDS, prose(1, 20_000), *(fragment_soup(seed, 40) for seed in range(300))]
-    found = by_id(encode_documents(documents_of(spark, texts).coalesce(2), vocabulary_file(ranks), verify=True))
-    assert [row.ids for row in found] == [library_encoding(ranks).encode_ordinary(text or "") for text in texts]
+    documents, library = documents_of(spark, texts).coalesce(2), library_encoding(ranks)
+    found = by_id(encode_documents(documents, vocabulary_file(ranks), verify=True))
+    assert [row.ids for row in found] == [library.encode_ordinary(text or "") for text in texts]
     assert [row.decoded for row in found] == [(text or "").encode() for text in texts]
 
 
@@ -40,5 +41,5 @@ def test_the_query_digests_ids_and_bytes(spark, small_sample):
     texts = pd.read_parquet(f"{small_sample}/documents.parquet").sort_values("doc_id").text
     for row, text in zip(by_id(bpe_round_trip(spark, small_sample)), texts, strict=True):
         ids = library_encoding().encode_ordinary(text)
-        digests = (hashlib.sha256(content.encode()).hexdigest() for content in (" ".join(map(str, ids)), text))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
         assert row[1:] == (len(ids), *digests)

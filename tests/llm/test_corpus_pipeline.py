@@ -15,7 +15,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [original, f"{kept[1]}{passage}", f"{passage}\n{kept[2]}", kept[3]]
     texts += [original, edited(original, 1, 2), passage, "12345 678", None]
     sources = ["books", *["web"] * 8]
-    documents = pd.DataFrame({"doc_id": range(9), "text": texts, "lang": "en", "source": sources, "n_chars": 0})
+    documents = pd.DataFrame({"doc_id": range(9), "text": texts, "lang": "en", "source": sources})
     documents.to_parquet(tmp_path / "documents.parquet")
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()

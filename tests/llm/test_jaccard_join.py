@@ -51,7 +51,12 @@ def test_min_hashes_agree_as_often_as_the_sets_do():
 
 def test_prefixes_are_shortened_while_the_measured_recall_falls_short(spark, monkeypatch):
     measure, measured = join_module._measured_recall, []
-    monkeypatch.setattr(join_module, "_measured_recall", lambda rows: measured.append(measure(rows)) or measured[-1])
+
+    def record(tallies):
+        measured.append(measure(tallies))
+        return measured[-1]
+
+    monkeypatch.setattr(join_module, "_measured_recall", record)
     monkeypatch.setattr(Forest, "prefix_lengths", lambda _: [8, 2, 1])
     texts = pairs_on_the_threshold(150)
     found = jaccard_classes(documents_of(spark, texts), Forest(trees=10, recall=0.99))
@@ -76,4 +81,4 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_the_query_finds_every_link_of_the_sample(spark, sample):
     documents = pd.read_parquet(f"{sample}/documents.parquet")
-    assert_as_brute_force(jaccard_join(spark, sample), dict(zip(documents.doc_id, documents.text, strict=True)))
+    assert_as_brute_force(jaccard_join(spark, sample), documents.set_index("doc_id").text.to_dict())

@@ -51,7 +51,8 @@ def test_whole_texts_count_and_texts_without_letters_are_undetermined(spark, mod
     mostly_south = f"{prose(1, 20_000, ALPHABETS['north'])} {prose(2, 60_000, ALPHABETS['south'])}"
     documents = documents_of(spark, [None, "", " \n", "12 + ½ 😀", mostly_south, "ΑΒΓ δεζ"])
     found = by_id(identify_languages(documents, model))
-    assert [(row.lang_pred, round(row.score)) for row in found] == [*[("und", 0)] * 4, ("south", 1), ("east", 1)]
+    assert [row.lang_pred for row in found] == [*["und"] * 4, "south", "east"]
+    assert [round(row.score) for row in found] == [0, 0, 0, 0, 1, 1]
     assert by_id(keep_identified(documents, model)) == by_id(documents)[4:]
 
 

@@ -46,9 +46,10 @@ def test_a_hot_source_capped_sources_and_odd_rows(spark):
     draw = random.Random(0)
     names = ["hot", "B", "a", "é", "￿", "😀", "", None]
     sources = draw.choices(names, [60, 12, 9, 1, 6, 14, 2, 5], k=1500)
-    qualities = [1.0, 0.5, 0.0, -1.0, None, float("nan"), float("inf")]
-    rows = [(n, source, draw.randrange(200), draw.choice(qualities[:-1])) for n, source in enumerate(sources)]
-    rows += [(None, "hot", 5, 1.0), (2000, "void", 0, 1.0), (2001, "void", None, 1.0), (2002, "a", 7, qualities[-1])]
+    qualities = [1.0, 0.5, 0.0, -1.0, None, float("nan")]
+    rows = [(n, source, draw.randrange(200), draw.choice(qualities)) for n, source in enumerate(sources)]
+    rows += [(None, "hot", 5, 1.0), (2000, "void", 0, 1.0), (2001, "void", None, 1.0)]
+    rows += [(2002, "a", 7, float("inf"))]
     measured = inline_table(spark, rows, MEASURED)
     planned = plan_mix(measured, RECIPE).collect()
     assert_near_targets(planned)

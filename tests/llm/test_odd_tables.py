@@ -82,7 +82,7 @@ def results(spark, tmp_path_factory):
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         tables = "odd", "empty"
-        yield {(name, table): pool.submit(run, job, table) for name, (job, _) in JOBS.items() for table in tables}
+        yield {(name, table): pool.submit(run, JOBS[name][0], table) for name in JOBS for table in tables}
 
 
 @pytest.mark.parametrize("name", JOBS)

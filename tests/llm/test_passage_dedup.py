@@ -35,7 +35,8 @@ def test_repetitive_and_odd_texts(spark, shard_bytes):
 @pytest.mark.parametrize("window", [1, 9, 14])
 def test_chance_repeats_in_a_tiny_vocabulary(spark, window):
     draw = random.Random(window)
-    texts = [" ".join(draw.choices(["a", "aa", f"w{n}"], [9, 9, 1], k=draw.randrange(40))) for n in range(150)]
+    drawn = (draw.choices(["a", "aa", f"w{n}"], [9, 9, 1], k=draw.randrange(40)) for n in range(150))
+    texts = [" ".join(some) for some in drawn]
     assert_as_brute_force(spark, texts, window, shard_bytes=1500)
 
 

@@ -30,7 +30,7 @@ def labelled(sample):
 
 @pytest.fixture(scope="module")
 def clean_text(labelled):
-    return labelled[(labelled.quality == 1) & (labelled.lang == "en") & (labelled.n_chars > 3000)].text.iloc[0]
+    return labelled.query("quality == 1 and lang == 'en' and n_chars > 3000").text.iloc[0]
 
 
 def test_base_counts_match_their_sql(spark, small_sample, tmp_path):
@@ -51,7 +51,8 @@ def test_the_word_distance_is_jensen_shannon_less_chance(spark, references, clea
     text = clean_text.replace(" the ", " ").replace(" of ", " ")
     reference, found = references.where("lang = 'en'").first(), Counter(words(text))
     own = [found[word] for word in reference.common_words]
-    p, q = (np.array(counts) / sum(counts) for counts in ([*own, found.total() - sum(own)], reference.word_counts))
+    histograms = [*own, found.total() - sum(own)], reference.word_counts
+    p, q = (np.array(counts) / sum(counts) for counts in histograms)
     divergence = sum((side[side > 0] @ np.log2((2 * side / (p + q))[side > 0])) / 2 for side in (p, q))
     chance = (len(own) + 3 * math.sqrt(2 * len(own))) / (8 * math.log(2) * found.total())
     judged = judge_quality(inline_table(spark, [(1, text, "en", None)], DOCUMENTS), references).first()

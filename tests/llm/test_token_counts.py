@@ -47,7 +47,8 @@ def test_budgets_are_answered_from_the_counts(spark):
 
 
 def test_long_texts_long_words_and_the_edge_of_the_limit(spark):
-    texts = [" a" * 512, " a" * 513, prose(1, 30_000), "a" * 50_001, prose(2, 8000).replace(" ", ""), *ODD_TEXTS]
+    long_words = "a" * 50_001, prose(2, 8000).replace(" ", "")
+    texts = [" a" * 512, " a" * 513, prose(1, 30_000), *long_words, *ODD_TEXTS]
     found = by_id(count_tokens(documents_of(spark, texts), vocabulary_file(TOKENIZER), 512))
     assert [(row.n_bytes, row.n_tokens, row.over_limit) for row in found] == [
         (len((text or "").encode()), count := len(library_ids(text)), count > 512) for text in texts
