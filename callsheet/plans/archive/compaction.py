@@ -76,7 +76,8 @@ class DepartmentArchive:
         arranged = _deal_out(rows.select("*", _folder()), "folder", tasks, place).drop("folder")
         with self._writes.draft(kind=ADDED, days=self._writes.days()) as folder:
             arranged.write.partitionBy(DEPARTMENT).parquet(folder)
-            contents = _content(rows, "before").join(_content(self._scan([folder]), "after"), DEPARTMENT, "full")
+            copied = _content(self._scan([folder]), "after")
+            contents = _content(rows, "before").join(copied, DEPARTMENT, "full")
             enforce(check_agree(contents, "before", "after"), "rows_changed")
             Folder(self.spark, folder).write_lines(REPLACES, chosen)
 

@@ -1,5 +1,6 @@
 """Store the columns that an export adds of its own in the types that their values imply."""
 
+import datetime
 from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
@@ -20,7 +21,9 @@ from callsheet.workspace import output_folder, scratch_folder
 # Each type can hold the values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
 
-_VALUES = "column_name string, stored_type string, integer_value bigint, double_value double, text_value string"
+_VALUES = (
+    "column_name string, stored_type string, integer_value bigint, double_value double, text_value string"
+)
 
 
 def implied_types(rows: DataFrame, columns: Collection[str]) -> dict[str, str]:
@@ -40,7 +43,7 @@ def store_typed_export(files: CsvFiles, path: str) -> tuple[StoredTable, dict[st
     extras = extra_columns(files.column_names(having=PERSON_COLUMNS))
     people = read_people(files, extras=extras, where=has_person_columns())
     types = implied_types(people, extras.values())
-    typed = people.withColumns({column: column_named(column).try_cast(kind) for column, kind in types.items()})
+    typed = people.withColumns({name: column_named(name).try_cast(kind) for name, kind in types.items()})
     return replace_table(clean(typed), path), extras
 
 
@@ -48,14 +51,16 @@ def typed_extra_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Store each export's cleaned table with typed extra columns, and list their values as stored."""
     lines, output = read_table(spark, tables, "export_lines"), output_folder(spark, "typed-exports")
 
-    def store(exports: str, day: object) -> DataFrame:
+    def store(exports: str, day: datetime.date) -> DataFrame:
         table, extras = store_typed_export(CsvFiles(spark, f"{exports}/export_date={day}"), f"{output}/{day}")
         return _stored_values(spark.read.parquet(table.path), extras).select(F.lit(day), "*")
 
     with scratch_folder(spark, "exports") as folder:
         restore_exports(lines, folder)
-        values = run_together(spark, (partial(store, folder, day) for day in distinct_dates(lines, "export_date")))
-    return reduce(DataFrame.union, values, inline_table(spark, [], f"export_date date, name string, {_VALUES}"))
+        days = distinct_dates(lines, "export_date")
+        values = run_together(spark, (partial(store, folder, day) for day in days))
+    no_values = inline_table(spark, [], f"export_date date, name string, {_VALUES}")
+    return reduce(DataFrame.union, values, no_values)
 
 
 def _type_number(text: Column) -> Column:

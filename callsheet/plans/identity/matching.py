@@ -152,7 +152,8 @@ def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]
     walks = members.withColumn("step", F.lit(1)).unionByName(backwards)
     places = [F.col("step") * F.col(column).cast("double") for column in order]
     pairs = with_previous(walks, ["block", "step"], places, F.when(~entry["is_shortened"], entry), "other")
-    return pairs.dropna(subset="other").select("entry", "other").distinct().withColumns(_evidence(entry, other))
+    distinct = pairs.dropna(subset="other").select("entry", "other").distinct()
+    return distinct.withColumns(_evidence(entry, other))
 
 
 def _evidence(entry: Column, other: Column) -> dict[str, Column]:

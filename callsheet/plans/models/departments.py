@@ -95,7 +95,8 @@ class DepartmentModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model."""
-        counts = {name: lookup_table(spark.read.parquet(f"{path}/{name}")) for name in ("by_profile", "by_person")}
+        parts = "by_profile", "by_person"
+        counts = {part: lookup_table(spark.read.parquet(f"{path}/{part}")) for part in parts}
         return cls(**spark.read.parquet(f"{path}/settings").first().asDict(), **counts)
 
 

@@ -74,7 +74,11 @@ class ReportRun:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, settings: ReportSettings = ReportSettings(), fingerprint: str = ""
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: ReportSettings = ReportSettings(),
+        fingerprint: str = "",
     ):
         self.spark = spark
         self.root = root

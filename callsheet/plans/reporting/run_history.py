@@ -41,7 +41,7 @@ class DailyRuns:
         if day < (latest := max(self.history.days(), default=day)):
             raise CheckFailed("late_day", {"export_date": str(day), "latest": str(latest)})
         status, facts = self._attempt(csv_path)
-        published_date = day if status == "ok" else self.history.read().agg(F.max("published_date")).first()[0]
+        published_date = day if status == "ok" else self._last_published_date()
         row = day, status, *facts, published_date, *(self._published() if published_date else (None, None))
         self.history.replace_days(inline_table(self.spark, [row], HISTORY_SCHEMA))
         return status
@@ -56,6 +56,9 @@ class DailyRuns:
         names = ", ".join(profile.column_names)
         return "ok", (profile.row_count, names, profile.engine_version, published.text.created_at)
 
+    def _last_published_date(self) -> datetime.date | None:
+        return self.history.read().agg(F.max("published_date")).first()[0]
+
     def _published(self) -> tuple[int, str | None]:
         shown = read_creation_time(self.spark, f"{self.root}/{REPORT_FILE}", self.settings.wording)
         return open_table(self.spark, f"{self.root}/cleaned").row_count, shown

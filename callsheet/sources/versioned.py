@@ -49,7 +49,9 @@ class VersionedTable:
         """Read the current content; a new table is empty."""
         return self.spark.read.schema(self.schema).parquet(*self.folders())
 
-    def replace(self, rows: DataFrame, version: int | None = None, days: Collection[datetime.date] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, days: Collection[datetime.date] = ()
+    ) -> None:
         """Make ``rows``, which may be derived from :meth:`read`, the whole content."""
         with self.draft(version, days=days) as folder:
             rows.write.parquet(folder)

@@ -67,7 +67,8 @@ class HourlyActivity(StreamJob):
         sums = "on_time_count bigint, late_count bigint, score_count bigint, score_sum double"
         update = f"update_id bigint, changed_at timestamp_ntz, {DEPARTMENT} string, popularity double"
         self._updates = MessageLog(spark, f"{root}/updates", f"{update}, is_late boolean")
-        self._hours = MergedTable(spark, f"{root}/hours", f"{hour}, {sums}, batch_id bigint", HOUR, ["batch_id"])
+        totals = f"{hour}, {sums}, batch_id bigint"
+        self._hours = MergedTable(spark, f"{root}/hours", totals, keys=HOUR, order=["batch_id"])
 
     def read(self) -> DataFrame:
         mean = F.try_divide("score_sum", "score_count").alias("avg_popularity")

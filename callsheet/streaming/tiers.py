@@ -64,8 +64,8 @@ def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _slot() -> Column:
-    minute = (F.unix_date(changed_on()).cast("bigint") * 24 + F.hour("changed_at")) * 60 + F.minute("changed_at")
-    return F.floor(minute / SLOT_MINUTES)
+    hour = F.unix_date(changed_on()).cast("bigint") * 24 + F.hour("changed_at")
+    return F.floor((hour * 60 + F.minute("changed_at")) / SLOT_MINUTES)
 
 
 def _around(batch: DataFrame, scores: DataFrame) -> DataFrame:

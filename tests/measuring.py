@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
-    """Yield a list that afterwards holds, for each stage of the block, the shuffled rows that each task read."""
+    """Yield a list that afterwards holds, stage by stage, the shuffled rows that each task read."""
     context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,7 +19,8 @@ def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
 
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
         stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics] or [0])

@@ -127,12 +127,11 @@ def test_precision_and_recall_on_persons_held_out_of_the_archive(spark, sample):
 
 def test_comparing_neighbours_connects_what_comparing_all_pairs_does(spark):
     chance = random.Random(1)
-    names = [f"{first} {last}" for first in ("Marta", "Oleg") for last in ("Lind", "Lind-Berg", "Lind-Quist", "Ek")]
-    rows = [
-        (number, *person(name, chance.choice("AS"), chance.lognormvariate(2, 2), chance.choice([1, 2]), original))
-        for number, name in enumerate(chance.choices(names, range(1, 9), k=120))
-        for original in [chance.choice([name, name, None, chance.choice(names)])]
-    ]
+    surnames = "Lind", "Lind-Berg", "Lind-Quist", "Ek"
+    names, rows = [f"{first} {last}" for first in ("Marta", "Oleg") for last in surnames], []
+    for number, name in enumerate(chance.choices(names, range(1, 9), k=120)):
+        original, score = chance.choice([name, name, None, chance.choice(names)]), chance.lognormvariate(2, 2)
+        rows.append((number, *person(name, chance.choice("AS"), score, chance.choice([1, 2]), original)))
     people = inline_table(spark, rows, f"id bigint, {SCHEMAS['people']}")
     entries = matching._describe(people, name_keys(people, people)).select("entry").checkpoint()
     weights = {"name_key": 3, "original_key": 2, "gender": 1, "known_for_department": 1, "closeness": 5}
@@ -168,6 +167,7 @@ def test_ways_of_writing_a_name_share_one_key(spark):
     people = inline_table(spark, rows, SCHEMAS["people"])
     keys = name_keys(people, people)
     groups = keys.groupBy("key", "as_name").agg(F.sort_array(F.collect_list("text")))
-    assert_same_rows(groups.drop("key"), [(5, sorted(variants)), (1, ["Marta Berg"]), (1, ["Marta Lind-Berg"])])
+    expected = [(5, sorted(variants)), (1, ["Marta Berg"]), (1, ["Marta Lind-Berg"])]
+    assert_same_rows(groups.drop("key"), expected)
     by_text = {row.text: row for row in keys.collect()}
     assert by_text["Marta Lind-Berg"].shorter_key == by_text["Marta Lind"].key

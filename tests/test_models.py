@@ -72,7 +72,8 @@ def test_forecasts_beat_repeating_the_last_score(spark, request, capsys, tables,
 
     printed = capsys.readouterr().out
     figures = re.search(r"log error: (\S+); repeating the last score: (\S+)", printed).groups()
-    assert list(map(float, figures)) == pytest.approx([errors.predicted_popularity, errors.previous_popularity])
+    expected = [errors.predicted_popularity, errors.previous_popularity]
+    assert list(map(float, figures)) == pytest.approx(expected)
     assert LinearModel.load(spark, stored_path(printed, "score-model")).weights["gap_to_mean"] > 0
 
 

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows, stored_path
 
 def archive(folder, lists):
     """Tables whose archive has, for each day of March, a mapping of person ids to entries."""
-    entries = [(day(date), number, *entry) for date, listed in lists.items() for number, entry in listed.items()]
+    entries = [(day(date), key, *entry) for date, listed in lists.items() for key, entry in listed.items()]
     return write_tables(folder, people_daily=[(entry_id, *entry) for entry_id, entry in enumerate(entries)])
 
 
@@ -39,12 +39,17 @@ def test_snapshot_diff(spark, tmp_path):
     after = {1: person(), 3: person(original="", score=2.0), 4: person()}
     assert_same_rows(
         snapshot_diff(spark, archive(tmp_path, {1: before, 5: after})),
-        [(day(5), 2, "removed", None), (day(5), 3, "changed", "original_name,popularity"), (day(5), 4, "added", None)],
+        [
+            (day(5), 2, "removed", None),
+            (day(5), 3, "changed", "original_name,popularity"),
+            (day(5), 4, "added", None),
+        ],
     )
 
 
 def test_top_movers(spark, tmp_path):
-    tables = archive(tmp_path, {1: scored(1.0, 5.0, 3.0, 9.0, None, 4.0), 2: scored(3.0, 7.0, 6.5, 8.0, 50.0, 4.0)})
+    before, after = scored(1.0, 5.0, 3.0, 9.0, None, 4.0), scored(3.0, 7.0, 6.5, 8.0, 50.0, 4.0)
+    tables = archive(tmp_path, {1: before, 2: after})
     assert_same_rows(
         top_movers(spark, tables).select("direction", "position", "person_id", "popularity_change"),
         [("up", 1, 3, 3.5), ("up", 2, 1, 2.0), ("up", 3, 2, 2.0), ("down", 1, 4, -1.0)],
@@ -65,7 +70,8 @@ def test_top_three_streaks(spark, tmp_path):
 def test_popularity_drift(spark, tmp_path):
     # Up to the score 3, the first day has three quarters of its scores and the second none.
     tables = archive(tmp_path, {1: scored(1.0, 2.0, 3.0, 4.0), 2: scored(4.0, 5.0), 4: scored(None)})
-    assert_same_rows(popularity_drift(spark, tables), [(day(2), day(1), 2, 4, 0.75), (day(4), day(2), 0, 2, None)])
+    expected = [(day(2), day(1), 2, 4, 0.75), (day(4), day(2), 0, 2, None)]
+    assert_same_rows(popularity_drift(spark, tables), expected)
 
 
 def test_popularity_concentration(spark, tmp_path):
@@ -98,7 +104,7 @@ def test_gaps_are_filled_only_from_the_past(spark, tmp_path):
         9: {1: person(None, None, 3.0, 1)},
     }
     assert_same_rows(
-        archive_gap_fill(spark, archive(tmp_path, lists)).select(*PERSON_COLUMNS, "filled_columns", "rescued"),
+        archive_gap_fill(spark, archive(tmp_path, lists)).drop("entry_id", "snapshot_date", "person_id"),
         [
             (None, 0, "Sound", None, 2.0, "", False),
             ("Bo", 1, "", None, None, "", False),
@@ -123,7 +129,7 @@ def test_a_record_that_cleaning_drops_still_decides_a_type(spark, tmp_path, caps
 
 
 def test_the_repaired_list_is_stored_where_the_query_says(spark, tmp_path, capsys):
-    people = [person("Ann", " set  DESIGN"), person("Bo", "Set Design"), person("Cy", "Sets"), person("Di", "")]
+    people = map(person, ["Ann", "Bo", "Cy", "Di"], [" set  DESIGN", "Set Design", "Sets", ""])
     department_spelling_repair(spark, write_tables(tmp_path, people=people, departments=[("Set Design",)]))
     stored = spark.read.parquet(stored_path(capsys.readouterr().out, "repaired")).select("name", DEPARTMENT)
     assert_same_rows(stored, [("Ann", "Set Design"), ("Bo", "Set Design"), ("Cy", "Sets")])
