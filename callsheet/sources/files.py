@@ -52,10 +52,14 @@ class Folder:
         """Create an empty marker file."""
         self._system.create(self._entry(name)).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._system.create(self._entry(name))) as stream:
+            stream.write(content)
+
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         """Create a small text file, such as a note on what a table holds."""
-        with closing(self._system.create(self._entry(name))) as stream:
-            stream.write("".join(f"{line}\n" for line in lines).encode())
+        self.write(name, "".join(f"{line}\n" for line in lines).encode())
 
     def read_lines(self, name: str) -> list[str]:
         """The lines of a small text file; none if it does not exist."""
