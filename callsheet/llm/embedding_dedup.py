@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from callsheet.llm.arrays import as_lists, owners, ranges
 from callsheet.llm.links import TALLIES, LinkTally, link_classes, with_representatives
+from callsheet.llm.shipping import ship_library
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_running_totals
 from callsheet.workspace import checkpoint
@@ -51,6 +52,7 @@ def embedding_classes(
     nothing, and vectors of different lengths do not link. Rows that share an id are one vector, the
     least of their usable ones. Rows without an id are left out.
     """
+    ship_library(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     vectors = (

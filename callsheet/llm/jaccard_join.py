@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 from callsheet.llm.arrays import as_lists, offsets_of, owners, run_offsets
 from callsheet.llm.links import TALLIES, LinkTally, link_classes, with_representatives
 from callsheet.llm.lsh_forest import Forest
+from callsheet.llm.shipping import ship_library
 from callsheet.llm.texts import Texts, blocks, valid_text
 from callsheet.operators.lookup import lookup_table
 from callsheet.workspace import checkpoint
@@ -51,6 +52,7 @@ def jaccard_classes(
     the same words, and one that is null or has no word to none. Rows that share an id are one
     document, always with the same one of their texts. Rows without an id are left out.
     """
+    ship_library(documents.sparkSession)
     texts = documents.where(F.col("doc_id").isNotNull())
     texts = texts.select(F.col("doc_id").cast("bigint").alias("id"), valid_text().alias("text"))
     for length in forest.prefix_lengths():

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsheet.llm.arrays import offsets_of
+from callsheet.llm.shipping import ship_library
 from callsheet.llm.texts import blocks, valid_text, with_text_results
 
 UNDETERMINED = "und"
@@ -83,6 +84,7 @@ def train_language_model(
     Each task sends one count per language and bucket. More languages than fit a model of
     ``MAX_MODEL_CELLS`` (256 by default) raise ``ValueError``.
     """
+    ship_library(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text().alias("text"))
     most = MAX_MODEL_CELLS >> hasher.bits

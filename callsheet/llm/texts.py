@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from callsheet.llm.arrays import merge_ranges, offsets_of, ranges, run_offsets
+from callsheet.llm.shipping import ship_library
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -91,6 +92,7 @@ class AddedColumns:
     """
 
     def __init__(self, rows: DataFrame, added: str):
+        ship_library(rows.sparkSession)
         self._added = StructType.fromDDL(added)
         kept = rows.drop(*self._added.names).schema
         self._names = {f"_{number}": name for number, name in enumerate(kept.names)}

@@ -28,6 +28,7 @@ from callsheet.llm.byte_level import ByteLevelVocabulary
 from callsheet.llm.inputs import share_vocabulary
 from callsheet.llm.pieces import PieceMemo
 from callsheet.llm.plane_file import CHUNK_IDS, PlaneReader, PlaneWriter
+from callsheet.llm.shipping import ship_library
 from callsheet.llm.texts import Texts, block_bounds, blocks, valid_text
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_running_totals
@@ -50,6 +51,7 @@ def write_token_files(
     on a file system that both Spark and Arrow can reach.
     """
     spark = documents.sparkSession
+    ship_library(spark)
     output = Folder(spark, folder)
     if output.names():
         raise FileExistsError(f"{folder} is not empty")
@@ -75,6 +77,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers in one binary value.
     """
+    ship_library(spark)
     stored = Folder(spark, folder)
     files = lookup_table(spark.read.schema(_FILES).parquet(stored.child("files")))
     index = spark.read.schema(_DOCUMENTS).parquet(stored.child("documents")).join(files, "file")
