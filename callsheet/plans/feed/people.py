@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import latest_per_key
 from callsheet.plans.archive.snapshots import DAY, ENTRY_ORDER
-from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete, last_updates
+from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete
 from callsheet.rules import LABEL_COLUMNS, PERSON_COLUMNS, clean
+from callsheet.sources.merged import MergedTable
 from callsheet.sources.tables import SCHEMAS, read_table
-from callsheet.sources.versioned import VersionedTable
 from callsheet.workspace import work_folder
 
 
@@ -22,7 +22,7 @@ class PeopleTable:
 
     def __init__(self, spark: SparkSession, root: str):
         message = "person_id bigint, change_type string, changed_at timestamp_ntz, update_id bigint"
-        self._table = VersionedTable(spark, root, f"{message}, {SCHEMAS['people']}")
+        self._table = MergedTable(spark, root, f"{message}, {SCHEMAS['people']}", ["person_id"], UPDATE_ORDER)
 
     def load(self, daily: DataFrame) -> None:
         """Start from each person's last archived entry.
@@ -39,8 +39,8 @@ class PeopleTable:
         self._table.replace(entries.withColumns(as_message).select(*self.STATE))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply inserts, updates and deletes. Stale and repeated messages change nothing."""
-        self._table.replace(last_updates(self._table.read().unionByName(updates.select(*self.STATE))))
+        """Store inserts, updates and deletes beside the table. Stale and repeated messages change nothing."""
+        self._table.merge(updates.select(*self.STATE))
 
     def cleaned(self) -> DataFrame:
         """The cleaned, labelled persons, with the ``origin`` of each one's state."""

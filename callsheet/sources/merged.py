@@ -32,12 +32,16 @@ class MergedTable:
         self._order = order
         self._rewrite_after = rewrite_after
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which hold no key twice, the whole content."""
+        self._table.replace(rows)
+
     def merge(self, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and update the known ones."""
         if len(self._table.folders()) < self._rewrite_after:
             self._table.append(self._latest(rows))
         else:
-            self._table.replace(self._latest(self._table.read().unionByName(rows)))
+            self.replace(self._latest(self._table.read().unionByName(rows)))
 
     def read(self) -> DataFrame:
         """Each key's last row."""
