@@ -9,7 +9,7 @@ from the vocabulary, so a task can be repeated anywhere, and nothing is shuffled
 import base64
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import duckdb
@@ -26,7 +26,9 @@ from callsheet.llm.pieces import Kind, PieceMemo, Splitter, pack_numbers
 from callsheet.llm.texts import AddedColumns, Texts, block_bounds, with_text_results
 
 ROWS_PER_QUERY = 2**18
+# A longer word is encoded in overlapping windows of this size.
 WINDOW_BYTES = 96
+WINDOW_OVERLAP = 32
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -120,10 +122,11 @@ class Codec:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of each word. A word that is a token needs no merging."""
-        packed = {word: np.int32(self._ranks[word]).tobytes() for word in words if word in self._ranks}
-        short = [word for word in words if len(word) <= WINDOW_BYTES and word not in packed]
-        packed.update(zip(short, self._contract(short), strict=True))
-        return [packed.get(word) or self._encode_long(word) for word in words]
+        whole = {word: np.int32(self._ranks[word]).tobytes() for word in words if word in self._ranks}
+        others = (word for word in words if word not in whole)
+        windows = list({word[at : at + WINDOW_BYTES] for word in others for at in _window_starts(word)})
+        encoded = dict(zip(windows, self._contract(windows), strict=True))
+        return [whole.get(word) or encoded.get(word) or self._encode_long(word, encoded) for word in words]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -152,19 +155,21 @@ class Codec:
             packed += pack_numbers(found["token"], run_offsets(found["word"]))
         return packed
 
-    def _encode_long(self, word: bytes) -> bytes:
-        """Encode overlapping windows and splice them, as one merge per pass would take quadratic time.
+    def _encode_long(self, word: bytes, encoded: dict[bytes, bytes]) -> bytes:
+        """Splice the word's ``encoded`` windows, as one merge per pass would take quadratic time.
 
         Tokens are an encoding exactly if every two neighbours are one, so two encodings that have a
         token in the same place can be joined there. A window that has none in common with the
         tokens before it is encoded again from ever earlier ones of those.
         """
-        starts = range(0, len(word) - WINDOW_BYTES // 3, WINDOW_BYTES - WINDOW_BYTES // 3)
-        windows = list({word[start : start + WINDOW_BYTES] for start in starts})
-        known = dict(zip(windows, self._contract(windows), strict=True))
-        encode = cache(lambda window: known.get(window) or self._contract([window])[0])
+
+        def encode(window: bytes) -> bytes:
+            if window not in encoded:
+                [encoded[window]] = self._contract([window])
+            return encoded[window]
+
         tokens: list[tuple[int, int]] = []
-        for start in starts:
+        for start in _window_starts(word):
             end, retreat = start + WINDOW_BYTES, 1
             while not _splice(tokens, self._with_places(encode(word[start:end]), start)):
                 start = tokens[max(0, bisect_left(tokens, (start, 0)) - retreat)][0]
@@ -179,6 +184,10 @@ class Codec:
         return placed
 
 
+def _window_starts(word: bytes) -> range:
+    return range(0, max(1, len(word) - WINDOW_OVERLAP), WINDOW_BYTES - WINDOW_OVERLAP)
+
+
 def _splice(tokens: list[tuple[int, int]], window: list[tuple[int, int]]) -> bool:
     """Continue the (place, id) ``tokens`` with ``window`` from the first entry that both have."""
     for number, entry in enumerate(window):

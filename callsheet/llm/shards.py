@@ -23,7 +23,8 @@ MIN_SHARDS_PER_TASK = 4
 class Shards:
     """The shards of ``documents``, to which :meth:`finish` will add the columns ``added`` (DDL).
 
-    Rows are dealt by id and text together, so the copies of one text spread over all shards.
+    Rows are dealt by id and text together, so the copies of one text spread over all shards. Only
+    rows that repeat both stay together.
     """
 
     def __init__(self, documents: DataFrame, text: Column, added: str, shard_bytes: int = SHARD_BYTES):

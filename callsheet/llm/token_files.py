@@ -38,7 +38,7 @@ TEXT_BYTES_PER_FILE = 128 * 2**20
 IDS_PER_BATCH = 2**20
 
 _DOCUMENTS = "doc_id bigint, file string, offset bigint, n_tokens bigint"
-_FILES = "file string, first_id bigint, n_ids bigint"
+_FILES = "file string, ids_before bigint, n_ids bigint"
 
 
 def write_token_files(
@@ -67,8 +67,8 @@ def write_token_files(
 
     index = spark.read.schema(_DOCUMENTS).parquet(output.child("documents"))
     sizes = index.groupBy("file").agg(F.sum("n_tokens").alias("n_ids"))
-    first_id = (F.col("running_n_ids") - F.col("n_ids")).alias("first_id")
-    files = with_running_totals(sizes, [], ["file"], "n_ids").select("file", first_id, "n_ids")
+    ids_before = (F.col("running_n_ids") - F.col("n_ids")).alias("ids_before")
+    files = with_running_totals(sizes, [], ["file"], "n_ids").select("file", ids_before, "n_ids")
     files.write.parquet(output.child("files"))
 
 
@@ -121,7 +121,7 @@ def _write_file(
 def _read_documents(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(folder)
     for batch in batches:
-        for start, end in pairwise(run_offsets(batch["first_id"].to_numpy()).tolist()):
+        for start, end in pairwise(run_offsets(batch["ids_before"].to_numpy()).tolist()):
             with system.open_input_file(f"{root}/ids/{batch['file'][start].as_py()}") as file:
                 yield from _read_from(PlaneReader(file), batch[start:end])
 
@@ -131,5 +131,5 @@ def _read_from(reader: PlaneReader, index: pa.RecordBatch) -> Iterator[pa.Record
         some = index[start:end]
         places = zip(some["offset"].to_pylist(), some["n_tokens"].to_pylist(), strict=True)
         ids = [reader.read(offset, count).tobytes() for offset, count in places]
-        starts = some["first_id"].to_numpy() + some["offset"].to_numpy()
+        starts = some["ids_before"].to_numpy() + some["offset"].to_numpy()
         yield pa.record_batch({"doc_id": some["doc_id"], "start": starts, "ids": ids})

@@ -15,6 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, fragment_soup, pro
 LONG_WORDS = [
     *(start + unit * n for start in ("", " ") for unit in ("a", "ab", "-", "漢") for n in (97, 5001)),
     *("=" * 300, " " * 1000, "\n" * 1001, prose(2, 3000).replace(" ", "")),
+    "。".join(prose(seed, 9, "漢字文語中国人大").replace(" ", "") for seed in range(500)),
 ]
 
 
