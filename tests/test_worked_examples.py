@@ -81,7 +81,7 @@ def test_popularity_concentration(spark, tmp_path):
 
 
 def test_natural_tier_bounds(spark, tmp_path):
-    # Round 1 has the centres 8.5 and 14, whose midpoint takes 10 into the first cluster.
+    # The first pass gives the centres 8.5 and 14, whose midpoint takes 10 into the first cluster.
     tables = write_tables(tmp_path, people=[person(score=score) for score in (8.0, 9.0, 10.0, 18.0, 61.0)])
     assert_same_rows(
         natural_tier_bounds(spark, tables),
