@@ -33,7 +33,7 @@ from callsheet.llm.arrays import (
     sliding_minimum,
 )
 from callsheet.llm.shards import SHARD_BYTES, Shards
-from callsheet.llm.stretches import STRETCHES, SURVEYED, Stretches, compare_stretches, with_a_match
+from callsheet.llm.stretches import STRETCHES, REPORTED, Stretches, compare_stretches, with_a_match
 from callsheet.llm.texts import Texts, block_bounds, valid_text
 from callsheet.llm.words import Words
 
@@ -58,12 +58,12 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     shards = Shards(documents, valid_text(), "text string, n_words bigint, n_removed bigint", shard_bytes)
-    candidates = compare_stretches(shards.scan(partial(_survey, window), SURVEYED))
+    candidates = compare_stretches(shards.scan(partial(_report_stretches, window), REPORTED))
     passages = with_a_match(shards.revisit(candidates, partial(_passages_to_confirm, window), STRETCHES))
     return shards.finish(passages.select("shard", "start", "windows"), partial(_cut, window))
 
 
-def _survey(window: int, texts: Texts) -> pa.Table:
+def _report_stretches(window: int, texts: Texts) -> pa.Table:
     words = Words.of(texts)
     hashes, phrase_words = words.hashes(), max(1, window // 3)
     phrases = sliding_fingerprints(hashes, phrase_words)
@@ -76,7 +76,7 @@ def _survey(window: int, texts: Texts) -> pa.Table:
     firsts = run_offsets(anchors, anchors_passed, owners(counts))[:-1]
     windows = np.diff(firsts, append=len(starts))
     contents = slice_fingerprints(hashes, starts[firsts], starts[firsts] + windows + window - 1)
-    return Stretches.found(anchors[firsts], contents, starts[firsts], windows).survey()
+    return Stretches.found(anchors[firsts], contents, starts[firsts], windows).report()
 
 
 def _passages_to_confirm(window: int, texts: Texts, candidates: pa.Table) -> pa.Table:

@@ -24,7 +24,7 @@ MAX_VARIANTS_IN_SHARD = 8
 MAX_VARIANTS = 256
 
 STRETCHES = "anchor bigint, content bigint, start bigint, windows bigint, repeated boolean"
-SURVEYED = f"{STRETCHES}, crowded boolean, aside boolean"
+REPORTED = f"{STRETCHES}, crowded boolean, aside boolean"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class Stretches:
         """Rows with the columns of ``STRETCHES``."""
         return pa.table(vars(self))
 
-    def survey(self) -> pa.Table:
+    def report(self) -> pa.Table:
         """What the shard reports to :func:`compare_stretches`: each distinct stretch once.
 
         Of a crowded anchor one stretch tells the other shards so, and the rest are set ``aside``
@@ -82,7 +82,7 @@ class Stretches:
         return pa.table(vars(distinct) | {"crowded": crowded, "aside": crowded & (ranges(0, variants) > 0)})
 
 
-def compare_stretches(surveyed: DataFrame) -> DataFrame:
+def compare_stretches(reported: DataFrame) -> DataFrame:
     """Sort all shards' stretches by anchor and content, and keep those that may hold a repeat.
 
     ``repeated`` marks those that occur again in full. ``examine`` marks one copy of each that shares
@@ -94,7 +94,7 @@ def compare_stretches(surveyed: DataFrame) -> DataFrame:
     has_copy = content.eqNullSafe(F.lead(content).over(ordered))
     variants = F.count_if(~is_copy).over(family)
     return (
-        surveyed.withColumn("salt", F.when(F.col("aside"), F.col("shard")))
+        reported.withColumn("salt", F.when(F.col("aside"), F.col("shard")))
         .withColumn("members", F.count("*").over(family))
         .where((F.col("members") > 1) | F.col("repeated") | F.col("crowded"))
         .withColumn("is_copy", content.eqNullSafe(F.lag(content).over(ordered)))

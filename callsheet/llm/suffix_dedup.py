@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from callsheet.llm.arrays import as_lists, merge_ranges, run_offsets, slice_fingerprints
 from callsheet.llm.prefix_free import Triggers, sort_suffixes
 from callsheet.llm.shards import SHARD_BYTES, Shards
-from callsheet.llm.stretches import STRETCHES, SURVEYED, Stretches, compare_stretches, with_a_match
+from callsheet.llm.stretches import STRETCHES, REPORTED, Stretches, compare_stretches, with_a_match
 from callsheet.llm.texts import Texts, block_bounds
 
 MIN_LENGTH = 400
@@ -52,7 +52,7 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be at least 3")
     triggers = Triggers(min_length)
     shards = Shards(documents, F.coalesce(F.col("text").cast("binary"), F.lit(b"")), _ADDED, shard_bytes)
-    parse = compare_stretches(shards.scan(partial(_parse, triggers), SURVEYED))
+    parse = compare_stretches(shards.scan(partial(_parse, triggers), REPORTED))
     excerpts = shards.revisit(parse, partial(_fetch, min_length), f"{STRETCHES}, excerpt binary")
     by_phrase = with_a_match(excerpts).sortWithinPartitions("anchor")
     repeats = by_phrase.mapInArrow(partial(_find_repeats, triggers), _REPEATS)
@@ -72,7 +72,7 @@ def _parse(triggers: Triggers, texts: Texts) -> pa.Table:
 
     settled = _united(stretches[stretches.repeated], triggers.min_length)
     aside = {"crowded": ~settled.repeated, "aside": settled.repeated}
-    return pa.concat_tables([stretches.survey(), pa.table(vars(settled) | aside)])
+    return pa.concat_tables([stretches.report(), pa.table(vars(settled) | aside)])
 
 
 def _united(repeated: Stretches, min_length: int) -> Stretches:

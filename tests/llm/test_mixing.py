@@ -1,4 +1,4 @@
-"""Mixing, against resharing the excess round by round."""
+"""Mixing, against resharing the excess step by step."""
 
 import random
 from collections import Counter
