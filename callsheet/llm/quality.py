@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.llm.words import SYMBOL, WHITE_SPACE, WORD, count_matches, words_of
+from callsheet.llm.words import SYMBOL, WORD, count_matches, words_of
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ranking import top_per_group
 
@@ -27,7 +27,7 @@ CHANCE_DEVIATIONS = 3
 
 # Character classes. The bulk of prose is small or caseless letters, digits and white space; then come
 # capitals and sentence punctuation. All other characters form a last class.
-BULK_CLASS = rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}\p{{N}}]"
+BULK_CLASS = r"[a-z\s\p{Ll}\p{Lo}\p{M}\p{N}]"
 RARE_CLASSES = (r"\p{L}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
 
 
@@ -99,10 +99,10 @@ def judge_quality(documents: DataFrame, references: DataFrame, limits: Limits =
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length("spaced") - F.size(words),
         "n_symbols": count_matches(text, SYMBOL),
         "n_dup_lines": _duplicate_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(F.col("spaced")),
     }
     char_distance = _distance(_class_counts(text), F.col("class_counts"), n_words)
     word_distance = _distance(_word_counts(words, F.col("common_words")), F.col("word_counts"), n_words)
@@ -117,6 +117,7 @@ def judge_quality(documents: DataFrame, references: DataFrame, limits: Limits =
         documents.select(F.struct("*").alias("row"), "lang", _text())
         .join(reference, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .withColumn("words", words_of(text))
+        .withColumn("spaced", F.concat_ws(" ", F.lit(""), words))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
         .withColumns(findings)
         .withColumn("kept", ~F.coalesce(F.col("base_failed") | odd_characters | odd_words, F.lit(False)))
@@ -163,10 +164,15 @@ def _class_counts(text: Column) -> Column:
 
 
 def _word_counts(words: Column, common_words: Column) -> Column:
-    def count(short: Column) -> Column:
-        return F.transform(common_words, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+    """Each short word gets spaces of its own, and is counted by what removing it takes from that string."""
 
-    return _with_rest(_let(F.filter(words, _is_short), count).cast("array<bigint>"), F.size(words))
+    def count(short: Column, needle: Column) -> Column:
+        return (F.octet_length(short) - F.octet_length(F.replace(short, needle))) / F.octet_length(needle)
+
+    needles = F.transform(common_words, lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
+    joined = F.concat(F.lit(" "), F.array_join(F.filter(words, _is_short), "  "), F.lit(" "))
+    counts = _let(joined, lambda short: F.transform(needles, lambda needle: count(short, needle)))
+    return _with_rest(counts.cast("array<bigint>"), F.size(words))
 
 
 def _distance(counts: Column, reference_counts: Column, n_words: Column) -> Column:
@@ -195,8 +201,8 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none and are spared the sort."""
+def _repeated_words(spaced: Column) -> Column:
+    """Of words with one space before each. Sorting brings equal windows together, where there are any."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -214,6 +220,5 @@ def _repeated_words(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, _let(_let(F.sort_array(entries), repeated_starts), covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)), F.lit(0))
+    window = " ".join([WORD] * REPEAT_WINDOW)
+    return F.coalesce(_let(F.regexp_extract_all(spaced, F.lit(f" (?=({window}))"), 1), count), F.lit(0))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from callsheet.llm.arrays import GOLDEN, eight_bytes_at, mix, slice_fingerprints
 from callsheet.llm.texts import Texts
 
-WHITE_SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{WHITE_SPACE}]+"
+# To the JVM, white space is U+0020 and U+0009 to U+000D.
+WORD = r"\S+"
 # Characters of markup, tables and spam that prose rarely needs.
 SYMBOL = "[#*$%&|<>]"
 

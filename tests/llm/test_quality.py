@@ -37,7 +37,7 @@ def test_base_counts_match_their_sql(spark, small_sample, tmp_path):
     on_the_edge = "a b c d e " * 2 + prose(1, 40)
     lines = "a\na\n \n \n\n\na \na\r\nb\na"
     odd = [*ODD_TEXTS, on_the_edge, on_the_edge.rsplit(" ", 1)[0], lines, "a " * 5, "a " * 6, "#*$%&|<>!" * 3]
-    odd += [prose(2, 9), prose(2, 10), f"{prose(3, 20_000)} {prose(3, 7)}"]
+    odd += [prose(2, 9), prose(2, 10), f"{prose(3, 200_000)} {prose(3, 7)}"]
     documents = pd.read_parquet(f"{small_sample}/documents.parquet")
     documents = pd.concat([documents, pd.DataFrame({"doc_id": -1 - np.arange(len(odd)), "text": odd})])
     documents.to_parquet(tmp_path / "documents.parquet", index=False)
