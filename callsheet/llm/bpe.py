@@ -25,11 +25,21 @@ from callsheet.llm.inputs import share_vocabulary
 from callsheet.llm.pieces import Kind, PieceMemo, Splitter, pack_numbers
 from callsheet.llm.texts import AddedColumns, Texts, block_bounds, with_text_results
 
-ROWS_PER_QUERY = 2**18
+BLOCK_BYTES = 2**20
+ROWS_PER_ENCODING = 2**18
+ROWS_PER_DECODING = 2**17
 # A longer word is encoded in overlapping windows of this size.
 WINDOW_BYTES = 96
 WINDOW_OVERLAP = 32
 
+# A task has one core and no disk of its own, and shares its executor's memory.
+DATABASE_SETTINGS = {
+    "threads": 1,
+    "temp_directory": "",
+    "allocator_flush_threshold": "1MB",
+    "allocator_bulk_deallocation_flush_threshold": "1MB",
+}
+
 MERGE_TABLE = """
 CREATE TABLE merges AS
 SELECT head.id AS token, tail.id AS following, whole.id AS rank
@@ -85,7 +95,7 @@ def encode_documents(documents: DataFrame, ranks: Path | str, verify: bool = Fal
         return partial(_encode_block, codec, Splitter(_kind_of), PieceMemo(codec.encode), verify)
 
     added = "ids array<int>, decoded binary" if verify else "ids array<int>"
-    return with_text_results(documents, added, make_worker)
+    return with_text_results(documents, added, make_worker, BLOCK_BYTES)
 
 
 def decode_documents(encoded: DataFrame, ranks: Path | str) -> DataFrame:
@@ -113,7 +123,7 @@ class Codec:
         self._ranks = {base64.b64decode(token): int(rank) for token, _, rank in entries}
         self._lengths = {rank: len(token) for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self._database = duckdb.connect(config=DATABASE_SETTINGS)
         ids, digits = pa.array(self._ranks.values(), pa.int32()), [token.hex() for token in self._ranks]
         self._database.from_arrow(pa.table({"id": ids, "digits": digits})).create("vocabulary")
         self._database.execute(MERGE_TABLE)
@@ -133,7 +143,7 @@ class Codec:
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
         decoded = np.full(len(ids), None, object)
         decoded[sizes == 0] = b""
-        for start, end in block_bounds(sizes, ROWS_PER_QUERY):
+        for start, end in block_bounds(sizes, ROWS_PER_DECODING):
             flat = ids[start:end].flatten()
             documents = (owners(sizes[start:end]) + start).astype(np.int32)
             places = np.arange(len(flat), dtype=np.int32)
@@ -144,7 +154,7 @@ class Codec:
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         packed = []
-        for start, end in block_bounds(list(map(len, words)), ROWS_PER_QUERY):
+        for start, end in block_bounds(list(map(len, words)), ROWS_PER_ENCODING):
             some = Texts.of(pa.array(words[start:end], pa.large_binary()))
             tokens = self._byte_ids[some.data]
             following = np.roll(tokens, -1)

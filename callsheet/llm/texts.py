@@ -83,19 +83,22 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
     for batch in batches:
         for start, end in block_bounds(Texts.of(batch["text"]).lengths, block_bytes):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would keep what the block used, out of the reach of numpy and later tasks.
+            pa.default_memory_pool().release_unused()
 
 
 class AddedColumns:
     """Carries a table's own columns through a Python task that adds ``added`` (DDL) to them.
 
-    They travel under their positions, so that no name can clash with one that the task uses.
+    All but ``text`` travel under their positions, so that no name can clash with one that the task uses.
     """
 
     def __init__(self, rows: DataFrame, added: str):
         ship_library(rows.sparkSession)
         self._added = StructType.fromDDL(added)
         kept = rows.drop(*self._added.names).schema
-        self._names = {f"_{number}": name for number, name in enumerate(kept.names)}
+        aliases = ("text" if name.lower() == "text" else f"_{place}" for place, name in enumerate(kept.names))
+        self._names = dict(zip(aliases, kept.names, strict=True))
         self.schema = StructType()
         for alias, field in zip([*self._names, *self._added.names], [*kept, *self._added], strict=True):
             self.schema.add(alias, field.dataType)
@@ -123,15 +126,16 @@ def with_text_results(
 ) -> DataFrame:
     """Add the columns ``added`` (DDL) without a shuffle.
 
-    Each task makes one worker, and calls it with block after block of :func:`valid_text`.
+    Each task makes one worker, and calls it with block after block of texts, null as empty. Bytes
+    that are not UTF-8 become U+FFFD, in the result's ``text`` too.
     """
+    documents = documents.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     columns = AddedColumns(documents, added)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = None
         for block in blocks(batches, block_bytes):
             worker = worker or make_worker()
-            yield columns.attach(block, worker(block["text"]))
+            yield columns.attach(block, worker(block["text"].fill_null("")))
 
-    sent = documents.select(*columns.carried(), valid_text().alias("text"))
-    return columns.restore(sent.mapInArrow(work, columns.schema))
+    return columns.restore(documents.select(*columns.carried()).mapInArrow(work, columns.schema))
