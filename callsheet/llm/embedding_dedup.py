@@ -7,7 +7,8 @@ two whose boxes are over epsilon apart are skipped: by Spark down to blocks, the
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over many
 dimensions leave little to skip, and the work nears one matrix product per pair of blocks. Blocks are
-cut by rank, so a crowded cell is shared among tasks like any other.
+cut by rank, so a crowded cell is shared among tasks like any other. Their size decides only how the
+work is dealt, never which links are found.
 """
 
 import math
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsheet.llm.arrays import as_lists, owners, ranges
+from callsheet.llm.arrays import as_lists
 from callsheet.llm.links import TALLIES, LinkTally, link_classes, with_representatives
 from callsheet.llm.shipping import ship_library
 from callsheet.operators.lookup import lookup_table
@@ -31,29 +32,32 @@ MIN_COSINE = 0.9
 GRID_AXES = 8
 # The axes are fitted to so many leading components, which bounds the matrix that is decomposed.
 MAX_FITTED_COMPONENTS = 1024
-BLOCK_VECTORS = 4096
+MIN_BLOCK_VECTORS = 4096
+MAX_BLOCK_BYTES = 32 * 2**20
+TILES_PER_CORE = 4
 LEAF_VECTORS = 512
 FAN_OUT = 16
 # Added to the squared epsilon, so that rounding can never rule a pair out.
 SLACK = 1e-9
 
-_POINTS = "id bigint, copies bigint, vector array<double>, point array<double>"
-
 
 def embedding_classes(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int = BLOCK_VECTORS
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int | None = None
 ) -> DataFrame:
     """One row per ``vec_id``: ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Vectors are linked if their cosine in double precision is at least ``min_cosine``. A component is
-    all that chains of links connect, and keeps its least id.
+    all that chains of links connect, and keeps its least id. Without ``block_vectors``, blocks get their
+    size from :func:`block_size`.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and vectors of different lengths do not link. Rows that share an id are one vector, the
     least of their usable ones. Rows without an id are left out.
     """
     ship_library(embeddings.sparkSession)
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision widens without loss, so that is left to the tasks and half the bytes are shuffled.
+    [(_, stored_as)] = embeddings.select("embedding").dtypes
+    vector = F.col("embedding").cast(stored_as if stored_as == "array<float>" else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     vectors = (
         embeddings.where(F.col("vec_id").isNotNull())
@@ -76,6 +80,17 @@ def embedding_classes(
     )
 
 
+def block_size(count: int, width: int, cores: int) -> int:
+    """How many of ``count`` vectors, with up to ``width`` components, form a block.
+
+    A block is shuffled once for each block near it. So blocks are as large as they can be while every
+    core still gets several pairs of them, and a pair still fits a task's memory.
+    """
+    share = math.ceil(count / math.isqrt(2 * TILES_PER_CORE * cores))
+    fitting = MAX_BLOCK_BYTES // (8 * (width + 1 + GRID_AXES))
+    return min(max(share, MIN_BLOCK_VECTORS), max(fitting, 1))
+
+
 def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
     """The ``block`` numbers ``one <= other`` whose boxes of ``point`` are within the squared ``reach``."""
     axes = range(1 + GRID_AXES)
@@ -102,10 +117,13 @@ def near_blocks(ordered: DataFrame, reach: float) -> DataFrame:
     return pairs
 
 
-def _in_grid_order(vectors: DataFrame, epsilon: float, block_vectors: int) -> DataFrame:
+def _in_grid_order(vectors: DataFrame, epsilon: float, block_vectors: int | None) -> DataFrame:
     """Add each vector's projected ``point``, its ``place`` in the order and its ``block``."""
-    project = partial(_project, _principal_axes(vectors))
-    points = vectors.mapInArrow(project, _POINTS)
+    count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_vectors = block_vectors or block_size(count, width, cores)
+    project = partial(_project, _principal_axes(vectors, min(width, MAX_FITTED_COMPONENTS)))
+    points = vectors.mapInArrow(project, f"{vectors.schema.toDDL()}, point array<double>")
     cell = F.transform("point", lambda x: F.floor(x / epsilon))
     cells = points.withColumns({"cell": cell, "row": F.lit(1)})
     place = F.col("running_row") - 1
@@ -115,9 +133,8 @@ def _in_grid_order(vectors: DataFrame, epsilon: float, block_vectors: int) -> Da
     )
 
 
-def _principal_axes(vectors: DataFrame) -> np.ndarray:
+def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     """The directions in which all the unit vectors vary most, as columns; zero where there are too few."""
-    width = min(vectors.agg(F.max(F.size("vector"))).first()[0] or 1, MAX_FITTED_COMPONENTS)
     sums = (
         vectors.select("vector")
         .mapInArrow(partial(_moments, width), "entry bigint, moment double")
@@ -156,9 +173,9 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.nd
     """The vectors at length 1, padded with zeros. Scaling by a power of two first avoids overflow."""
     lengths = pc.list_value_length(vectors).to_numpy()
     rows = np.zeros((len(lengths), lengths.max(initial=min_width)))
-    rows[owners(lengths), ranges(0, lengths)] = pc.list_flatten(vectors).to_numpy()
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1], out=rows)
+    return np.divide(rows, np.linalg.norm(rows, axis=1, keepdims=True), out=rows)
 
 
 def _tile_joiner(min_cosine: float, reach: float) -> Callable[[pa.Table], pa.Table]:

@@ -6,7 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from callsheet.llm.embedding_dedup import GRID_AXES, embedding_classes, near_blocks
+from callsheet.llm.embedding_dedup import (
+    GRID_AXES,
+    MAX_BLOCK_BYTES,
+    block_size,
+    embedding_classes,
+    near_blocks,
+)
 from callsheet.llm.queries import embedding_near_dedup
 from callsheet.sources.tables import inline_table
 from tests.comparing import assert_same_rows
@@ -31,6 +37,22 @@ def test_clusters_copies_and_chains(spark, width, min_cosine, block_vectors):
     assert_same_rows(embedding_classes(rows, min_cosine, block_vectors), expected(vectors, min_cosine))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    angles = math.acos(0.9) + np.linspace(-2e-7, 2e-7, 41)
+    vectors = np.vstack([[1, 0], np.column_stack([np.cos(angles), np.sin(angles)])]).astype(np.float32)
+    rows = [*enumerate(vectors.tolist()), (100, [1.0, math.inf]), (101, [1.0, math.nan]), (102, [1.0, None])]
+    found = embedding_classes(inline_table(spark, rows, "vec_id bigint, embedding array<float>"))
+    alone = [(number, 0, number, True) for number in (100, 101, 102)]
+    assert_same_rows(found, expected(vectors.astype(float), 0.9) + alone)
+
+
+def test_blocks_grow_with_the_input_until_memory_bounds_them():
+    assert block_size(200_000, width=64, cores=8) == 2 * block_size(100_000, width=64, cores=8)
+    for width in (64, 4096, 100_000):
+        assert MAX_BLOCK_BYTES / 2 < 8 * width * block_size(10**10, width, cores=8) <= MAX_BLOCK_BYTES
+    assert block_size(10, width=MAX_BLOCK_BYTES, cores=8) == 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [
