@@ -22,7 +22,7 @@ from callsheet.operators.components import connected_components
 from callsheet.operators.lookup import lookup_table
 from callsheet.operators.ordered import with_previous
 from callsheet.operators.regression import LinearModel, fit_logistic, probability
-from callsheet.plans.identity.name_keys import name_keys
+from callsheet.plans.identity.name_keys import name_keys, text_id
 from callsheet.rules import DEPARTMENT, PERSON_COLUMNS
 from callsheet.sources.tables import read_table
 from callsheet.workspace import checkpoint, output_folder
@@ -49,11 +49,12 @@ def match_people(people: DataFrame, daily: DataFrame) -> tuple[DataFrame, Linear
     other entries, and the ``match_probability`` of its surest link (null if it stands alone).
     """
     digest = F.unhex(F.md5(F.to_json(F.struct(*PERSON_COLUMNS))))
-    entries = checkpoint(count_by(people, *PERSON_COLUMNS).withColumn("id", digest))
-    keys = lookup_table(name_keys(entries, daily))
+    entries = checkpoint(count_by(people, *PERSON_COLUMNS)).withColumn("id", digest)
+    keys = lookup_table(name_keys(entries, daily).drop("text"))
 
-    model = _learn_evidence(_describe(daily.withColumnRenamed("person_id", "id"), keys))
-    links = checkpoint(_likely_links(_describe(entries, keys), model, _repeat_rate(keys)))
+    model = _learn_evidence(_describe(daily.withColumnRenamed("person_id", "id"), keys.where("is_archived")))
+    candidates = _describe(entries, keys).where("has_company")
+    links = checkpoint(_likely_links(candidates, model, _repeat_rate(keys)))
     surest = (
         links.select(F.explode(F.array("a", "b")).alias("id"), "probability")
         .groupBy("id")
@@ -88,12 +89,14 @@ def _repeat_rate(keys: DataFrame) -> float:
 def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``entry``, a struct of all that a comparison looks at. Hashes keep it narrow.
 
-    A row whose names have an addition comes a second time, ``is_shortened`` by it.
+    A row whose names have an addition comes a second time, ``is_shortened`` by it. A row of the list
+    can share a key with another entry only if it ``has_company``.
     """
     # The bearers of a common name can be counted; for a rare one its words are the better guide.
     others = F.greatest("as_name", "as_original", F.lit(2)) - 2
     namesakes = (others + 1) * F.col("expected") / (F.col("expected") + 1)
-    names = keys.select("text", F.struct("key", "shorter_key", namesakes.alias("namesakes")))
+    is_shared = (F.greatest("as_name", "as_original") > 1) | F.col("is_extended")
+    facts = F.struct("key", "shorter_key", namesakes.alias("namesakes"), is_shared.alias("is_shared"))
     is_shortened = F.col("is_shortened")
 
     def key(role: str) -> Column:
@@ -101,7 +104,6 @@ def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     entry = F.struct(
         "id",
-        F.xxhash64("id").alias("number"),
         is_shortened,
         key("current").alias("name_key"),
         key("original").alias("original_key"),
@@ -112,14 +114,37 @@ def _describe(rows: DataFrame, keys: DataFrame) -> DataFrame:
         F.asinh(F.coalesce("popularity", F.lit(0.0))).alias("level"),
     )
     return (
-        rows.join(names.toDF("name", "current"), "name", "left")
-        .join(names.toDF("original_name", "original"), "original_name", "left")
+        _look_up_names(rows, keys.select("text_id", facts))
         .withColumn("is_shortened", F.explode(F.lit([False, True])))
         .where(~is_shortened | F.coalesce("current.shorter_key", "original.shorter_key").isNotNull())
         .withColumn("entry", entry)
+        .withColumn("has_company", F.greatest(is_shortened, "current.is_shared", "original.is_shared"))
     )
 
 
+def _look_up_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add what ``names`` holds for the text ids of the ``current`` and the ``original`` name.
+
+    Only rows with two different names go through a second join.
+    """
+
+    def look_up(some: DataFrame, role: str) -> DataFrame:
+        return some.join(names.toDF(f"{role}_id", role), f"{role}_id", "left")
+
+    is_same = F.col("is_same")
+    marked = rows.withColumns(
+        {
+            "current_id": text_id("name"),
+            "original_id": text_id("original_name"),
+            "is_same": F.col("name").eqNullSafe(F.col("original_name")),
+        }
+    )
+    has_one = is_same | F.col("original_name").isNull()
+    one = look_up(marked.where(has_one), "current").withColumn("original", F.when(is_same, F.col("current")))
+    two = look_up(look_up(marked.where(~has_one), "current"), "original")
+    return one.unionByName(two)
+
+
 def _namesakes(entry: Column, same_name: Column, same_original: Column) -> Column:
     """The namesakes to expect of the rarer of the names that an entry shares with another.
 
@@ -129,10 +154,11 @@ def _namesakes(entry: Column, same_name: Column, same_original: Column) -> Colum
     return F.greatest(F.when(~entry["is_shortened"], rarer), F.lit(MIN_NAMESAKES))
 
 
-def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]) -> DataFrame:
+def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[Column]) -> DataFrame:
     """Compare each ``entry`` with the unshortened ``other`` just before it among those equal in a blocking.
 
-    Blocks that hold shortened entries are also walked backwards. ``order`` names numeric columns.
+    Blocks that hold shortened entries are also walked backwards. ``order`` is numeric. A pair comes
+    once for every walk that finds it.
     """
     entry, other, blocking = F.col("entry"), F.col("other"), F.col("blocking")
     options = (
@@ -141,19 +167,22 @@ def _neighbours(described: DataFrame, blockings: Blockings, order: Sequence[str]
     )
     compared = {field: F.when(blocking[field], entry[field]) for field in FIELDS}
     block = F.xxhash64(blocking, *map(F.xxhash64, compared.values()))
-    members = checkpoint(
-        described.withColumn("blocking", F.explode(F.array(*options)))
-        .where(F.coalesce(*(compared[field] for field in NAME_FIELDS)).isNotNull())
+    # Sorted by name first, an entry's copies for its several blocks stay together and compress well.
+    name = F.coalesce(compared["original_key"], compared["name_key"])
+    members = (
+        checkpoint(described)
+        .withColumn("blocking", F.explode(F.array(*options)))
+        .where(name.isNotNull())
         .where(_namesakes(entry, *(blocking[field] for field in NAME_FIELDS)) < blocking["limit"])
-        .select(*described.columns, block.alias("block"))
+        .select(*described.columns, name.alias("name"), block.alias("block"))
     )
     two_way = lookup_table(members.where(entry["is_shortened"]).select("block").distinct())
     backwards = members.join(two_way, "block", "left_semi").withColumn("step", F.lit(-1))
     walks = members.withColumn("step", F.lit(1)).unionByName(backwards)
-    places = [F.col("step") * F.col(column).cast("double") for column in order]
-    pairs = with_previous(walks, ["block", "step"], places, F.when(~entry["is_shortened"], entry), "other")
-    distinct = pairs.dropna(subset="other").select("entry", "other").distinct()
-    return distinct.withColumns(_evidence(entry, other))
+    places = [F.col("step") * column.cast("double") for column in order]
+    unshortened = F.when(~entry["is_shortened"], entry)
+    pairs = with_previous(walks, ["name", "block", "step"], places, unshortened, "other")
+    return pairs.dropna(subset="other").select("entry", "other").withColumns(_evidence(entry, other))
 
 
 def _evidence(entry: Column, other: Column) -> dict[str, Column]:
@@ -174,9 +203,16 @@ def _learn_evidence(archived: DataFrame) -> LinearModel:
     often each kind occurs says nothing about the list, so those odds are taken out again.
     """
     by_any_name = {(field,): math.inf for field in NAME_FIELDS}
-    pairs = _neighbours(archived.select("entry", "entry_id"), by_any_name, ["entry.id", "entry_id"])
-    pairs = checkpoint(pairs.withColumn("same", F.col("entry.id") == F.col("other.id")))
-    model = fit_logistic(pairs, [*FIELDS, "telling_original", "closeness"], "same", non_negative=True)
+    order = [F.col("entry.id"), F.col("entry_id")]
+    found = _neighbours(archived.select("entry", "entry_id"), by_any_name, order)
+
+    # A fingerprint tells repeated pairs. Its parts are hashed one by one, since a hash skips nulls.
+    fields = found.schema["entry"].dataType.names
+    pair = F.xxhash64(*(F.xxhash64(f"{side}.{field}") for side in ("entry", "other") for field in fields))
+    features = [*FIELDS, "telling_original", "closeness"]
+    outcome = (F.col("entry.id") == F.col("other.id")).alias("same")
+    pairs = checkpoint(found.select(outcome, *features, pair.alias("pair")).distinct().drop("pair"))
+    model = fit_logistic(pairs, features, "same", non_negative=True)
     same, different = pairs.agg(F.count_if("same"), F.count_if(~F.col("same"))).first()
     return replace(model, intercept=model.intercept - math.log((same + 1) / (different + 1)))
 
@@ -202,7 +238,7 @@ def _likely_links(entries: DataFrame, model: LinearModel, repeat_rate: float) ->
         for fields in combinations(FIELDS, count)
         if fields[0] in NAME_FIELDS
     }
-    pairs = _neighbours(entries.select("entry"), blockings, ["entry.level", "entry.number"])
+    pairs = _neighbours(entries.select("entry"), blockings, [F.col("entry.level"), F.xxhash64("entry.id")])
     return _likely(pairs, model, repeat_rate)
 
 

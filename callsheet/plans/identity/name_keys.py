@@ -1,10 +1,11 @@
 """Reduce the ways of writing a whole name to one key, and tell how common each key is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsheet.functions.text import fold_name
 from callsheet.operators.lookup import lookup_table
+from callsheet.operators.sieve import sieve
 from callsheet.operators.typos import edit_keys
 from callsheet.workspace import checkpoint
 
@@ -25,10 +26,11 @@ def name_keys(listed: DataFrame, archived: DataFrame) -> DataFrame:
     that it had without it. Texts without a word, such as a lone hyphen, get no row.
 
     ``as_name`` and ``as_original`` count the key's uses in ``listed``, and ``expected`` is how many
-    there would be if words combined at random.
+    there would be if words combined at random. ``is_extended`` marks a key that is also some name's
+    shorter key. ``is_archived`` marks the texts of ``archived``, and ``text_id`` is :func:`text_id`.
     """
-    texts = checkpoint(_count_uses(listed, archived).withColumn("folded", fold_name(F.col("text"))))
-    texts = texts.withColumn("spelling", F.array_join(_words(F.col("folded")), " "))
+    texts = _count_uses(listed, archived).withColumn("folded", fold_name(F.col("text")))
+    texts = checkpoint(texts.withColumn("number", F.monotonically_increasing_id()))
     words = texts.withColumn("word", F.explode(_words(F.col("folded"))))
     vocabulary = words.groupBy("word").agg(
         F.count_if("is_original").alias("support"),
@@ -36,24 +38,44 @@ def name_keys(listed: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
     size = listed.count()
+    share = F.least((F.col("bearers") + 1) / (size + 1), F.lit(1.0))
+    attested = (
+        words.join(lookup_table(vocabulary), "word")
+        .groupBy("number")
+        .agg(F.min("support").alias("support"), F.round(F.sum(F.log(share)), 6).alias("log_share"))
+    )
     shorter = F.regexp_replace("folded", ADDITION_PATTERN, "")
     reading = F.struct(
-        F.min("support").alias("support"),
-        F.round(F.sum(F.log(F.least((F.col("bearers") + 1) / (size + 1), F.lit(1.0)))), 6).alias("log_share"),
+        "support",
+        "log_share",
         _key(F.col("folded")).alias("key"),
         F.when(shorter != F.col("folded"), _key(shorter)).alias("shorter_key"),
     )
+    spelling = F.array_join(_words(F.col("folded")), " ").alias("spelling")
+    uses = "text", "is_archived", "as_name", "as_original"
     readings = checkpoint(
-        words.join(lookup_table(vocabulary), "word")
-        .groupBy("text", "folded", "spelling", "as_name", "as_original")
-        .agg(reading.alias("meant"))
-        .withColumn("number", F.monotonically_increasing_id())
+        texts.join(attested.hint("merge"), "number").select("number", *uses, spelling, reading.alias("meant"))
+    )
+    corrected = readings.join(lookup_table(_corrections(readings)), "number", "left")
+    keyed = corrected.withColumn("meant", F.coalesce("corrected", "meant")).select(*uses, "meant.*")
+
+    extended = keyed.select(F.col("shorter_key").alias("key"), F.lit(True).alias("is_extended"))
+    variants = Window.partitionBy("key")
+    return keyed.join(lookup_table(extended.distinct()), "key", "left").select(
+        "key",
+        "text",
+        "shorter_key",
+        (size * F.exp("log_share")).alias("expected"),
+        *(F.sum(role).over(variants).alias(role) for role in ("as_name", "as_original")),
+        F.col("is_extended").isNotNull().alias("is_extended"),
+        "is_archived",
+        text_id("text").alias("text_id"),
     )
-    meant = F.coalesce("corrected", "meant")
-    keyed = readings.join(lookup_table(_corrections(readings)), "number", "left").withColumn("meant", meant)
-    uses = keyed.groupBy("meant.key").agg(*(F.sum(role).alias(role) for role in ("as_name", "as_original")))
-    expected = (size * F.exp("meant.log_share")).alias("expected")
-    return keyed.select("text", "meant.key", "meant.shorter_key", expected).join(lookup_table(uses), "key")
+
+
+def text_id(text: str) -> Column:
+    """A number that stands for the column's exact text in joins, so that the text need not travel."""
+    return F.xxhash64(text)
 
 
 def _words(folded: Column) -> Column:
@@ -78,6 +100,7 @@ def _count_uses(listed: DataFrame, archived: DataFrame) -> DataFrame:
             F.count_if(is_listed & ~is_original).alias("as_name"),
             F.count_if(is_listed & is_original).alias("as_original"),
             F.bool_or(is_original).alias("is_original"),
+            F.bool_or(~is_listed).alias("is_archived"),
         )
     )
 
@@ -86,10 +109,17 @@ def _corrections(readings: DataFrame) -> DataFrame:
     """For names with a doubtful word: the better-attested whole name that they are a typo of.
 
     Names that share an edit key differ by one character or by two swapped ones. Each key elects its
-    best name, so no pairs of names are formed.
+    best name, so no pairs of names are formed. There is a key per character, but only those that a
+    doubtful name has can correct anything, and the others are dropped where they are made.
     """
     names = readings.where(F.length("spelling") >= MIN_RESPELLED_LENGTH).select("number", "spelling", "meant")
-    doubtful = edit_keys(names.where(F.col("meant.support") < TRUSTED_SUPPORT), "spelling")
-    elected = edit_keys(names, "spelling").groupBy("key").agg(F.max("meant").alias("corrected"))
-    better = doubtful.join(elected.hint("merge"), "key").where(F.col("corrected") > F.col("meant"))
-    return better.groupBy("number").agg(F.max("corrected").alias("corrected"))
+    is_doubtful = F.col("meant.support") < TRUSTED_SUPPORT
+    doubtful = names.where(is_doubtful)
+    key_count = doubtful.agg(F.sum(F.length("spelling") + 1)).first()[0] or 0
+    return (
+        sieve(edit_keys(names, "spelling"), edit_keys(doubtful, "spelling"), "key", key_count)
+        .withColumn("corrected", F.max("meant").over(Window.partitionBy("key")))
+        .where(is_doubtful & (F.col("corrected") > F.col("meant")))
+        .groupBy("number")
+        .agg(F.max("corrected").alias("corrected"))
+    )

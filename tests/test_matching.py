@@ -16,6 +16,7 @@ from callsheet.rules import PERSON_COLUMNS
 from callsheet.sources.tables import SCHEMAS, inline_table, read_table
 from tests.building import day, person, write_tables
 from tests.comparing import assert_same_rows, rows_of, stored_path
+from tests.measuring import shuffle_reads
 
 DAMAGES = {
     "none": lambda name: name,
@@ -171,3 +172,34 @@ def test_ways_of_writing_a_name_share_one_key(spark):
     assert_same_rows(groups.drop("key"), expected)
     by_text = {row.text: row for row in keys.collect()}
     assert by_text["Marta Lind-Berg"].shorter_key == by_text["Marta Lind"].key
+
+
+def test_names_that_no_typo_is_near_are_not_shuffled_once_per_character(spark):
+    chance = random.Random(2)
+    words = ["".join(chance.choices("abdefgiklmnoprstu", k=15)) for _ in range(60)]
+    names = [" ".join(pair) for pair in itertools.combinations(words, 2)]
+    typo = names[0][:-1]
+    rows = [*(person(name, original=name) for name in names), person(typo, original=None)]
+    people = inline_table(spark, rows, SCHEMAS["people"])
+    with shuffle_reads(spark) as stages:
+        keys = {row.text: row.key for row in name_keys(people, people).collect()}
+    assert keys[typo] == keys[names[0]]
+    assert len(set(keys.values())) == len(names)
+    assert sum(map(sum, stages)) < 10 * len(names)
+
+
+def test_leaving_out_entries_without_company_loses_no_link(spark):
+    alone = [("Ines Vogt", "Ines Vogt"), ("Ruth Amsel", None), ("Kai Dorn", "Ines Amsel"), (None, None)]
+    pairs = [
+        [("Marta Lind", None), ("LIND, Marta", None)],
+        [("Oleg Ek", "Oleg Ek"), ("Oleg Ek-Berg", "Oleg Ek-Berg")],
+        [("Tove Holm", "Tove Quist"), (None, "Tove Quist")],
+        [("Una Falk", "Una Strand"), ("Una Wolde", "Una Strand-Moen")],
+    ]
+    names = [*itertools.chain(*pairs), *alone]
+    rows = [(number, name, 1, "Sound", original, 5.0) for number, (name, original) in enumerate(names)]
+    people = inline_table(spark, rows, f"id bigint, {SCHEMAS['people']}")
+    candidates = matching._describe(people, name_keys(people, people)).where("has_company").checkpoint()
+    assert {row.id for row in candidates.collect()} == set(range(8))
+    links = matching._likely_links(candidates, LinearModel(10.0, {}), 0.5)
+    assert {tuple(sorted(link[:2])) for link in links.collect()} == {(0, 1), (2, 3), (4, 5), (6, 7)}

@@ -14,6 +14,7 @@ from callsheet.operators.components import connected_components
 from callsheet.operators.distribution import cumulative_counts, interpolated_percentile
 from callsheet.operators.ordered import with_previous, with_running_totals
 from callsheet.operators.sampling import sample_per_group
+from callsheet.operators.sieve import sieve
 from callsheet.operators.typos import PIECE, pairs_one_edit_apart
 from callsheet.sources.tables import inline_table
 from tests.comparing import assert_same_rows, rows_of
@@ -128,6 +129,16 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_partitioning(spark):
     assert sample != rows_of(sample_per_group(rows, ["key"], 10, seed=2, place=F.col("id")))
 
 
+@pytest.mark.parametrize(
+    ("count", "max_bytes", "most_kept"), [(0, 2**20, 0), (2000, 2**20, 2400), (2000, 1, 20_000)]
+)
+def test_a_sieve_keeps_every_wanted_key_and_few_others_if_it_has_room(spark, count, max_bytes, most_kept):
+    rows, wanted = spark.range(20_000), spark.range(0, 7 * count, 7)
+    kept = [row.id for row in sieve(rows, wanted, "id", count, max_bytes).collect()]
+    assert set(kept) >= set(range(0, 7 * count, 7))
+    assert len(set(kept)) == len(kept) <= most_kept
+
+
 def test_missing_counts_fail_their_checks(spark):
     counts = inline_table(spark, [(5, 5), (6, 5), (None, None)], "one int, other int")
     assert [row.passed for row in check_exceeds(counts, "one", 5).collect()] == [False, True, False]

@@ -1,5 +1,7 @@
 """Stored tables and text files: round trips, replacement and writes that stop midway."""
 
+import gc
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -98,9 +100,20 @@ def test_a_text_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert [entry.name for entry in path.parent.glob("[!.]*")] == ["report.txt"]
 
 
+def settled_checkpoints(spark, shared):
+    """The checkpoints that remain once Spark has cleared away those that are no longer in use."""
+    earlier = None
+    while (found := set(Path(shared).glob("*/rdd-*"))) != earlier:
+        earlier = found
+        for collect_garbage in (gc.collect, spark.sparkContext._jvm.System.gc):
+            collect_garbage()
+            time.sleep(2)
+    return found
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
-    before = set(Path(shared).glob("*/rdd-*"))
+    before = settled_checkpoints(spark, shared)
     checkpoint(spark.range(3))
     assert set(Path(shared).glob("*/rdd-*")) > before
     assert work_folder(spark, "label").startswith(f"{shared}/label-")
