stream_update_dedup: read a batch's files twice instead of seven times

Symptom: The message router decoded every landed file up to seven times per batch: once for the days, and for each of its three outputs once for the ids and once for the rows.
Evidence: No filter or column choice reaches the scan behind foreachBatch. For 2,828,794 messages the query read 26,183,992 rows in 29 scans and 49 stages, with 6 broadcast joins.
Fix: One pass stores every id and time with the whole deleted and rejected messages. The days, the two side outputs and a single join for stored copies use that; only the cleaned output reads the files again. The outputs keep their folders and columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 612 s, shuffle 4.63 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 3.65 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2719 -> 2879 s, shuffle 28.19 -> 28.21 GB, spill 0.00 -> 0.00 GB, read 47.99 -> 22.06 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 698 -> 714 s, shuffle 4.60 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 3.56 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import distinct_dates
-from callsheet.operators.lookup import lookup_table
+from callsheet.operators.lookup import MAX_BROADCAST_BYTES, lookup_table
 from callsheet.operators.ranking import top_per_group
 from callsheet.sources.daily import DailyTable
 
@@ -30,21 +30,42 @@ def touched_days(batch: DataFrame) -> list[datetime.date]:
     return distinct_dates(batch, changed_on())
 
 
+def id_lookup(messages: DataFrame) -> DataFrame:
+    """Store ``messages`` for :func:`known_messages` and for any other use.
+
+    Only their ids are ever broadcast, so the limit is that of one column.
+    """
+    return lookup_table(messages, len(messages.columns) * MAX_BROADCAST_BYTES)
+
+
+def known_messages(stored: DataFrame, lookup: DataFrame, batch_id: int) -> DataFrame:
+    """For each message in a batch's :func:`id_lookup`, the copy that an earlier batch has ``stored``."""
+    # Spark would run a semi join once for each part of a union, and sort all the ids each time.
+    return lookup.select("update_id").join(stored.where(F.col("batch_id") < batch_id), "update_id")
+
+
 class MessageLog(DailyTable):
     """Messages with the columns of ``schema``, in folders by day of change and by batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, CHANGED_ON, f"{schema}, {CHANGED_ON} date, batch_id bigint")
 
-    def add(self, batch: DataFrame, batch_id: int, days: Collection[datetime.date]) -> None:
+    def has_any(self, days: Collection[datetime.date]) -> bool:
+        """Tell whether messages of any of these days are stored."""
+        return not set(days).isdisjoint(self.days())
+
+    def add(
+        self, batch: DataFrame, batch_id: int, days: Collection[datetime.date], known: DataFrame | None = None
+    ) -> None:
         """Store the messages that no earlier batch had; ``days`` are the batch's :func:`touched_days`.
 
+        A caller that has the log's :func:`known_messages` spares it a pass over the batch.
         A batch that is repeated after a stop replaces whatever its first attempt had stored.
         """
         sightings = batch.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
-        if not set(days).isdisjoint(self.days()):
-            stored = self.read(days).where(F.col("batch_id") < batch_id).select("update_id", "batch_id")
-            known = stored.join(lookup_table(batch.select("update_id")), "update_id", "left_semi")
-            sightings = sightings.unionByName(known, allowMissingColumns=True)
+        if self.has_any(days):
+            if known is None:
+                known = known_messages(self.read(days), id_lookup(batch.select("update_id")), batch_id)
+            sightings = sightings.unionByName(known.select("update_id", "batch_id"), allowMissingColumns=True)
         first = top_per_group(sightings, ["update_id"], ["batch_id"], 1)
         self.replace_parts(first.where(F.col("batch_id") == batch_id).select(self.schema.names), "batch_id")

@@ -1,5 +1,7 @@
 """Streams that treat each feed message once, however late it or a copy of it comes."""
 
+import datetime
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from callsheet.session import run_together
 from callsheet.sources.merged import MergedTable
 from callsheet.sources.tables import SCHEMAS
 from callsheet.streaming.job import StreamJob
-from callsheet.streaming.log import MessageLog, touched_days
+from callsheet.streaming.log import MessageLog, id_lookup, known_messages, touched_days
 from callsheet.streaming.replay import replay_feed
 from callsheet.workspace import checkpoint
 
@@ -36,24 +38,46 @@ class MessageRouter(StreamJob):
         }
 
     def read(self) -> DataFrame:
-        routed = (output.read().withColumn("route", F.lit(route)) for route, output in self.outputs.items())
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), routed)
+        return self._stored()
 
     def _writer(self, landing: str) -> DataStreamWriter:
         return self._watch_table(landing, "person_updates").writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Route one batch. A copy takes its original's route, so each output knows its own."""
-        upserts = batch.where(~is_delete())
+        """Route one batch. A copy takes its original's route, so each output knows its own.
+
+        No filter or choice of columns reaches the scan behind a batch: every use decodes its files
+        whole. So only the cleaned route reads them a second time, and all else uses an outline.
+        """
+        outline = id_lookup(_outline(batch))
         routed = {
-            "cleaned": clean(upserts),
-            "deleted": batch.where(is_delete()),
-            "rejected": upserts.where(~is_complete()),
+            "cleaned": clean(batch.where(~is_delete())),
+            "deleted": outline.where(is_delete()),
+            "rejected": outline.where(~is_delete() & ~is_complete()),
         }
-        days = touched_days(batch)
-        writes = (partial(self.outputs[route].add, rows, batch_id, days) for route, rows in routed.items())
+        days = touched_days(outline)
+        known = self._known_by_route(outline, batch_id, days)
+        writes = (
+            partial(self.outputs[route].add, rows, batch_id, days, known.get(route))
+            for route, rows in routed.items()
+        )
         run_together(self.spark, writes)
 
+    def _stored(self, days: Collection[datetime.date] | None = None) -> DataFrame:
+        routed = (log.read(days).withColumn("route", F.lit(route)) for route, log in self.outputs.items())
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), routed)
+
+    def _known_by_route(
+        self, outline: DataFrame, batch_id: int, days: Collection[datetime.date]
+    ) -> dict[str, DataFrame]:
+        """The batch's ids that each output has already, found by one join for all of them."""
+        if not any(log.has_any(days) for log in self.outputs.values()):
+            return {}
+        stored = self._stored(days).select("update_id", "batch_id", "route")
+        # However long the outputs are, the copies need no more tasks than the batch has.
+        known = checkpoint(known_messages(stored, outline, batch_id)).coalesce(outline.rdd.getNumPartitions())
+        return {route: known.where(F.col("route") == route) for route in self.outputs}
+
 
 class HourlyActivity(StreamJob):
     """Counts updates per department and hour of change; late ones are counted apart, not lost.
@@ -114,3 +138,10 @@ def stream_update_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the feed, and return update counts and mean scores per hour and department."""
     return replay_feed(spark, tables, HourlyActivity)
+
+
+def _outline(batch: DataFrame) -> DataFrame:
+    """Deletes and incomplete messages whole; of the others only id and time, so they take no route."""
+    keys = "update_id", "changed_at"
+    rest = (F.when(~is_countable(), F.col(name)).alias(name) for name in batch.columns if name not in keys)
+    return batch.select(*keys, *rest)

@@ -1,15 +1,25 @@
 """What Spark's own bookkeeping says that some work cost."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
+def shuffle_reads(spark: SparkSession) -> AbstractContextManager[list[list[int]]]:
     """Yield a list that afterwards holds, stage by stage, the shuffled rows that each task read."""
+    return _by_task(spark, lambda task: task.shuffleReadMetrics().recordsRead())
+
+
+def file_reads(spark: SparkSession) -> AbstractContextManager[list[list[int]]]:
+    """Like :func:`shuffle_reads`, for the rows that were scanned from files."""
+    return _by_task(spark, lambda task: task.inputMetrics().recordsRead())
+
+
+@contextmanager
+def _by_task(spark: SparkSession, figure: Callable[[JavaObject], int]) -> Iterator[list[list[int]]]:
     context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,4 +33,4 @@ def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = store.taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
-        stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics] or [0])
+        stages.append([figure(task) for task in metrics] or [0])

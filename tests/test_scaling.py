@@ -25,7 +25,7 @@ from callsheet.streaming.messages import HourlyActivity, MessageRouter
 from callsheet.streaming.tiers import TierChanges
 from tests.comparing import assert_matches_sql
 from tests.definitions import DEFINITIONS
-from tests.measuring import shuffle_reads
+from tests.measuring import file_reads, shuffle_reads
 
 ROWS = 60_000
 
@@ -144,6 +144,22 @@ def test_a_small_batch_does_not_shuffle_the_stored_log(spark, tmp_path, job_type
     assert max(map(sum, stages)) < ROWS / 100
 
 
+def landed(rows, folder):
+    """The rows as a stream gets them, from files."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.parquet(str(folder))
+
+
+def test_routing_reads_a_batch_only_twice(spark, tmp_path):
+    job = MessageRouter(spark, str(tmp_path / "job"))
+    job.process(messages(spark, 0, 100), 0)
+    batch = landed(messages(spark, 50, 1050), tmp_path / "batch")
+    with file_reads(spark) as stages:
+        job.process(batch, 1)
+    assert 1000 < sum(map(sum, stages)) <= 2 * 1000 + 100
+    assert job.read().count() == 1050
+
+
 def test_tier_changes_split_the_hot_person_when_no_lookup_is_small(spark, tmp_path, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "16")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32KB")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from callsheet.operators import lookup
 from callsheet.rules import LABEL_COLUMNS
 from callsheet.streaming import sql
 from callsheet.streaming.lists import CsvIngest, LiveDepartmentStats
@@ -49,6 +50,34 @@ def test_shuffled_input_and_a_repeated_batch(spark, tmp_path, job_type, options,
     assert_matches_sql(result.select(*columns), definition, write_tables(tmp_path / "all", **{table: rows}))
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test once with lookups that are broadcast, and once with lookups too large for that."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(lookup, "FIELD_OVERHEAD_BYTES", 2**40)
+
+
+def test_each_output_takes_its_odd_messages_whole_and_once(spark, tmp_path, either_join):
+    job = MessageRouter(spark, str(tmp_path / "job"))
+    bare, without_id = upsert(1, None, moment(1), score=None, gender=None), upsert(None, 7, moment(1))
+    nameless, jobless = upsert(2, 7, moment(1), name=None), upsert(3, 7, moment(2), department="")
+    gone, gone_with_state = delete(4, 7, moment(2)), (5, 8, "delete", *upsert(5, 8, moment(3))[3:])
+    without_type, same_id_as_bare = (6, 9, None, *upsert(6, 9, moment(3))[3:]), delete(1, 7, moment(1))
+
+    land(job, tmp_path, "nothing", [])
+    land(job, tmp_path, "first", [bare, without_id, nameless, gone, without_type] * 2)
+    land(job, tmp_path, "nothing-more", [])
+    land(job, tmp_path, "second", [bare, nameless, jobless, gone, gone_with_state, same_id_as_bare] * 2)
+
+    cleaned = [(*bare, "Unknown", "Unknown"), (*without_id, "Female", "Unknown")]
+    for route, expected in [
+        ("cleaned", cleaned),
+        ("deleted", [gone, gone_with_state, same_id_as_bare]),
+        ("rejected", [nameless, jobless]),
+    ]:
+        assert_same_rows(job.outputs[route].read().drop("changed_on", "batch_id"), expected)
+
+
 def test_the_board_refills_from_beyond_its_shortlist(spark, tmp_path):
     job = LiveLeaders(spark, str(tmp_path / "job"), shortlist_length=3)
 
