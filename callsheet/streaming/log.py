stream_tier_changes: read a batch once and reuse its new scores

Symptom: Each batch's files were read up to four times. Its scores were then read back from the log and put through the join and aggregation that thin out older scores, although every new score is kept.
Evidence: For 2,828,794 messages the query read 21,658,265 rows in 21 scans, and wrote 437 MB of shuffle but read 560 MB, because sampling for the sort ran that aggregation's last step twice.
Fix: Store the batch's four columns once, and let the log hand back the scores it added. They go straight to the ordering step; only older scores are searched for neighbours, and none if the log was empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1362 -> 1240 s, shuffle 5.52 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.86 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5350 -> 4381 s, shuffle 35.82 -> 23.62 GB, spill 0.51 -> 0.01 GB, read 22.40 -> 11.19 GB, longest task 70 -> 41 s, peak JVM execution memory of a task 2048 -> 1008 MB; with hot keys, at 1 GB of input CPU 1290 -> 1290 s, shuffle 5.66 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.95 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 873 -> 537 MB.

@@ -16,6 +16,7 @@ from callsheet.operators.aggregates import distinct_dates
 from callsheet.operators.lookup import MAX_BROADCAST_BYTES, lookup_table
 from callsheet.operators.ranking import top_per_group
 from callsheet.sources.daily import DailyTable
+from callsheet.workspace import checkpoint
 
 CHANGED_ON = "changed_on"
 
@@ -55,11 +56,17 @@ class MessageLog(DailyTable):
         return not set(days).isdisjoint(self.days())
 
     def add(
-        self, batch: DataFrame, batch_id: int, days: Collection[datetime.date], known: DataFrame | None = None
-    ) -> None:
-        """Store the messages that no earlier batch had; ``days`` are the batch's :func:`touched_days`.
-
-        A caller that has the log's :func:`known_messages` spares it a pass over the batch.
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        days: Collection[datetime.date],
+        known: DataFrame | None = None,
+        reuse: bool = False,
+    ) -> DataFrame:
+        """Store and return the messages that no earlier batch had; ``days`` are its :func:`touched_days`.
+
+        A caller that has the log's :func:`known_messages` spares it a pass over the batch. One that
+        goes on with the returned messages asks to ``reuse`` them, so that they are found only once.
         A batch that is repeated after a stop replaces whatever its first attempt had stored.
         """
         sightings = batch.withColumns({CHANGED_ON: changed_on(), "batch_id": F.lit(batch_id)})
@@ -68,4 +75,8 @@ class MessageLog(DailyTable):
                 known = known_messages(self.read(days), id_lookup(batch.select("update_id")), batch_id)
             sightings = sightings.unionByName(known.select("update_id", "batch_id"), allowMissingColumns=True)
         first = top_per_group(sightings, ["update_id"], ["batch_id"], 1)
-        self.replace_parts(first.where(F.col("batch_id") == batch_id).select(self.schema.names), "batch_id")
+        new = first.where(F.col("batch_id") == batch_id).select(self.schema.names)
+        if reuse:
+            new = checkpoint(new)
+        self.replace_parts(new, "batch_id")
+        return new

@@ -1,5 +1,7 @@
 """A stream that records each moment at which a person rises or falls into another tier."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,7 @@ from callsheet.plans.feed.messages import UPDATE_ORDER, is_delete
 from callsheet.rules import popularity_tier
 from callsheet.sources.merged import MergedTable
 from callsheet.streaming.job import StreamJob
-from callsheet.streaming.log import MessageLog, changed_on, touched_days
+from callsheet.streaming.log import MessageLog, changed_on, id_lookup, known_messages, touched_days
 from callsheet.streaming.replay import replay_feed
 
 SCORE_COLUMNS = ("update_id", "person_id", "changed_at", "popularity")
@@ -47,15 +49,27 @@ class TierChanges(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one batch of scores and revise the changes that it can affect."""
+        """Log one batch of scores and revise the changes that it can affect.
+
+        The batch's files are read once. All of its new scores count, so only older ones are searched.
+        """
+        batch = id_lookup(batch.select(*SCORE_COLUMNS))
         if not (touched := touched_days(batch)):
             return
-        self._scores.add(batch, batch_id, touched)
-        logged = self._scores.read([day for day in self._scores.days() if day >= touched[0]])
-        earlier = self._changes.revisions().where(changed_on() < touched[0])
-        columns = *SCORE_COLUMNS, (F.col("batch_id") == batch_id).alias("is_new")
-        nearby = _around(batch, logged.select(*columns).union(earlier.select(*columns)))
-        self._changes.merge(_revisions(nearby).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        has_history = bool(self._scores.days())
+        known = known_messages(self._scores.read(touched), batch, batch_id)
+        added = self._scores.add(batch, batch_id, touched, known, reuse=True).select(*SCORE_COLUMNS)
+        scores = added.where(F.col("person_id").isNotNull()).withColumn("is_new", F.lit(True))
+        if has_history:
+            nearby = _around(batch, self._older_scores(batch_id, touched[0]))
+            scores = scores.unionByName(nearby.withColumn("is_new", F.lit(False)))
+        self._changes.merge(_revisions(scores).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    def _older_scores(self, batch_id: int, first_day: datetime.date) -> DataFrame:
+        """What earlier batches logged from ``first_day`` on, and the changes recorded before that day."""
+        logged = self._scores.read([day for day in self._scores.days() if day >= first_day])
+        earlier = self._changes.revisions().where(changed_on() < first_day).select(*SCORE_COLUMNS)
+        return logged.where(F.col("batch_id") != batch_id).select(*SCORE_COLUMNS).union(earlier)
 
 
 def stream_tier_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +92,7 @@ def _around(batch: DataFrame, scores: DataFrame) -> DataFrame:
     slots_before = F.size(F.filter("slots", lambda other: other < F.col("slot")))
     is_touched = F.array_contains("slots", F.col("slot"))
     stretch = F.struct("person_id", F.when(is_touched, F.col("update_id")), F.when(~is_touched, slots_before))
-    score = F.struct(*UPDATE_ORDER, "popularity", "is_new")
+    score = F.struct(*UPDATE_ORDER, "popularity")
     return (
         scores.withColumn("slot", _slot())
         .join(slots, "person_id")

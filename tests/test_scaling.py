@@ -160,6 +160,16 @@ def test_routing_reads_a_batch_only_twice(spark, tmp_path):
     assert job.read().count() == 1050
 
 
+def test_tier_changes_read_a_batch_once_and_not_back_from_the_log(spark, tmp_path):
+    job = TierChanges(spark, str(tmp_path / "job"))
+    job.process(messages(spark, 0, 100), 0)
+    batch = landed(messages(spark, 50, 1050), tmp_path / "batch")
+    with file_reads(spark) as stages:
+        job.process(batch, 1)
+    # Beside the batch there are the stored ids, the stored scores and the recorded changes.
+    assert 1000 < sum(map(sum, stages)) <= 1000 + 3 * 100
+
+
 def test_tier_changes_split_the_hot_person_when_no_lookup_is_small(spark, tmp_path, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "16")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32KB")

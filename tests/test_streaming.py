@@ -109,6 +109,26 @@ def test_a_late_score_can_cancel_a_recorded_tier_change(spark, tmp_path):
     assert_same_rows(land(job, tmp_path, "late", late), [(3, 7, moment(5), "Unknown", "A-list", 41.0)])
 
 
+def test_tier_changes_among_null_keys_copies_and_empty_batches(spark, tmp_path, either_join):
+    root = tmp_path / "job"
+    job = TierChanges(spark, str(root))
+    low, high = upsert(1, 7, moment(1), score=5.0), upsert(2, 7, moment(4), score=45.0)
+    nobodys = [upsert(3, None, moment(1), score=5.0), upsert(4, None, moment(2), score=45.0)]
+    rise = 2, 7, moment(4), "Unknown", "A-list", 45.0
+
+    unscored = [upsert(5, 7, moment(2), score=None), delete(6, 7, moment(2))]
+    assert_same_rows(land(job, tmp_path, "unscored", unscored), [])
+    assert_same_rows(land(job, tmp_path, "first", [low, high, *nobodys] * 2), [rise])
+    forget_last_commit(root)
+    assert_same_rows(land(job, tmp_path, "only-copies", [high, low, *nobodys]), [rise])
+
+    late = [upsert(None, 7, moment(3), score=25.0), upsert(7, None, moment(3), score=25.0)]
+    assert_same_rows(
+        land(job, tmp_path, "late", late * 2),
+        [(None, 7, moment(3), "Unknown", "B-list", 25.0), (2, 7, moment(4), "B-list", "A-list", 45.0)],
+    )
+
+
 def test_csv_files_are_loaded_once_and_bad_headers_are_listed(spark, tmp_path):
     # Made-up files; the first has a name that a path pattern would misread.
     deliveries = [
