@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callsheet.operators.aggregates import distinct_dates
 from callsheet.operators.checks import CheckFailed
@@ -57,7 +56,10 @@ class DailyRuns:
         return "ok", (profile.row_count, names, profile.engine_version, published.text.created_at)
 
     def _last_published_date(self) -> datetime.date | None:
-        return self.history.read().agg(F.max("published_date")).first()[0]
+        """Each row carries the date on from the one before, so only the latest is read."""
+        latest = self.history.days()[-1:]
+        rows = self.history.read(latest).select("published_date").collect() if latest else []
+        return rows[0]["published_date"] if rows else None
 
     def _published(self) -> tuple[int, str | None]:
         shown = read_creation_time(self.spark, f"{self.root}/{REPORT_FILE}", self.settings.wording)

@@ -8,6 +8,7 @@ import pytest
 
 from callsheet.operators.checks import CheckFailed
 from callsheet.plans.exports.ingest import run_guarded_ingest
+from callsheet.plans.exports.preflight import profile_export
 from callsheet.plans.reporting.job import ReportSettings, audit_outputs, run_daily_report
 from callsheet.plans.reporting.reports import GENDER_REPORT, LEADER_REPORT, REPORTS, store_reports
 from callsheet.plans.reporting.run_history import DailyRuns, daily_run_history
@@ -18,6 +19,7 @@ from callsheet.sources.csv_files import CsvFiles
 from callsheet.sources.tables import inline_table
 from tests.building import day, files_below
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import file_reads
 
 HEADER = "name,gender,known_for_department,original_name,popularity\n"
 RECORD = "Ann,1,Acting,Ann,40\n"
@@ -190,6 +192,49 @@ def test_the_history_keeps_refused_days_and_takes_a_correction(spark, tmp_path):
         runs.run(day(1), first)
 
 
+def test_a_refused_run_reads_only_the_latest_row_of_the_history(spark, tmp_path):
+    runs = DailyRuns(spark, str(tmp_path / "output"), SETTINGS)
+    for number in (1, 2, 3):
+        runs.run(day(number), str(tmp_path / "absent"))
+    with file_reads(spark) as stages:
+        assert runs.run(day(4), str(tmp_path / "absent")) == "missing_file"
+    assert sum(map(sum, stages)) == 1
+
+
+def test_the_published_date_outlasts_refused_reruns_and_days(spark, tmp_path, export):
+    runs = DailyRuns(spark, str(tmp_path / "output"), SETTINGS)
+    absent = str(tmp_path / "absent")
+    for number, path in [(1, absent), (2, export), (2, absent), (3, absent), (10, absent)]:
+        runs.run(day(number), path)
+    assert_same_rows(
+        runs.history.read().select("export_date", "published_date", "published_rows"),
+        [(day(1), None, None), *((day(number), day(2), 7) for number in (2, 3, 10))],
+    )
+
+
+def test_plain_files_with_one_header_are_profiled_without_another_pass(spark, tmp_path):
+    files = CsvFiles(spark, deliver(tmp_path / "csv", {"a.csv": HEADER + RECORD, "b.csv": HEADER + RECORD}))
+    with file_reads(spark) as stages:
+        profile = profile_export(files, record_floor=1)
+    assert (profile.row_count, profile.failed_checks, stages) == (2, [], [])
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [1000, 0])
+@pytest.mark.parametrize(
+    ("texts", "records", "missing"),
+    [
+        ([HEADER + '"Bo\n\nLee",,,,\n' * 2, HEADER + RECORD * 2 + "\n,,,,\n  \n", HEADER], 6, []),
+        ([HEADER + '"Bo\nLee",,,,\n', HEADER.replace("gender", "Gender") + RECORD], 2, ["gender"]),
+        ([HEADER.replace("gender", "") + RECORD] * 2, 2, ["gender"]),
+        ([HEADER + RECORD, ""], 1, sorted(HEADER.strip().split(","))),
+    ],
+)
+def test_the_profile_of_odd_files(spark, tmp_path, texts, records, missing, max_whole_file_bytes):
+    export = deliver(tmp_path / "csv", {f"{number}.csv": text for number, text in enumerate(texts)})
+    profile = profile_export(CsvFiles(spark, export, max_whole_file_bytes=max_whole_file_bytes))
+    assert (profile.row_count, profile.missing_columns) == (records, missing)
+
+
 @pytest.mark.parametrize("tables", ["sample", "empty"])
 def test_the_history_of_all_due_exports(spark, request, tables):
     folder = request.getfixturevalue(tables)

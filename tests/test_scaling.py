@@ -76,6 +76,15 @@ def test_a_large_plain_csv_file_is_split_without_a_shuffle(spark, tmp_path, conf
     assert largest_share(records, F.spark_partition_id()) < 0.2
 
 
+def test_files_without_quoted_line_breaks_are_dropped_before_parsing(spark, tmp_path):
+    (tmp_path / "broken.csv").write_text('name\n"Ann\nLee"\n')
+    (tmp_path / "plain.csv").write_text("name\nBo\nCy\n")
+    records = CsvFiles(spark, str(tmp_path)).records(only_with_breaks=True)
+    steps = re.findall(r"^\(\d+\) (Generate|BroadcastHashJoin)", plan_of(records), re.MULTILINE)
+    assert steps[0] == "BroadcastHashJoin"
+    assert records.count() == 1
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, limit, join):
     long_texts = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 10_000))
